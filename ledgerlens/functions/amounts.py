@@ -30,6 +30,14 @@ def clean_amount_text(col) -> Column:
 def clean_amount_of(name: str) -> Column:
     """Type a staged JSON amount (see ``jsonv.add_fields``): numbers by value,
     text by ``clean_amount_text``, anything else null."""
-    v, t = F.col(name), F.col(name + jsonv.TYPE_SUFFIX)
-    return (F.when(t == "number", jsonv.get(v, "$", AMOUNT_TYPE))
+    v, j, t = F.col(name), F.col(name + jsonv.JSON_SUFFIX), F.col(name + jsonv.TYPE_SUFFIX)
+    return (F.when(t == "number", j.try_cast("decimal(38,10)").try_cast(AMOUNT_TYPE))
              .when(t == "string", clean_amount_text(jsonv.get(v, "$", "string"))))
+
+
+def clean_amount_j(j: Column, src: Column, path: str, t: Column | None = None) -> Column:
+    """Type a JSON-text amount staged by ``jsonv.stage_json``: numbers by value,
+    text by ``clean_amount_text``, anything else null."""
+    t = jsonv.type_of_text(j) if t is None else t
+    return (F.when(t == "number", j.try_cast("decimal(38,10)").try_cast(AMOUNT_TYPE))
+             .when(t == "string", clean_amount_text(jsonv.get(src, path, "string"))))

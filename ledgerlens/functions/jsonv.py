@@ -7,10 +7,13 @@ when it is null, ``""``, numeric zero, ``false`` or an empty object or array
 (the string ``"0"`` does not), and the last operand is returned as it is.
 
 Fallbacks need each operand's JSON type, so values are *staged*: ``add_fields``
-puts each extracted value in its own variant column next to a ``<name>__t``
-type column, and ``add_pick`` combines staged columns by name. Keeping
-operands as column references keeps expression trees linear in the number of
-fields (nesting raw expressions would grow them exponentially).
+puts each extracted value in its own variant column ``<name>`` next to its
+JSON text ``<name>__j`` and its coarse type ``<name>__t``. Type and
+truthiness are read from the first characters of the JSON text, which keeps
+the generated code small (casting a variant to maps or arrays for every field
+produces methods too large for whole-stage code generation). ``add_pick``
+combines staged columns by name, so expression trees stay linear in the
+number of fields.
 """
 
 from __future__ import annotations
@@ -18,8 +21,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-NUMERIC_PREFIXES = ("TINYINT", "SMALLINT", "INT", "BIGINT", "DECIMAL", "FLOAT", "DOUBLE")
 TYPE_SUFFIX = "__t"
+JSON_SUFFIX = "__j"
 
 
 def parse(col) -> Column:
@@ -37,41 +40,40 @@ def literal(value: str) -> Column:
     return F.parse_json(F.lit('"' + value.replace("\\", "\\\\").replace('"', '\\"') + '"'))
 
 
-def type_from_schema(v: Column, schema: Column) -> Column:
-    """Coarse JSON type from ``schema_of_variant``: object, array, string, number,
-    boolean or null (SQL null and JSON null alike)."""
-    num = None
-    for p in NUMERIC_PREFIXES:
-        cond = schema.startswith(p)
-        num = cond if num is None else (num | cond)
-    return (F.when(v.isNull() | schema.isNull() | (schema == "VOID"), F.lit("null"))
-             .when(schema.startswith("OBJECT"), F.lit("object"))
-             .when(schema.startswith("ARRAY"), F.lit("array"))
-             .when(schema == "STRING", F.lit("string"))
-             .when(schema == "BOOLEAN", F.lit("boolean"))
-             .when(num, F.lit("number"))
-             .otherwise(F.lit("other")))
+def type_of_text(j: Column) -> Column:
+    """Coarse JSON type of JSON text: object, array, string, number, boolean or null."""
+    first = F.substring(j, 1, 1)
+    return (F.when(j.isNull() | (j == "null"), F.lit("null"))
+             .when(first == "{", F.lit("object"))
+             .when(first == "[", F.lit("array"))
+             .when(first == '"', F.lit("string"))
+             .when((j == "true") | (j == "false"), F.lit("boolean"))
+             .otherwise(F.lit("number")))
+
+
+def json_text(v: Column) -> Column:
+    """A variant as JSON text (SQL null stays null)."""
+    return F.to_json(v)
 
 
 def jtype(v: Column) -> Column:
     """Coarse JSON type of a variant expression (prefer staged ``__t`` columns)."""
-    return type_from_schema(v, F.schema_of_variant(v))
+    return type_of_text(json_text(v))
 
 
 def is_object(v: Column) -> Column:
-    return F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(False))
+    return F.coalesce(F.substring(json_text(v), 1, 1) == "{", F.lit(False))
 
 
 def is_array(v: Column) -> Column:
-    return F.coalesce(F.schema_of_variant(v).startswith("ARRAY"), F.lit(False))
+    return F.coalesce(F.substring(json_text(v), 1, 1) == "[", F.lit(False))
 
 
 def add_typed(df: DataFrame, names) -> DataFrame:
-    """Add ``<name>__t`` type columns for existing variant columns."""
+    """Add ``<name>__j`` and ``<name>__t`` columns for existing variant columns."""
     names = list(names)
-    df = df.withColumns({n + "__s": F.schema_of_variant(F.col(n)) for n in names})
-    df = df.withColumns({n + TYPE_SUFFIX: type_from_schema(F.col(n), F.col(n + "__s")) for n in names})
-    return df.drop(*[n + "__s" for n in names])
+    df = df.withColumns({n + JSON_SUFFIX: json_text(F.col(n)) for n in names})
+    return df.withColumns({n + TYPE_SUFFIX: type_of_text(F.col(n + JSON_SUFFIX)) for n in names})
 
 
 def add_fields(df: DataFrame, src, fields: dict) -> DataFrame:
@@ -81,63 +83,88 @@ def add_fields(df: DataFrame, src, fields: dict) -> DataFrame:
     return add_typed(df, fields.keys())
 
 
-def truthy_of(name: str) -> Column:
-    """Python truthiness of a staged value (never null)."""
-    v, t = F.col(name), F.col(name + TYPE_SUFFIX)
+def truthy_text(j: Column, t: Column) -> Column:
+    """Python truthiness from JSON text and type (never null)."""
     return F.coalesce(
-        F.when(t == "string", get(v, "$", "string") != "")
-         .when(t == "number", get(v, "$", "double") != 0)
-         .when(t == "boolean", get(v, "$", "boolean"))
-         .when(t == "object", F.size(F.map_keys(get(v, "$", "map<string,variant>"))) > 0)
-         .when(t == "array", F.size(get(v, "$", "array<variant>")) > 0)
-         .when(t == "null", F.lit(False))
-         .otherwise(F.lit(True)),
+        F.when(t == "string", j != '""')
+         .when(t == "number", j.try_cast("double") != 0)
+         .when(t == "boolean", j == "true")
+         .when(t == "object", j != "{}")
+         .when(t == "array", j != "[]")
+         .when(t == "null", F.lit(False)),
         F.lit(False))
 
 
+def truthy_of(name: str) -> Column:
+    """Python truthiness of a staged value (never null)."""
+    return truthy_text(F.col(name + JSON_SUFFIX), F.col(name + TYPE_SUFFIX))
+
+
 def add_pick(df: DataFrame, out: str, names) -> DataFrame:
     """Stage ``a or b or ... or last`` over staged columns as a new typed column."""
     *head, last = list(names)
-    v = t = None
-    for n in head:
-        cond = truthy_of(n)
-        v = F.when(cond, F.col(n)) if v is None else v.when(cond, F.col(n))
-        t = (F.when(cond, F.col(n + TYPE_SUFFIX)) if t is None
-             else t.when(cond, F.col(n + TYPE_SUFFIX)))
-    if v is None:
-        v, t = F.col(last), F.col(last + TYPE_SUFFIX)
-    else:
-        v, t = v.otherwise(F.col(last)), t.otherwise(F.col(last + TYPE_SUFFIX))
-    return df.withColumns({out: v, out + TYPE_SUFFIX: t})
+    df = df.withColumns({"_b_" + n: truthy_of(n) for n in head})
+
+    def chain(suffix):
+        expr = None
+        for n in head:
+            cond = F.col("_b_" + n)
+            expr = (F.when(cond, F.col(n + suffix)) if expr is None
+                    else expr.when(cond, F.col(n + suffix)))
+        return F.col(last + suffix) if expr is None else expr.otherwise(F.col(last + suffix))
+
+    df = df.withColumns({out: chain(""), out + JSON_SUFFIX: chain(JSON_SUFFIX),
+                         out + TYPE_SUFFIX: chain(TYPE_SUFFIX)})
+    return df.drop(*["_b_" + n for n in head])
+
+
+def _number_text(j: Column) -> Column:
+    """JSON number text with integral values as plain digits (``5.0`` → ``5``)."""
+    integral = j.try_cast("double")
+    as_int = j.try_cast("decimal(38,0)").cast("string")
+    return F.when(j.rlike(r"^-?[0-9]+$"), j).when(
+        integral.isNotNull() & (integral == F.floor(integral)) & as_int.isNotNull(), as_int
+    ).otherwise(j)
 
 
 def text_of(name: str) -> Column:
     """A staged scalar as text: strings as they are, integral numbers as plain digits,
     other numbers as written; objects, arrays and null give null."""
-    v, t = F.col(name), F.col(name + TYPE_SUFFIX)
-    d = get(v, "$", "double")
-    integral = get(v, "$", "decimal(38,0)").cast("string")
-    number = F.when(d == F.floor(d), F.coalesce(integral, get(v, "$", "string"))).otherwise(
-        get(v, "$", "string"))
+    v, j, t = F.col(name), F.col(name + JSON_SUFFIX), F.col(name + TYPE_SUFFIX)
     return (F.when(t == "string", get(v, "$", "string"))
-             .when(t == "number", number)
-             .when(t == "boolean", F.when(get(v, "$", "boolean"), F.lit("True")).otherwise(F.lit("False"))))
+             .when(t == "number", _number_text(j))
+             .when(t == "boolean", F.when(j == "true", F.lit("True")).otherwise(F.lit("False"))))
+
+
+def int_text(v: Column) -> Column:
+    """An integer from a JSON number without fraction or from integer text, else null."""
+    j = json_text(v)
+    t = type_of_text(j)
+    s = F.trim(get(v, "$", "string"))
+    d = j.try_cast("double")
+    return (F.when(t == "number", F.when(d == F.floor(d), j.try_cast("decimal(38,0)")))
+             .when(t == "string", F.when(s.rlike(r"^[+-]?[0-9]+$"), s.try_cast("decimal(38,0)")))
+             .try_cast("bigint"))
 
 
 def int_of(name: str) -> Column:
     """An integer from a staged JSON number or integer text, else null."""
-    v, t = F.col(name), F.col(name + TYPE_SUFFIX)
-    text = F.trim(get(v, "$", "string"))
-    d = get(v, "$", "double")
-    return (F.when(t == "number", F.when(d == F.floor(d), get(v, "$", "bigint")))
-             .when(t == "string", F.when(text.rlike(r"^[+-]?[0-9]+$"), text.try_cast("bigint")))
-             .cast("int"))
+    v, j, t = F.col(name), F.col(name + JSON_SUFFIX), F.col(name + TYPE_SUFFIX)
+    s = F.trim(get(v, "$", "string"))
+    d = j.try_cast("double")
+    return (F.when(t == "number", F.when(d == F.floor(d), j.try_cast("decimal(38,0)")))
+             .when(t == "string", F.when(s.rlike(r"^[+-]?[0-9]+$"), s.try_cast("decimal(38,0)")))
+             .try_cast("int"))
+
+
+def as_int_key(v: Column) -> Column:
+    """An integer from a JSON number or integer text of a variant, else null."""
+    return int_text(v).try_cast("int")
 
 
 def double_of(name: str) -> Column:
     """A staged JSON number as double (text and other types give null)."""
-    v, t = F.col(name), F.col(name + TYPE_SUFFIX)
-    return F.when(t == "number", get(v, "$", "double"))
+    return F.when(F.col(name + TYPE_SUFFIX) == "number", F.col(name + JSON_SUFFIX).try_cast("double"))
 
 
 def json_of(v: Column) -> Column:
@@ -148,5 +175,67 @@ def json_of(v: Column) -> Column:
 def drop_staged(df: DataFrame, names) -> DataFrame:
     cols = []
     for n in names:
-        cols += [n, n + TYPE_SUFFIX]
-    return df.drop(*cols)
+        cols += [n, n + TYPE_SUFFIX, n + JSON_SUFFIX]
+    return df.drop(*[c for c in cols if c in df.columns])
+
+
+# --- Lean staging: one JSON-text column per field --------------------------
+#
+# Jobs that read many fields of one record stage each field once as JSON text
+# (``stage_json``) and build outputs with ``first_truthy`` / ``text_at``. Only
+# string columns flow between the two projections, which keeps every
+# operator's generated code within the JVM's method limits.
+
+def stage_json(df: DataFrame, src: str, fields: dict) -> DataFrame:
+    """Add one JSON-text column per ``{name: path}`` of the variant column ``src``."""
+    return df.withColumns({n: json_text(get(F.col(src), p)) for n, p in fields.items()})
+
+
+def add_types(df: DataFrame, names) -> DataFrame:
+    """Add a ``<name>__t`` type column for each staged JSON-text column, so that
+    later expressions test a column instead of repeating the type derivation."""
+    return df.withColumns({n + TYPE_SUFFIX: type_of_text(F.col(n)) for n in names})
+
+
+def _type(j: Column, t: Column | None) -> Column:
+    return type_of_text(j) if t is None else t
+
+
+def truthy_j(j: Column, t: Column | None = None) -> Column:
+    """Python truthiness of a JSON-text value (never null)."""
+    return truthy_text(j, _type(j, t))
+
+
+def first_truthy(items) -> Column:
+    """``a or b or ... or last`` over ``(json_text, value[, type])`` items, returning the value."""
+    items = [tuple(i) + (None,) * (3 - len(i)) for i in items]
+    *head, (_, last, _) = items
+    expr = None
+    for j, v, t in head:
+        cond = truthy_j(j, t)
+        expr = F.when(cond, v) if expr is None else expr.when(cond, v)
+    return last if expr is None else expr.otherwise(last)
+
+
+def text_at(j: Column, src: Column, path: str, t: Column | None = None) -> Column:
+    """Text of a staged scalar: strings unescaped, integral numbers as plain digits,
+    other numbers as written, booleans as True/False; containers and null give null."""
+    t = _type(j, t)
+    return (F.when(t == "string", get(src, path, "string"))
+             .when(t == "number", _number_text(j))
+             .when(t == "boolean", F.when(j == "true", F.lit("True")).otherwise(F.lit("False"))))
+
+
+def int_j(j: Column, t: Column | None = None) -> Column:
+    """Integer of a JSON-text value: an integral number or integer text, else null."""
+    t = _type(j, t)
+    s = F.trim(F.regexp_extract(j, r'^"(.*)"$', 1))
+    d = j.try_cast("double")
+    return (F.when(t == "number", F.when(d == F.floor(d), j.try_cast("decimal(38,0)")))
+             .when(t == "string", F.when(s.rlike(r"^[+-]?[0-9]+$"), s.try_cast("decimal(38,0)")))
+             .try_cast("bigint"))
+
+
+def double_j(j: Column, t: Column | None = None) -> Column:
+    """A JSON number as double; other types give null."""
+    return F.when(_type(j, t) == "number", j.try_cast("double"))

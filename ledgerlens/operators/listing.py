@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions import jsonv
-from ..functions.amounts import AMOUNT_TYPE, clean_amount_of
+from ..functions.amounts import AMOUNT_TYPE, clean_amount_j
 from ..functions.text import utrim
 from .responses import unique_responses
 
@@ -59,19 +59,33 @@ def _first_record_array(v: Column) -> Column:
     return F.when(top.isNotNull(), from_top).otherwise(F.coalesce(*candidates))
 
 
-def explode_list_records(responses: DataFrame, body_col: str = "body") -> DataFrame:
+def explode_list_records(responses: DataFrame, body_col: str = "body",
+                         fields: dict | None = None) -> DataFrame:
     """One row per company object of each 200-status JSON list body.
 
     Output keeps run_id, seq, page, channel, url, captured_at, ``pos`` (index in
     the chosen array, counting dropped non-objects) and ``rec`` (variant).
+    ``fields`` (``{name: path}``) are staged as JSON-text columns inside the
+    array transform, before the explode: filters on values derived from them
+    then read generator outputs instead of re-deriving every field.
     """
+    fields = fields or {}
     df = responses.filter(F.col("status") == 200)
-    v = jsonv.parse(F.col(body_col))
     df = df.select("run_id", "seq", "page", "channel", "url", "captured_at",
-                   _first_record_array(v).alias("_arr"))
-    return (df.select("*", F.posexplode("_arr").alias("pos", "rec"))
-              .drop("_arr")
-              .filter(jsonv.is_object(F.col("rec"))))
+                   jsonv.parse(F.col(body_col)).alias("_v"))
+    df = df.select("run_id", "seq", "page", "channel", "url", "captured_at",
+                   _first_record_array(F.col("_v")).alias("_arr"))
+
+    def stage(x):
+        return F.struct(x.alias("rec"), F.substring(jsonv.json_text(x), 1, 1).alias("_first"),
+                        *[jsonv.json_text(jsonv.get(x, p)).alias(n) for n, p in fields.items()])
+
+    staged = F.transform("_arr", stage)
+    out = (df.select("run_id", "seq", "page", "channel", "url", "captured_at",
+                     F.posexplode(staged).alias("pos", "_r"))
+             .filter(F.col("_r._first") == "{"))
+    return out.select("run_id", "seq", "page", "channel", "url", "captured_at", "pos",
+                      *[F.col("_r." + c).alias(c) for c in ["rec", *fields]])
 
 
 def explode_list_payloads(responses: DataFrame) -> DataFrame:
@@ -81,18 +95,18 @@ def explode_list_payloads(responses: DataFrame) -> DataFrame:
                        F.to_json("rec").alias("record"))
 
 
-# Raw record fields read by the normalization, staged once per record.
+# Raw record fields read by the normalization, staged once per record as JSON text.
 RAW_FIELDS = {
     "_jpName": "jpName", "_name": "name", "_companyName": "companyName", "_title": "title",
     "_jpNo": "jpNo", "_juristicId": "juristicId", "_id": "id", "_regNo": "regNo",
     "_jpType": "jpType", "_jpTypeCode": "jpTypeCode",
+    "_tDesc": "jpType.jpTypeDesc", "_tAbbr": "jpType.jpTypeAbbr", "_tCode": "jpType.jpTypeCode",
     "_statDescIn": "jpStatus.jpStatDesc", "_jpStatDesc": "jpStatDesc", "_jpStatCode": "jpStatCode",
     "_submitObjCode": "submitObjCode", "_setupObjCode": "setupObjCode",
     "_submitObjDesc": "submitObjType.objDesc", "_setupObjDesc": "setupObjType.objDesc",
     "_pvDescIn": "locationProvince.pvDesc", "_pvDesc": "pvDesc",
     **{"_" + raw: raw for raw, _ in AMOUNT_FIELDS},
 }
-TYPE_FIELDS = {"_tDesc": "jpTypeDesc", "_tAbbr": "jpTypeAbbr", "_tCode": "jpTypeCode"}
 
 # (output column, fallback chain of staged fields)
 TEXT_CHAINS = (
@@ -105,6 +119,16 @@ TEXT_CHAINS = (
 )
 
 
+def _t(n: str) -> Column:
+    return F.col(n + jsonv.TYPE_SUFFIX)
+
+
+def _chain_text(rec: Column, names) -> Column:
+    """Text of the first truthy staged field of a chain (Python ``or``)."""
+    return jsonv.first_truthy([(F.col(n), jsonv.text_at(F.col(n), rec, RAW_FIELDS[n], _t(n)), _t(n))
+                               for n in names])
+
+
 def normalize_records(recs: DataFrame, base_url: str | None = None) -> DataFrame:
     """Map raw list records of every shape onto the packed company columns.
 
@@ -116,23 +140,24 @@ def normalize_records(recs: DataFrame, base_url: str | None = None) -> DataFrame
     built only when the chosen ID is a non-blank JSON string. Rows whose name
     and ID are both empty are dropped.
     """
-    df = jsonv.add_fields(recs, "rec", RAW_FIELDS)
-    df = jsonv.add_fields(df, "_jpType", TYPE_FIELDS)
-    df = df.withColumn("_seven", jsonv.literal("7"))
-    df = jsonv.add_typed(df, ["_seven"])
-    staged = []
-    for out, chain in TEXT_CHAINS:
-        df = jsonv.add_pick(df, "_p_" + out, chain)
-        staged.append("_p_" + out)
-    df = jsonv.add_pick(df, "_p_type_obj", ("_tDesc", "_tAbbr", "_tCode"))
-    df = jsonv.add_pick(df, "_p_type_plain", ("_jpType", "_jpTypeCode", "_seven"))
-    jt_is_obj = F.col("_jpType" + jsonv.TYPE_SUFFIX) == "object"
-    cols = {out: F.coalesce(utrim(jsonv.text_of("_p_" + out)), F.lit("")) for out, _ in TEXT_CHAINS}
-    cols["juristic_type"] = F.coalesce(utrim(F.when(jt_is_obj, jsonv.text_of("_p_type_obj"))
-                                              .otherwise(jsonv.text_of("_p_type_plain"))), F.lit(""))
+    rec = F.col("rec")
+    missing = {n: p for n, p in RAW_FIELDS.items() if n not in recs.columns}
+    df = jsonv.stage_json(recs, "rec", missing) if missing else recs
+    df = jsonv.add_types(df, RAW_FIELDS)
+    cols = {out: F.coalesce(utrim(_chain_text(rec, chain)), F.lit("")) for out, chain in TEXT_CHAINS}
+    type_obj = _chain_text(rec, ("_tDesc", "_tAbbr", "_tCode"))
+    type_plain = jsonv.first_truthy([
+        (F.col("_jpType"), jsonv.text_at(F.col("_jpType"), rec, "jpType", _t("_jpType")), _t("_jpType")),
+        (F.col("_jpTypeCode"), jsonv.text_at(F.col("_jpTypeCode"), rec, "jpTypeCode", _t("_jpTypeCode")),
+         _t("_jpTypeCode")),
+        (F.lit('"7"'), F.lit("7"))])
+    jt_is_obj = _t("_jpType") == "object"
+    cols["juristic_type"] = F.coalesce(utrim(F.when(jt_is_obj, type_obj).otherwise(type_plain)), F.lit(""))
     for raw, name in AMOUNT_FIELDS:
-        cols[name] = clean_amount_of("_" + raw)
-    cols["_id_is_text"] = F.col("_p_juristic_id" + jsonv.TYPE_SUFFIX) == "string"
+        cols[name] = clean_amount_j(F.col("_" + raw), rec, raw, _t("_" + raw))
+    id_chain = TEXT_CHAINS[1][1]
+    cols["_id_is_text"] = jsonv.first_truthy(
+        [(F.col(n), _t(n) == "string", _t(n)) for n in id_chain])
     df = df.withColumns(cols)
     base = F.lit(base_url) if base_url else origin_of(F.col("url"))
     df = df.withColumn(
@@ -140,8 +165,7 @@ def normalize_records(recs: DataFrame, base_url: str | None = None) -> DataFrame
         F.when(F.col("_id_is_text") & (F.col("juristic_id") != ""),
                F.concat(base, F.lit("/company/profile/"), F.col("juristic_id")))
          .otherwise(F.lit("")))
-    df = jsonv.drop_staged(df, list(RAW_FIELDS) + list(TYPE_FIELDS) + ["_seven"] + staged
-                           + ["_p_type_obj", "_p_type_plain"]).drop("_id_is_text")
+    df = df.drop(*RAW_FIELDS, *[n + jsonv.TYPE_SUFFIX for n in RAW_FIELDS], "_id_is_text")
     return df.filter((F.col("company_name") != "") | (F.col("juristic_id") != ""))
 
 
@@ -150,19 +174,19 @@ NORMALIZED_COLUMNS = ("run_id", "seq", "pos") + TEXT_COLUMNS + AMOUNT_COLUMNS +
 
 def normalize_companies(responses: DataFrame, base_url: str | None = None) -> DataFrame:
     """Company rows of all 200-status list bodies, in the packed column layout."""
-    recs = explode_list_records(unique_responses(responses))
+    recs = explode_list_records(unique_responses(responses), fields=RAW_FIELDS)
     out = normalize_records(recs, base_url)
     return out.select(*[F.col(c).cast("int") if c == "pos" else F.col(c) for c in NORMALIZED_COLUMNS])
 
 
 def clean_amounts(responses: DataFrame) -> DataFrame:
     """Type each list record's raw money fields as decimal(24,4); junk becomes null."""
-    recs = explode_list_records(unique_responses(responses))
     names = {"capAmt": "cap_amt", "totalIncome": "total_income", "netProfit": "net_profit",
              "totalAsset": "total_asset", "totalEquity": "total_equity"}
-    df = jsonv.add_fields(recs, "rec", {"_" + k: k for k in names})
+    recs = explode_list_records(unique_responses(responses), fields={"_" + k: k for k in names})
+    df = recs
     return df.select("run_id", "seq", F.col("pos").cast("int").alias("pos"),
-                     *[clean_amount_of("_" + k).alias(v) for k, v in names.items()])
+                     *[clean_amount_j(F.col("_" + k), F.col("rec"), k).alias(v) for k, v in names.items()])
 
 
 def api_sightings(responses: DataFrame, base_url: str | None = None) -> DataFrame:
@@ -171,11 +195,12 @@ def api_sightings(responses: DataFrame, base_url: str | None = None) -> DataFram
     Adds source_rank (by channel), data_from_page, data_retreive_at and
     data_retrieve_approch (api_replay).
     """
-    recs = explode_list_records(unique_responses(responses))
+    recs = explode_list_records(unique_responses(responses), fields=RAW_FIELDS)
     out = normalize_records(recs, base_url)
     rank = F.coalesce(*[F.when(F.col("channel") == ch, F.lit(r)) for ch, r in CHANNEL_RANK.items()])
+    out = out.withColumn("_rank", rank).filter(F.col("_rank").isNotNull())
     return out.select(
-        "run_id", rank.alias("source_rank"), "channel", "seq", F.col("pos").cast("int").alias("pos"),
+        "run_id", F.col("_rank").alias("source_rank"), "channel", "seq", F.col("pos").cast("int").alias("pos"),
         *TEXT_COLUMNS, *AMOUNT_COLUMNS, "profile_url",
         F.col("page").cast("int").alias("data_from_page"),
         F.date_trunc("second", "captured_at").cast("timestamp_ntz").alias("data_retreive_at"),

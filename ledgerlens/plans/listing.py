@@ -11,16 +11,21 @@ from ..operators import responses as R
 from .common import Landed
 
 
-def _api(d: Landed, base_url=None) -> DataFrame:
+def api_rows(d: Landed, base_url=None) -> DataFrame:
+    """Lineage-stamped API sightings of the list runs' 200-status bodies."""
     return L.api_sightings(d.responses_of("list"), base_url)
 
 
-def _ui(d: Landed, base_url=None) -> DataFrame:
+def ui_rows(d: Landed, base_url=None) -> DataFrame:
+    """Lineage-stamped sightings of the saved UI result pages."""
     return L.ui_sightings(P.extract_html_companies(d.html_pages, base_url))
 
 
+_api, _ui = api_rows, ui_rows
+
+
 def sightings(d: Landed, base_url=None) -> DataFrame:
-    return L.union_sources(_api(d, base_url), _ui(d, base_url), d.runs)
+    return L.union_sources(api_rows(d, base_url), ui_rows(d, base_url), d.runs)
 
 
 def classify_responses(spark: SparkSession, data_dir: str) -> DataFrame:
