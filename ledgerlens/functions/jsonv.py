@@ -239,3 +239,24 @@ def int_j(j: Column, t: Column | None = None) -> Column:
 def double_j(j: Column, t: Column | None = None) -> Column:
     """A JSON number as double; other types give null."""
     return F.when(_type(j, t) == "number", j.try_cast("double"))
+
+
+def explode_staged(df: DataFrame, arr: Column, fields: dict, keep, objects_only: bool = True,
+                   pos: str = "pos", elem: str = "elem") -> DataFrame:
+    """Explode an ``array<variant>`` with each element's ``{name: path}`` fields
+    staged as JSON text (plus ``<name>__t`` types) inside the array transform.
+
+    Staging before the explode keeps later filters and projections on plain
+    generator outputs. ``pos`` is the element's array index (from 0, counting
+    skipped elements); non-objects are skipped when ``objects_only``.
+    """
+    def stage(x):
+        return F.struct(x.alias(elem), F.substring(json_text(x), 1, 1).alias("_first"),
+                        *[json_text(get(x, p)).alias(n) for n, p in fields.items()])
+
+    out = df.select(*keep, F.posexplode(F.transform(arr, stage)).alias(pos, "_r"))
+    if objects_only:
+        out = out.filter(F.col("_r._first") == "{")
+    out = out.select(*keep, F.col(pos).cast("int").alias(pos),
+                     *[F.col("_r." + c).alias(c) for c in [elem, *fields]])
+    return add_types(out, fields)

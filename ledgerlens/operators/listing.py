@@ -259,14 +259,15 @@ def company_key(df: DataFrame) -> Column:
 def dedup_companies(sightings: DataFrame) -> DataFrame:
     """Keep the first whole sighting per run and key (source_rank, then seq, then pos).
 
-    A hash aggregate of ``min(struct(order..., row...))``: partial aggregation
+    A grouped ``min_by(row, order)``: partial aggregation
     runs before the shuffle, and a hot run spreads over its many keys.
     Fields are never merged; the output is idempotent under re-application.
     """
     keyed = sightings.withColumn("key", company_key(sightings)).filter(F.col("key").isNotNull())
     rest = [c for c in keyed.columns if c not in ("run_id", "key", "source_rank", "seq", "pos")]
-    packed = F.struct("source_rank", "seq", "pos", *rest)
-    return (keyed.groupBy("run_id", "key").agg(F.min(packed).alias("_w"))
+    order = F.struct("source_rank", "seq", "pos")
+    winner = F.min_by(F.struct("source_rank", "seq", "pos", *rest), order)
+    return (keyed.groupBy("run_id", "key").agg(winner.alias("_w"))
                  .select("run_id", "key", "_w.*"))
 
 
