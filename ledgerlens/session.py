@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
+import os
+import tempfile
 import uuid
+import zipfile
 
 from pyspark.sql import SparkSession
 
+_SHIPPED: set[str] = set()
+
 # Settings every job in this package relies on: UTC session time zone (all
 # instants are UTC), adaptive execution with skew-join splitting, and ANSI
 # semantics (the try_* functions are used where bad input must become null).
@@ -31,13 +36,39 @@ def build_session(master: str | None = None, app_name: str = "ledgerlens",
 
 
 def apply_defaults(spark: SparkSession) -> SparkSession:
-    """Set the package's runtime SQL settings on an existing session."""
+    """Set the package's runtime SQL settings on an existing session and make
+    the package importable by the session's Python workers."""
     for key, value in DEFAULT_CONF.items():
         if key.startswith("spark.sql."):
             spark.conf.set(key, value)
+    ship_package(spark)
     return spark
 
 
+def ship_package(spark: SparkSession) -> None:
+    """Add this package to the executors' Python path once per SparkContext.
+
+    Pandas UDFs and grouped-map functions defined in the package are pickled
+    by reference, so executors must be able to import it. This does what
+    ``--py-files`` does: the package is zipped on the driver and Spark ships
+    the archive to every executor (including ones that join later).
+    """
+    sc = spark.sparkContext
+    key = sc.applicationId
+    if key in _SHIPPED:
+        return
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    archive = os.path.join(tempfile.mkdtemp(prefix="ledgerlens-pkg-"), "ledgerlens.zip")
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as z:
+        for root, _, files in os.walk(package_dir):
+            for name in files:
+                if name.endswith((".py", ".sql")):
+                    full = os.path.join(root, name)
+                    z.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
+    sc.addPyFile(archive)
+    _SHIPPED.add(key)
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-shared folder named by ``spark.checkpoint.dir``.
 
