@@ -7,6 +7,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..operators.responses import unique_responses
 from ..session import apply_defaults
 from ..sources.tables import read_table, read_unique, responses_of_kind
 
@@ -39,6 +40,10 @@ class Landed:
     def responses_of(self, kind: str) -> DataFrame:
         return responses_of_kind(self.responses, kind, self.runs)
 
+    def unique_responses_of(self, kind: str) -> DataFrame:
+        """Responses of one run kind with landed copies collapsed."""
+        return unique_responses(self.responses_of(kind))
+
     @cached_property
     def html_pages(self) -> DataFrame:
         return self.unique("html_pages")

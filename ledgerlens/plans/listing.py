@@ -7,7 +7,10 @@ from pyspark.sql import functions as F
 
 from ..operators import listing as L
 from ..operators import pages as P
+from ..operators import envelopes as E
 from ..operators import responses as R
+from ..session import scratch_path
+from ..sources import sinks
 from .common import Landed
 
 
@@ -86,3 +89,41 @@ def resolve_page_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
 def total_page_hints(spark: SparkSession, data_dir: str) -> DataFrame:
     d = Landed(spark, data_dir)
     return P.total_page_hints(d.responses, d.html_pages, d.list_runs)
+
+
+def rank_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    return E.rank_keys(Landed(spark, data_dir).table("tokens"))
+
+
+def decode_envelopes(spark: SparkSession, data_dir: str) -> DataFrame:
+    d = Landed(spark, data_dir)
+    return E.decode_envelopes(d.responses, E.rank_keys(d.table("tokens")))
+
+
+INGEST_COLUMNS = ("run_id",) + L.PACKED_COLUMNS
+
+
+def ingest_company_list(spark: SparkSession, data_dir: str, base_url: str | None = None,
+                        output_dir: str | None = None) -> DataFrame:
+    """Each list run's landed API responses and UI pages to its deduplicated companies.
+
+    Envelopes are opened where a run's keys open them; blocked, empty and
+    unopened bodies hold no records. The result is written once as a Parquet
+    table, then as packed CSV and JSON lines partitioned by run, and the
+    table is read back, so later use does not recompute the ingest.
+    """
+    d = Landed(spark, data_dir)
+    kept = d.list_runs.filter(F.col("responses_kept")).select("run_id")
+    # Opened bodies are materialized once in the shared folder: this cuts the
+    # lineage before the JSON normalization and survives executor loss.
+    responses = E.open_bodies(d.responses.join(kept, "run_id", "left_semi"),
+                              E.rank_keys(d.table("tokens"))).checkpoint()
+    api = L.api_sightings(responses, base_url)
+    ui = L.ui_sightings(P.extract_html_companies(d.html_pages.join(kept, "run_id", "left_semi"), base_url))
+    companies = L.dedup_companies(L.union_sources(api, ui, d.runs)).select(*INGEST_COLUMNS)
+    out = output_dir or scratch_path(spark, "ingest_company_list")
+    companies.write.mode("overwrite").parquet(f"{out}/companies")
+    table = spark.read.parquet(f"{out}/companies")
+    sinks.write_packed_csv(table, f"{out}/csv", partition_by=["run_id"])
+    sinks.write_json_documents(table, f"{out}/json", partition_by=["run_id"])
+    return table

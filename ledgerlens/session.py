@@ -14,7 +14,11 @@ _SHIPPED: set[str] = set()
 # Settings every job in this package relies on: UTC session time zone (all
 # instants are UTC), adaptive execution with skew-join splitting, and ANSI
 # semantics (the try_* functions are used where bad input must become null).
+# Constraint propagation is off: the JSON normalizations project many aliased
+# expressions, and inferring constraints over them through joins costs far
+# more planning time than the filters it could infer save.
 DEFAULT_CONF = {
+    "spark.sql.constraintPropagation.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",

@@ -31,25 +31,30 @@ CSV_OPTIONS = {
 }
 
 
-def packed_frame(companies: DataFrame) -> DataFrame:
-    """The 16 packed columns in order; extra columns dropped, missing ones null."""
+def packed_frame(companies: DataFrame, keep=()) -> DataFrame:
+    """The 16 packed columns in order; extra columns dropped, missing ones null.
+    Columns named in ``keep`` (such as a partition column) are kept after them."""
     have = set(companies.columns)
     cols = []
     for i, c in enumerate(PACKED_COLUMNS):
         value = F.col(c) if c in have else F.lit(None)
         name = BOM + c if i == 0 else c
         cols.append(value.cast("string").alias(name))
-    return companies.select(*cols)
+    return companies.select(*cols, *keep)
 
 
 def write_packed_csv(companies: DataFrame, path: str, single_file: bool = False,
-                     mode: str = "overwrite") -> str:
+                     mode: str = "overwrite", partition_by=()) -> str:
     """Write the packed CSV: a U+FEFF byte-order mark before the header, UTF-8,
-    CRLF lines, doubled quotes, nulls as empty fields. Returns the path."""
-    df = packed_frame(companies)
+    CRLF lines, doubled quotes, nulls as empty fields. ``partition_by`` writes
+    one folder per value (such as one per run). Returns the path."""
+    df = packed_frame(companies, keep=list(partition_by))
     if single_file:
         df = df.coalesce(1)
-    df.write.mode(mode).options(**CSV_OPTIONS).csv(path)
+    writer = df.write.mode(mode).options(**CSV_OPTIONS)
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.csv(path)
     return path
 
 
@@ -60,11 +65,13 @@ def read_packed_csv(spark: SparkSession, path: str) -> DataFrame:
     return df.withColumnRenamed(BOM + PACKED_COLUMNS[0], PACKED_COLUMNS[0])
 
 
-def write_json_documents(df: DataFrame, path: str, mode: str = "overwrite") -> str:
+def write_json_documents(df: DataFrame, path: str, mode: str = "overwrite", partition_by=()) -> str:
     """JSON lines, one object per row, every column present (nulls written as null),
     non-ASCII text as UTF-8 characters, decimals as exact numbers."""
-    (df.write.mode(mode).option("ignoreNullFields", "false").option("encoding", "UTF-8")
-       .json(path))
+    writer = df.write.mode(mode).option("ignoreNullFields", "false").option("encoding", "UTF-8")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.json(path)
     return path
 
 
