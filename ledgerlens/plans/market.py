@@ -62,3 +62,17 @@ def recent_corporate_actions(spark: SparkSession, data_dir: str, n: int = 10) ->
 
 def trading_history_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return M.trading_history_summary(_securities(spark, data_dir))
+
+
+# Reference SQL (DuckDB dialect) for the daily candles: Bangkok days start at
+# 17:00 UTC; open and close break ties on trade_id.
+BUILD_CANDLES_SQL = """
+with t as (select distinct on (trade_id) * from trades order by trade_id),
+b as (select *, make_timestamp(((epoch_us(ts) - 61200000000) // 86400000000) * 86400000000
+                               + 61200000000) as bar_start from t)
+select symbol, bar_start,
+       arg_min(price, (ts, trade_id)) as open, max(price) as high, min(price) as low,
+       arg_max(price, (ts, trade_id)) as close, sum(volume) as volume,
+       sum(price * volume) as value, count(*) as trades
+from b group by symbol, bar_start
+"""

@@ -52,3 +52,28 @@ def paginate_companies(spark: SparkSession, data_dir: str, sort_label: str = "
                        pages: int = -1, cap: int = S.DEFAULT_PAGE_CAP, resume_from: int = 1) -> DataFrame:
     return S.paginate_companies(Landed(spark, data_dir).table("registry"), sort_label, pages, cap,
                                 resume_from)
+
+
+# Reference SQL (DuckDB dialect) for the capital sort: descending amounts with
+# nulls last, the ID breaking ties.
+SORT_BY_CAPITAL_SQL = """
+select row_number() over (order by registered_capital_baht desc nulls last, juristic_id) as rank,
+       juristic_id
+from registry
+"""
+
+# Reference SQL for the default screen's size: active limited and public
+# limited companies, capital 5 million to 100 billion baht, revenue at least
+# 100 million and net profit at least 10 million.
+DEFAULT_SCREEN_SIZE_SQL = """
+with m as (
+  select r.juristic_id from registry r
+  where r.status_code in (select code from code_labels
+                          where dimension = 'status' and label = 'ยังดำเนินกิจการอยู่')
+    and r.juristic_type_code in (select code from code_labels where dimension = 'juristic_type'
+                                 and label in ('บริษัทจำกัด', 'บริษัทมหาชนจำกัด'))
+    and r.registered_capital_baht between 5000000 and 100000000000
+    and r.total_revenue_baht >= 100000000
+    and r.net_profit_baht >= 10000000)
+select count(*) as matches, cast(ceil(count(*) / 10) as bigint) as total_pages from m
+"""
