@@ -101,14 +101,19 @@ def build_market_snapshots(quote_docs: DataFrame) -> DataFrame:
         F.try_to_timestamp(_g("retrieved_at", "string")).alias("retrieved_at"))
 
 
-def market_snapshots(snapshots: DataFrame) -> DataFrame:
+def market_snapshots(snapshots: DataFrame, cols=("doc_id", "last_price", "pe", "market_status",
+                                                 "time_unix", "close")) -> DataFrame:
     """Per symbol, the snapshot of the latest retrieved document (ties: higher doc_id)."""
-    cols = ["doc_id", "last_price", "pe", "market_status", "time_unix", "close"]
     pick = F.max_by(F.struct(*cols), F.struct("retrieved_at", "doc_id"))
     return (snapshots.filter(F.col("symbol").isNotNull()).groupBy("symbol").agg(pick.alias("_w"))
                      .select("symbol", "_w.*"))
 
 
+def market_snapshots_full(snapshots: DataFrame) -> DataFrame:
+    """``market_snapshots`` with every snapshot field."""
+    return market_snapshots(snapshots, [c for c in snapshots.columns if c not in ("symbol", "retrieved_at")])
+
+
 # --- trade prints -----------------------------------------------------------------
 
 def unique_trades(trades: DataFrame) -> DataFrame:
