@@ -210,8 +210,9 @@ def ymd_date(arr: Column) -> Column:
     return F.when(ok, F.try_to_date(text, "yyyy-MM-dd"))
 
 
-def filing_history(routed: DataFrame) -> DataFrame:
-    """Every filing of every array-shaped financial body, in arrival and array order."""
+def filing_history(routed: DataFrame, keep_raw: bool = False) -> DataFrame:
+    """Every filing of every array-shaped financial body, in arrival and array order.
+    ``keep_raw`` adds ``submit_date_raw``, the date's JSON text as written."""
     bodies = _financial_bodies(routed, "array")
     arr = jsonv.get(F.col("_v"), "$", "array<variant>")
     rows = jsonv.explode_staged(bodies, arr, FILING_FIELDS, ["run_id", "section_pos"], pos="row_pos")
@@ -222,7 +223,8 @@ def filing_history(routed: DataFrame) -> DataFrame:
         _year_key("_submitYear").alias("year_key"),
         ymd_date(jsonv.get(e, "submitDate")).alias("submit_date"),
         _text("_auCode", f, e).alias("auditor_code"),
-        _text("_statusCode", f, e).alias("status_code"))
+        _text("_statusCode", f, e).alias("status_code"),
+        *([jsonv.json_text(jsonv.get(e, "submitDate")).alias("submit_date_raw")] if keep_raw else []))
 
 
 def latest_filing(filings: DataFrame) -> DataFrame:

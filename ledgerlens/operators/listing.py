@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from ..functions import jsonv
 from ..functions.amounts import AMOUNT_TYPE, clean_amount_j
+from ..functions.ranking import number_rows
 from ..functions.text import utrim
 from .responses import unique_responses
 
@@ -296,14 +297,15 @@ def order_for_export(companies: DataFrame, runs: DataFrame, province_label: str
     Adds ``export_rank`` (1..n within each run). Text compares in code-point
     order with null or empty first.
     """
-    from pyspark.sql import Window
     sort = runs.select("run_id", (utrim(F.col("sort_label")) == province_label).alias("_by_province"))
     df = companies.join(sort, "run_id", "left").fillna({"_by_province": False})
-    prov = F.when(F.col("_by_province"), F.coalesce(F.col("province"), F.lit("")))
-    jid = F.when(F.col("_by_province"), F.coalesce(F.col("juristic_id"), F.lit("")))
-    w = Window.partitionBy("run_id").orderBy(prov.asc_nulls_first(), jid.asc_nulls_first(),
-                                             "source_rank", "seq", "pos", "key")
-    return df.withColumn("export_rank", F.row_number().over(w).cast("bigint")).drop("_by_province")
+    df = df.withColumns({
+        "_prov": F.when(F.col("_by_province"), F.coalesce(F.col("province"), F.lit(""))),
+        "_jid": F.when(F.col("_by_province"), F.coalesce(F.col("juristic_id"), F.lit("")))})
+    # Range-partitioned numbering: a run holding a large share of all rows is
+    # spread over many tasks instead of one window partition.
+    ranked = number_rows(df, ["_prov", "_jid", "source_rank", "seq", "pos", "key"], ["run_id"], "export_rank")
+    return ranked.drop("_by_province", "_prov", "_jid")
 
 
 __all__ = [
