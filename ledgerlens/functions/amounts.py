@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from . import jsonv
-from .text import utrim
+from .text import utrim, utrim_sql
 
 AMOUNT_TYPE = "decimal(24,4)"
 
@@ -41,3 +41,19 @@ def clean_amount_j(j: Column, src: Column, path: str, t: Column | None = None) -
     t = jsonv.type_of_text(j) if t is None else t
     return (F.when(t == "number", j.try_cast("decimal(38,10)").try_cast(AMOUNT_TYPE))
              .when(t == "string", clean_amount_text(jsonv.get(src, path, "string"))))
+
+
+def clean_amount_text_sql(expr: str) -> str:
+    """``clean_amount_text`` as Spark SQL text."""
+    t = f"regexp_replace({utrim_sql(expr)}, '[,\\\\s]', '')"
+    plain, dec = jsonv.sql_str(_PLAIN), jsonv.sql_str(_DECIMAL)
+    as_double = f"CASE WHEN contains({t}, 'e') OR contains({t}, 'E') THEN try_cast({t} AS DOUBLE) END"
+    return (f"CASE WHEN {t} RLIKE {plain} OR {t} RLIKE {dec} THEN coalesce(try_cast({as_double} AS {AMOUNT_TYPE}), "
+            f"try_cast(try_cast({t} AS DECIMAL(38,10)) AS {AMOUNT_TYPE})) END")
+
+
+def clean_amount_sql(j: str, src: str, path: str, t: str) -> str:
+    """``clean_amount_j`` as Spark SQL text."""
+    text = f"try_variant_get({src}, {jsonv.sql_path(path)}, 'string')"
+    return (f"CASE WHEN {t} = 'number' THEN try_cast(try_cast({j} AS DECIMAL(38,10)) AS {AMOUNT_TYPE}) "
+            f"WHEN {t} = 'string' THEN {clean_amount_text_sql(text)} END")

@@ -260,3 +260,60 @@ def explode_staged(df: DataFrame, arr: Column, fields: dict, keep, objects_only:
     out = out.select(*keep, F.col(pos).cast("int").alias(pos),
                      *[F.col("_r." + c).alias(c) for c in [elem, *fields]])
     return add_types(out, fields)
+
+
+# --- The same rules as SQL text ---------------------------------------------
+#
+# Each helper below returns Spark SQL text for one expression. Jobs that
+# derive many columns build them as text and hand the whole projection to
+# ``selectExpr`` at once: the plan is the same as with Column objects, but it
+# is built with one call into the JVM instead of one per expression node.
+
+def sql_str(value: str) -> str:
+    """A Spark SQL string literal."""
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def sql_path(path: str) -> str:
+    return sql_str(path if path.startswith("$") else f"$.{path}")
+
+
+def type_sql(j: str) -> str:
+    """Coarse JSON type of JSON text ``j`` (SQL)."""
+    return (f"CASE WHEN {j} IS NULL OR {j} = 'null' THEN 'null' "
+            f"WHEN substr({j}, 1, 1) = '{{' THEN 'object' WHEN substr({j}, 1, 1) = '[' THEN 'array' "
+            f"WHEN substr({j}, 1, 1) = '\"' THEN 'string' WHEN {j} IN ('true', 'false') THEN 'boolean' "
+            f"ELSE 'number' END")
+
+
+def truthy_sql(j: str, t: str) -> str:
+    """Python truthiness of a JSON-text value with type column ``t`` (SQL, never null)."""
+    return (f"coalesce(CASE WHEN {t} = 'string' THEN {j} != '\"\"' "
+            f"WHEN {t} = 'number' THEN try_cast({j} AS DOUBLE) != 0 "
+            f"WHEN {t} = 'boolean' THEN {j} = 'true' WHEN {t} = 'object' THEN {j} != '{{}}' "
+            f"WHEN {t} = 'array' THEN {j} != '[]' WHEN {t} = 'null' THEN false END, false)")
+
+
+def number_text_sql(j: str) -> str:
+    """JSON number text with integral values as plain digits (``5.0`` gives ``5``)."""
+    d = f"try_cast({j} AS DOUBLE)"
+    return (f"CASE WHEN {j} RLIKE '^-?[0-9]+$' THEN {j} "
+            f"WHEN {d} IS NOT NULL AND {d} = floor({d}) AND try_cast({j} AS DECIMAL(38,0)) IS NOT NULL "
+            f"THEN CAST(try_cast({j} AS DECIMAL(38,0)) AS STRING) ELSE {j} END")
+
+
+def text_at_sql(j: str, src: str, path: str, t: str) -> str:
+    """Text of a staged scalar: strings unescaped, integral numbers as digits,
+    other numbers as written, booleans as True/False; containers and null give null."""
+    return (f"CASE WHEN {t} = 'string' THEN try_variant_get({src}, {sql_path(path)}, 'string') "
+            f"WHEN {t} = 'number' THEN {number_text_sql(j)} "
+            f"WHEN {t} = 'boolean' THEN CASE WHEN {j} = 'true' THEN 'True' ELSE 'False' END END")
+
+
+def first_truthy_sql(items) -> str:
+    """``a or b or ... or last`` over ``(json_text, value, type)`` SQL triples."""
+    *head, (_, last, _) = items
+    if not head:
+        return last
+    whens = " ".join(f"WHEN {truthy_sql(j, t)} THEN {v}" for j, v, t in head)
+    return f"CASE {whens} ELSE {last} END"

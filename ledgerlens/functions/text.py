@@ -25,3 +25,9 @@ def has_unicode_digit(col) -> Column:
     """True when text holds any decimal digit, Thai and other scripts included."""
     c = F.col(col) if isinstance(col, str) else col
     return c.rlike(r"\p{Nd}")
+
+
+def utrim_sql(expr: str) -> str:
+    """``utrim`` as Spark SQL text."""
+    pattern = f"^{_WS}+|{_WS}+$".replace("\\", "\\\\")
+    return f"regexp_replace({expr}, '{pattern}', '')"

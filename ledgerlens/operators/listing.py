@@ -12,9 +12,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions import jsonv
-from ..functions.amounts import AMOUNT_TYPE, clean_amount_j
+from ..functions.amounts import AMOUNT_TYPE, clean_amount_j, clean_amount_sql
 from ..functions.ranking import number_rows
-from ..functions.text import utrim
+from ..functions.text import utrim, utrim_sql
 from .responses import unique_responses
 
 # Keys that may hold the record array of a list body, in the order searched.
@@ -48,16 +48,20 @@ def origin_of(url: Column) -> Column:
     return F.regexp_extract(url, r"^([a-zA-Z][a-zA-Z0-9+.-]*://[^/?#]+)", 1)
 
 
-def _first_record_array(v: Column) -> Column:
-    """The record array of a parsed body as ``array<variant>``, or null."""
-    top = jsonv.get(v, "$", "array<variant>")
-    candidates = []
+def _first_record_array_sql(v: str) -> str:
+    """SQL: the record array of a parsed body as ``array<variant>``, or null."""
+    def starts_with_object(a):
+        return f"(size({a}) > 0 AND substr(to_json(get({a}, 0)), 1, 1) = '{{')"
+    top = f"try_variant_get({v}, '$', 'array<variant>')"
+    cands = []
     for key in RECORD_ARRAY_KEYS:
-        arr = jsonv.get(v, f"$.{key}", "array<variant>")
-        ok = (F.size(arr) > 0) & jsonv.is_object(F.get(arr, 0))
-        candidates.append(F.when(ok, arr))
-    from_top = F.when((F.size(top) > 0) & jsonv.is_object(F.get(top, 0)), top)
-    return F.when(top.isNotNull(), from_top).otherwise(F.coalesce(*candidates))
+        a = f"try_variant_get({v}, '$.{key}', 'array<variant>')"
+        cands.append(f"CASE WHEN {starts_with_object(a)} THEN {a} END")
+    return (f"CASE WHEN {top} IS NOT NULL THEN CASE WHEN {starts_with_object(top)} THEN {top} END "
+            f"ELSE coalesce({', '.join(cands)}) END")
+
+
+PASS_COLUMNS = ("run_id", "seq", "page", "channel", "url", "captured_at")
 
 
 def explode_list_records(responses: DataFrame, body_col: str = "body",
@@ -71,22 +75,14 @@ def explode_list_records(responses: DataFrame, body_col: str = "body",
     then read generator outputs instead of re-deriving every field.
     """
     fields = fields or {}
-    df = responses.filter(F.col("status") == 200)
-    df = df.select("run_id", "seq", "page", "channel", "url", "captured_at",
-                   jsonv.parse(F.col(body_col)).alias("_v"))
-    df = df.select("run_id", "seq", "page", "channel", "url", "captured_at",
-                   _first_record_array(F.col("_v")).alias("_arr"))
-
-    def stage(x):
-        return F.struct(x.alias("rec"), F.substring(jsonv.json_text(x), 1, 1).alias("_first"),
-                        *[jsonv.json_text(jsonv.get(x, p)).alias(n) for n, p in fields.items()])
-
-    staged = F.transform("_arr", stage)
-    out = (df.select("run_id", "seq", "page", "channel", "url", "captured_at",
-                     F.posexplode(staged).alias("pos", "_r"))
-             .filter(F.col("_r._first") == "{"))
-    return out.select("run_id", "seq", "page", "channel", "url", "captured_at", "pos",
-                      *[F.col("_r." + c).alias(c) for c in ["rec", *fields]])
+    df = responses.filter(F.col("status") == 200).selectExpr(
+        *PASS_COLUMNS, f"try_parse_json({body_col}) AS _v")
+    df = df.selectExpr(*PASS_COLUMNS, f"{_first_record_array_sql('_v')} AS _arr")
+    staged = ", ".join(["'rec', x", "'_first', substr(to_json(x), 1, 1)"]
+                       + [f"'{n}', to_json(try_variant_get(x, {jsonv.sql_path(p)}))" for n, p in fields.items()])
+    out = df.selectExpr(*PASS_COLUMNS, f"posexplode(transform(_arr, x -> named_struct({staged}))) AS (pos, _r)")
+    out = out.filter("_r._first = '{'")
+    return out.selectExpr(*PASS_COLUMNS, "pos", *[f"_r.{c} AS {c}" for c in ["rec", *fields]])
 
 
 def explode_list_payloads(responses: DataFrame) -> DataFrame:
@@ -124,10 +120,10 @@ def _t(n: str) -> Column:
     return F.col(n + jsonv.TYPE_SUFFIX)
 
 
-def _chain_text(rec: Column, names) -> Column:
-    """Text of the first truthy staged field of a chain (Python ``or``)."""
-    return jsonv.first_truthy([(F.col(n), jsonv.text_at(F.col(n), rec, RAW_FIELDS[n], _t(n)), _t(n))
-                               for n in names])
+def _chain_text_sql(rec: str, names) -> str:
+    """SQL: text of the first truthy staged field of a chain (Python ``or``)."""
+    return jsonv.first_truthy_sql([(n, jsonv.text_at_sql(n, rec, RAW_FIELDS[n], n + jsonv.TYPE_SUFFIX),
+                                    n + jsonv.TYPE_SUFFIX) for n in names])
 
 
 def normalize_records(recs: DataFrame, base_url: str | None = None) -> DataFrame:
@@ -140,34 +136,36 @@ def normalize_records(recs: DataFrame, base_url: str | None = None) -> DataFrame
     object, else ``jpType``, ``jpTypeCode``, then ``"7"``. The profile link is
     built only when the chosen ID is a non-blank JSON string. Rows whose name
     and ID are both empty are dropped.
+
+    The projection is built as SQL text and passed to ``selectExpr`` whole.
     """
-    rec = F.col("rec")
-    missing = {n: p for n, p in RAW_FIELDS.items() if n not in recs.columns}
-    df = jsonv.stage_json(recs, "rec", missing) if missing else recs
-    df = jsonv.add_types(df, RAW_FIELDS)
-    cols = {out: F.coalesce(utrim(_chain_text(rec, chain)), F.lit("")) for out, chain in TEXT_CHAINS}
-    type_obj = _chain_text(rec, ("_tDesc", "_tAbbr", "_tCode"))
-    type_plain = jsonv.first_truthy([
-        (F.col("_jpType"), jsonv.text_at(F.col("_jpType"), rec, "jpType", _t("_jpType")), _t("_jpType")),
-        (F.col("_jpTypeCode"), jsonv.text_at(F.col("_jpTypeCode"), rec, "jpTypeCode", _t("_jpTypeCode")),
-         _t("_jpTypeCode")),
-        (F.lit('"7"'), F.lit("7"))])
-    jt_is_obj = _t("_jpType") == "object"
-    cols["juristic_type"] = F.coalesce(utrim(F.when(jt_is_obj, type_obj).otherwise(type_plain)), F.lit(""))
+    missing = [n for n in RAW_FIELDS if n not in recs.columns]
+    if missing:
+        recs = recs.selectExpr("*", *[f"to_json(try_variant_get(rec, {jsonv.sql_path(RAW_FIELDS[n])})) AS {n}"
+                                      for n in missing])
+    passthrough = [c for c in recs.columns if c not in RAW_FIELDS]
+    df = recs.selectExpr(*passthrough, *RAW_FIELDS,
+                         *[f"{jsonv.type_sql(n)} AS {n}{jsonv.TYPE_SUFFIX}" for n in RAW_FIELDS])
+    t = jsonv.TYPE_SUFFIX
+    cols = {out: f"coalesce({utrim_sql(_chain_text_sql('rec', chain))}, '')" for out, chain in TEXT_CHAINS}
+    type_obj = _chain_text_sql("rec", ("_tDesc", "_tAbbr", "_tCode"))
+    type_plain = jsonv.first_truthy_sql([
+        ("_jpType", jsonv.text_at_sql("_jpType", "rec", "jpType", "_jpType" + t), "_jpType" + t),
+        ("_jpTypeCode", jsonv.text_at_sql("_jpTypeCode", "rec", "jpTypeCode", "_jpTypeCode" + t), "_jpTypeCode" + t),
+        ("'\"7\"'", "'7'", "'string'")])
+    chosen_type = f"CASE WHEN _jpType{t} = 'object' THEN {type_obj} ELSE {type_plain} END"
+    cols["juristic_type"] = f"coalesce({utrim_sql(chosen_type)}, '')"
     for raw, name in AMOUNT_FIELDS:
-        cols[name] = clean_amount_j(F.col("_" + raw), rec, raw, _t("_" + raw))
+        cols[name] = clean_amount_sql("_" + raw, "rec", raw, "_" + raw + t)
     id_chain = TEXT_CHAINS[1][1]
-    cols["_id_is_text"] = jsonv.first_truthy(
-        [(F.col(n), _t(n) == "string", _t(n)) for n in id_chain])
-    df = df.withColumns(cols)
-    base = F.lit(base_url) if base_url else origin_of(F.col("url"))
-    df = df.withColumn(
-        "profile_url",
-        F.when(F.col("_id_is_text") & (F.col("juristic_id") != ""),
-               F.concat(base, F.lit("/company/profile/"), F.col("juristic_id")))
-         .otherwise(F.lit("")))
-    df = df.drop(*RAW_FIELDS, *[n + jsonv.TYPE_SUFFIX for n in RAW_FIELDS], "_id_is_text")
-    return df.filter((F.col("company_name") != "") | (F.col("juristic_id") != ""))
+    cols["_id_is_text"] = jsonv.first_truthy_sql([(n, f"({n}{t} = 'string')", n + t) for n in id_chain])
+    df = df.selectExpr(*passthrough, *[f"{expr} AS {name}" for name, expr in cols.items()])
+    base = jsonv.sql_str(base_url) if base_url else \
+        "regexp_extract(url, '^([a-zA-Z][a-zA-Z0-9+.-]*://[^/?#]+)', 1)"
+    out_cols = [c for c in df.columns if c != "_id_is_text"]
+    df = df.selectExpr(*[c for c in out_cols], "CASE WHEN _id_is_text AND juristic_id != '' THEN "
+                       f"concat({base}, '/company/profile/', juristic_id) ELSE '' END AS profile_url")
+    return df.filter("company_name != '' OR juristic_id != ''")
 
 
 NORMALIZED_COLUMNS = ("run_id", "seq", "pos") + TEXT_COLUMNS + AMOUNT_COLUMNS + ("profile_url",)

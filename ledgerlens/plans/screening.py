@@ -77,3 +77,18 @@ with m as (
     and r.net_profit_baht >= 10000000)
 select count(*) as matches, cast(ceil(count(*) / 10) as bigint) as total_pages from m
 """
+
+# Reference SQL for the default screen itself, ranked by province then ID in
+# code-point order with nulls first.
+DEFAULT_SCREEN_SQL = """
+select row_number() over (order by r.province nulls first, r.juristic_id nulls first) as rank,
+       r.juristic_id, r.company_name, r.juristic_type, r.status, r.province, r.registered_capital_baht,
+       r.total_revenue_baht, r.net_profit_baht, r.total_assets_baht, r.profile_url
+from registry r
+where r.status_code in (select code from code_labels where dimension = 'status' and label = 'ยังดำเนินกิจการอยู่')
+  and r.juristic_type_code in (select code from code_labels where dimension = 'juristic_type'
+                               and label in ('บริษัทจำกัด', 'บริษัทมหาชนจำกัด'))
+  and r.registered_capital_baht between 5000000 and 100000000000
+  and r.total_revenue_baht >= 100000000
+  and r.net_profit_baht >= 10000000
+"""

@@ -17,8 +17,13 @@ _SHIPPED: set[str] = set()
 # Constraint propagation is off: the JSON normalizations project many aliased
 # expressions, and inferring constraints over them through joins costs far
 # more planning time than the filters it could infer save.
+#
+# Generated methods above 8,000 bytes are never JIT-compiled by HotSpot, so a
+# stage whose code grows past that runs without whole-stage code generation
+# rather than as interpreted bytecode.
 DEFAULT_CONF = {
     "spark.sql.constraintPropagation.enabled": "false",
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",

@@ -41,3 +41,8 @@ def test_screen_result_size(spark, sf_dir, con):
 
 def test_search_documents(spark, sf_dir, con):
     assert_same(research.search_documents(spark, sf_dir), con, research.SEARCH_DOCUMENTS_SQL)
+
+
+def test_screen_companies(spark, sf_dir, con, scratch):
+    df = screening.screen_companies(spark, sf_dir, export_path=scratch + "/screen")
+    assert_same(df, con, screening.DEFAULT_SCREEN_SQL)
