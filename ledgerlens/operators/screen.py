@@ -144,9 +144,10 @@ def keyword_predicate(keyword: str | None) -> Column | None:
     kw = (keyword or "").strip()
     if not kw:
         return None
-    return (F.coalesce(F.col("company_name").contains(kw), F.lit(False))
-            | F.coalesce(F.col("juristic_id") == kw, F.lit(False))
-            | F.coalesce(F.col("business_type_code") == kw, F.lit(False)))
+    # Filters drop rows whose predicate is null, so no null guards are needed
+    # and the comparisons stay simple enough to push into the Parquet scan.
+    return (F.col("company_name").contains(kw) | (F.col("juristic_id") == kw)
+            | (F.col("business_type_code") == kw))
 
 
 def facet_predicate(codes: dict) -> Column | None:
@@ -155,7 +156,7 @@ def facet_predicate(codes: dict) -> Column | None:
         values = sorted(codes.get(dim, ()))
         if not values:
             continue
-        c = F.coalesce(F.col(column).isin(values), F.lit(False))
+        c = F.col(column).isin(values)
         pred = c if pred is None else pred & c
     return pred
 
@@ -167,7 +168,7 @@ def range_predicate(bounds: dict) -> Column | None:
         for bound, cmp in ((lo, column.__ge__), (hi, column.__le__)):
             if bound is None:
                 continue
-            c = F.coalesce(cmp(F.lit(bound).cast("decimal(24,4)")), F.lit(False))
+            c = cmp(F.lit(bound).cast("decimal(24,4)"))
             pred = c if pred is None else pred & c
     return pred
 
