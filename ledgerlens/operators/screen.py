@@ -13,6 +13,7 @@ import math
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -235,6 +236,10 @@ def sort_companies(registry: DataFrame, sort_label: str | None) -> DataFrame:
     return number_rows(registry, sort_order(sort_label)).select("rank", "juristic_id")
 
 
+# Largest page slice answered with a top-k instead of numbering every row.
+TOP_K_MAX_ROWS = 100_000
+
+
 def last_page_wanted(pages: int, cap: int = DEFAULT_PAGE_CAP) -> int:
     if pages > 0:
         return pages
@@ -252,8 +257,15 @@ def paginate_companies(registry: DataFrame, sort_label: str | None, pages: int =
     N through the end.
     """
     end = last_page_wanted(pages, cap)
-    ranked = number_rows(registry.select("juristic_id", *{c for c, _ in SORT_LABELS.values()}),
-                         sort_order(sort_label))
+    slim = registry.select("juristic_id", *{c for c, _ in SORT_LABELS.values()})
+    order = sort_order(sort_label)
+    if end * PAGE_SIZE <= TOP_K_MAX_ROWS:
+        # A bounded slice: a top-k (TakeOrderedAndProject) keeps only the
+        # first end x 10 rows per task, then numbers that small result.
+        top = slim.orderBy(*order).limit(end * PAGE_SIZE)
+        ranked = top.withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("bigint"))
+    else:
+        ranked = number_rows(slim, order)
     page = F.ceil(F.col("rank") / PAGE_SIZE).cast("int")
     out = ranked.select(page.alias("page"), "rank", "juristic_id").filter(F.col("page") <= end)
     if resume_from and resume_from > 1:
