@@ -43,17 +43,21 @@ def clean_amount_j(j: Column, src: Column, path: str, t: Column | None = None) -
              .when(t == "string", clean_amount_text(jsonv.get(src, path, "string"))))
 
 
-def clean_amount_text_sql(expr: str) -> str:
-    """``clean_amount_text`` as Spark SQL text."""
-    t = f"regexp_replace({utrim_sql(expr)}, '[,\\\\s]', '')"
-    plain, dec = jsonv.sql_str(_PLAIN), jsonv.sql_str(_DECIMAL)
-    as_double = f"CASE WHEN contains({t}, 'e') OR contains({t}, 'E') THEN try_cast({t} AS DOUBLE) END"
-    return (f"CASE WHEN {t} RLIKE {plain} OR {t} RLIKE {dec} THEN coalesce(try_cast({as_double} AS {AMOUNT_TYPE}), "
-            f"try_cast(try_cast({t} AS DECIMAL(38,10)) AS {AMOUNT_TYPE})) END")
+def amount_text_stage_sql(src: str, path: str, t: str) -> str:
+    """SQL staging an amount's text form: trimmed, commas and spaces removed
+    (null unless the JSON value is a string). Staged once, it is then read by
+    ``amount_from_stage_sql`` without being recomputed per check."""
+    text = f"try_variant_get({src}, {jsonv.sql_path(path)}, 'string')"
+    return f"CASE WHEN {t} = 'string' THEN regexp_replace({utrim_sql(text)}, '[,\\\\s]', '') END"
 
 
-def clean_amount_sql(j: str, src: str, path: str, t: str) -> str:
-    """``clean_amount_j`` as Spark SQL text."""
-    text = f"try_variant_get({src}, {jsonv.sql_path(path)}, 'string')"
+def amount_from_stage_sql(j: str, t: str, staged: str) -> str:
+    """SQL: the decimal amount of a JSON value from its JSON text ``j``, type
+    ``t`` and staged text column ``staged``."""
+    plain, dec = jsonv.sql_str(_PLAIN), jsonv.sql_str(_DECIMAL)
+    c = staged
+    as_double = f"CASE WHEN contains({c}, 'e') OR contains({c}, 'E') THEN try_cast({c} AS DOUBLE) END"
+    from_text = (f"CASE WHEN {c} RLIKE {plain} OR {c} RLIKE {dec} THEN coalesce(try_cast({as_double} AS {AMOUNT_TYPE}), "
+                 f"try_cast(try_cast({c} AS DECIMAL(38,10)) AS {AMOUNT_TYPE})) END")
     return (f"CASE WHEN {t} = 'number' THEN try_cast(try_cast({j} AS DECIMAL(38,10)) AS {AMOUNT_TYPE}) "
-            f"WHEN {t} = 'string' THEN {clean_amount_text_sql(text)} END")
+            f"WHEN {t} = 'string' THEN {from_text} END")

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions import jsonv
-from ..functions.amounts import AMOUNT_TYPE, clean_amount_j, clean_amount_sql
+from ..functions.amounts import AMOUNT_TYPE, amount_from_stage_sql, amount_text_stage_sql, clean_amount_j
 from ..functions.ranking import number_rows
 from ..functions.text import utrim, utrim_sql
 from .responses import unique_responses
@@ -144,9 +144,11 @@ def normalize_records(recs: DataFrame, base_url: str | None = None) -> DataFrame
         recs = recs.selectExpr("*", *[f"to_json(try_variant_get(rec, {jsonv.sql_path(RAW_FIELDS[n])})) AS {n}"
                                       for n in missing])
     passthrough = [c for c in recs.columns if c not in RAW_FIELDS]
-    df = recs.selectExpr(*passthrough, *RAW_FIELDS,
-                         *[f"{jsonv.type_sql(n)} AS {n}{jsonv.TYPE_SUFFIX}" for n in RAW_FIELDS])
     t = jsonv.TYPE_SUFFIX
+    df = recs.selectExpr(*passthrough, *RAW_FIELDS,
+                         *[f"{jsonv.type_sql(n)} AS {n}{t}" for n in RAW_FIELDS])
+    df = df.selectExpr("*", *[f"{amount_text_stage_sql('rec', raw, '_' + raw + t)} AS _txt_{raw}"
+                              for raw, _ in AMOUNT_FIELDS])
     cols = {out: f"coalesce({utrim_sql(_chain_text_sql('rec', chain))}, '')" for out, chain in TEXT_CHAINS}
     type_obj = _chain_text_sql("rec", ("_tDesc", "_tAbbr", "_tCode"))
     type_plain = jsonv.first_truthy_sql([
@@ -156,7 +158,7 @@ def normalize_records(recs: DataFrame, base_url: str | None = None) -> DataFrame
     chosen_type = f"CASE WHEN _jpType{t} = 'object' THEN {type_obj} ELSE {type_plain} END"
     cols["juristic_type"] = f"coalesce({utrim_sql(chosen_type)}, '')"
     for raw, name in AMOUNT_FIELDS:
-        cols[name] = clean_amount_sql("_" + raw, "rec", raw, "_" + raw + t)
+        cols[name] = amount_from_stage_sql("_" + raw, "_" + raw + t, "_txt_" + raw)
     id_chain = TEXT_CHAINS[1][1]
     cols["_id_is_text"] = jsonv.first_truthy_sql([(n, f"({n}{t} = 'string')", n + t) for n in id_chain])
     df = df.selectExpr(*passthrough, *[f"{expr} AS {name}" for name, expr in cols.items()])
