@@ -127,3 +127,22 @@ def ingest_company_list(spark: SparkSession, data_dir: str, base_url: str | None
     sinks.write_packed_csv(table, f"{out}/csv", partition_by=["run_id"])
     sinks.write_json_documents(table, f"{out}/json", partition_by=["run_id"])
     return table
+
+
+# Reference SQL (DuckDB dialect) for the body classes; snippets are counted in
+# characters.
+CLASSIFY_RESPONSES_SQL = """
+with r as (select distinct run_id, seq, body from responses),
+k as (select run_id, seq, body,
+             case when body is null or regexp_replace(body, '^\\s+|\\s+$', '', 'g') = '' then 'empty'
+                  when not coalesce(json_valid(body), false)
+                       and (contains(lower(body), 'incapsula incident id')
+                            or contains(lower(body), '_incapsula_resource')) then 'blocked'
+                  when coalesce(json_valid(body), false) then 'json'
+                  else 'text' end as kind
+      from r)
+select run_id, seq, kind,
+       case when kind = 'blocked' then substr(body, 1, 500) when kind = 'text' then substr(body, 1, 2000) end
+         as snippet
+from k
+"""

@@ -76,3 +76,14 @@ select symbol, bar_start,
        sum(price * volume) as value, count(*) as trades
 from b group by symbol, bar_start
 """
+
+LAST_N_CANDLES_SQL = """
+with t as (select distinct on (trade_id) * from trades order by trade_id),
+b as (select symbol, make_timestamp(((epoch_us(ts) - 61200000000) // 86400000000) * 86400000000
+                                    + 61200000000) as bar_start,
+             arg_max(price, (ts, trade_id)) as close
+      from t group by all),
+n as (select *, row_number() over (partition by symbol order by bar_start desc) as rn from b where true)
+select symbol, cast(count(*) over (partition by symbol) - rn + 1 as int) as rank, bar_start, close
+from n where rn <= 30
+"""

@@ -3,7 +3,7 @@
 import pytest
 
 from helpers import assert_same, duck
-from ledgerlens.plans import audit, market, research, screening
+from ledgerlens.plans import audit, listing, market, research, screening
 
 
 @pytest.fixture(scope="module")
@@ -46,3 +46,23 @@ def test_search_documents(spark, sf_dir, con):
 def test_screen_companies(spark, sf_dir, con, scratch):
     df = screening.screen_companies(spark, sf_dir, export_path=scratch + "/screen")
     assert_same(df, con, screening.DEFAULT_SCREEN_SQL)
+
+
+def test_pagination_cutoff(spark, sf_dir, con):
+    assert_same(audit.pagination_cutoff(spark, sf_dir), con, audit.PAGINATION_CUTOFF_SQL)
+
+
+def test_run_progress(spark, sf_dir, con):
+    assert_same(audit.run_progress(spark, sf_dir), con, audit.RUN_PROGRESS_SQL)
+
+
+def test_distinct_blocked_urls(spark, sf_dir, con):
+    assert_same(audit.distinct_blocked_urls(spark, sf_dir), con, audit.DISTINCT_BLOCKED_URLS_SQL)
+
+
+def test_classify_responses(spark, sf_dir, con):
+    assert_same(listing.classify_responses(spark, sf_dir), con, listing.CLASSIFY_RESPONSES_SQL)
+
+
+def test_last_n_candles(spark, sf_dir, con):
+    assert_same(market.last_n_candles(spark, sf_dir), con, market.LAST_N_CANDLES_SQL)
