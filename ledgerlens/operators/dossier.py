@@ -365,18 +365,21 @@ def financial_trends(years: DataFrame) -> DataFrame:
 
 # --- expected sections -----------------------------------------------------------
 
-def expected_sections(spark, as_of_year: int = DEFAULT_AS_OF_YEAR) -> DataFrame:
-    """The fixed 18-row section × year table for one as-of year."""
+def expected_sections(as_of_year: int = DEFAULT_AS_OF_YEAR) -> list:
+    """The fixed 18 (section, Buddhist year) pairs expected for one as-of year."""
     rows = [(s, None) for s in PROFILE_EXPECTED]
     rows += [(s, y) for y in range(as_of_year - YEARS_BACK + 1, as_of_year + 1) for s in YEARLY_EXPECTED]
-    return spark.createDataFrame(rows, "section string, year_be int")
+    return rows
 
 
 def expand_company_years(companies: DataFrame, as_of_year: int = DEFAULT_AS_OF_YEAR) -> DataFrame:
-    """Expected sections per company (juristic_id, type_digit): a join with the
-    fixed 18-row section table, broadcast because its size is fixed."""
-    table = expected_sections(companies.sparkSession, as_of_year)
-    return companies.crossJoin(F.broadcast(table)).select("juristic_id", "section", "year_be", "type_digit")
+    """Expected sections per company (juristic_id, type_digit): each company row
+    explodes a literal array of the 18 expected (section, year) pairs, so the
+    expansion runs where the company row is, with no join."""
+    pairs = F.array(*[F.struct(F.lit(s).alias("section"), F.lit(y).cast("int").alias("year_be"))
+                      for s, y in expected_sections(as_of_year)])
+    return (companies.select("juristic_id", "type_digit", F.explode(pairs).alias("_e"))
+                     .select("juristic_id", "_e.section", "_e.year_be", "type_digit"))
 
 
 def captured_sections(responses: DataFrame, markers=BLOCK_MARKERS) -> DataFrame:

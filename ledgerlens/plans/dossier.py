@@ -127,3 +127,26 @@ def lookup_companies(spark: SparkSession, data_dir: str, ids: list | None = None
     else:
         wanted = spark.createDataFrame([(i,) for i in ids], "juristic_id string")
     return D.lookup_companies(d.dossier_responses, wanted)
+
+
+# Reference SQL (DuckDB dialect) for the expected sections of every registry
+# company as of Buddhist year 2569.
+EXPAND_COMPANY_YEARS_SQL = """
+with s as (
+  select * from (values ('profile', null), ('committees', null), ('committee_signs', null), ('mergers', null))
+    t(section, year_be)
+  union all
+  select section, year_be from (values ('balancesheet'), ('submit')) a(section),
+       (select unnest(range(2563, 2570)) as year_be) y)
+select r.juristic_id, s.section, s.year_be::int as year_be, coalesce(r.juristic_type_code, '7') as type_digit
+from registry r, s
+"""
+
+# Reference SQL for the dossier responses of the registry's top 100 companies
+# by revenue (ties by ID).
+LOOKUP_TOP_REVENUE_SQL = """
+with ids as (select juristic_id from registry order by total_revenue_baht desc nulls last, juristic_id limit 100),
+r as (select distinct run_id, seq, trim(entity_id) as entity_id, url from responses
+      where starts_with(run_id, 'run-dossier-'))
+select run_id, seq, entity_id, url from r where entity_id in (select juristic_id from ids)
+"""

@@ -87,3 +87,21 @@ n as (select *, row_number() over (partition by symbol order by bar_start desc)
 select symbol, cast(count(*) over (partition by symbol) - rn + 1 as int) as rank, bar_start, close
 from n where rn <= 30
 """
+
+# Reference SQL (DuckDB dialect) for the bars of the candle arrays, padded with
+# nulls where an array is short.
+UNNEST_CANDLES_SQL = """
+with d as (select doc_id, doc::json as j from quote_docs
+           where json_valid(doc) and json_type(doc::json) = 'OBJECT'),
+i as (select doc_id, j, unnest(range(coalesce(json_array_length(j, '$.candlestick.time'), 0)::bigint)) as pos from d)
+select doc_id, pos::int as pos,
+       json_extract(j, '$.candlestick.time[' || pos || ']')::bigint as time_unix,
+       to_timestamp(json_extract(j, '$.candlestick.time[' || pos || ']')::bigint) as ts,
+       json_extract(j, '$.candlestick.open[' || pos || ']')::double as open,
+       json_extract(j, '$.candlestick.high[' || pos || ']')::double as high,
+       json_extract(j, '$.candlestick.low[' || pos || ']')::double as low,
+       json_extract(j, '$.candlestick.close[' || pos || ']')::double as close,
+       json_extract(j, '$.candlestick.volume[' || pos || ']')::bigint as volume,
+       json_extract(j, '$.candlestick.value[' || pos || ']')::double as value
+from i
+"""

@@ -92,3 +92,24 @@ where r.status_code in (select code from code_labels where dimension = 'status'
   and r.total_revenue_baht >= 100000000
   and r.net_profit_baht >= 10000000
 """
+
+# Reference SQL for the default keyword search.
+SEARCH_TRADING_SQL = """
+select juristic_id, company_name from registry
+where contains(company_name, 'เทรดดิ้ง') or juristic_id = 'เทรดดิ้ง' or business_type_code = 'เทรดดิ้ง'
+"""
+
+# Reference SQL for the default screen's amount ranges alone.
+DEFAULT_RANGES_SQL = """
+select juristic_id from registry
+where registered_capital_baht between 5000000 and 100000000000
+  and total_revenue_baht >= 100000000 and net_profit_baht >= 10000000
+"""
+
+# Reference SQL for the default screen's label facets alone.
+DEFAULT_FACETS_SQL = """
+select juristic_id from registry
+where status_code in (select code from code_labels where dimension = 'status' and label = 'ยังดำเนินกิจการอยู่')
+  and juristic_type_code in (select code from code_labels where dimension = 'juristic_type'
+                             and label in ('บริษัทจำกัด', 'บริษัทมหาชนจำกัด'))
+"""

@@ -3,7 +3,7 @@
 import pytest
 
 from helpers import assert_same, duck
-from ledgerlens.plans import audit, listing, market, research, screening
+from ledgerlens.plans import audit, dossier, listing, market, research, screening
 
 
 @pytest.fixture(scope="module")
@@ -66,3 +66,27 @@ def test_classify_responses(spark, sf_dir, con):
 
 def test_last_n_candles(spark, sf_dir, con):
     assert_same(market.last_n_candles(spark, sf_dir), con, market.LAST_N_CANDLES_SQL)
+
+
+def test_search_companies(spark, sf_dir, con):
+    assert_same(screening.search_companies(spark, sf_dir), con, screening.SEARCH_TRADING_SQL)
+
+
+def test_filter_by_ranges(spark, sf_dir, con):
+    assert_same(screening.filter_by_ranges(spark, sf_dir), con, screening.DEFAULT_RANGES_SQL)
+
+
+def test_filter_by_facets(spark, sf_dir, con):
+    assert_same(screening.filter_by_facets(spark, sf_dir), con, screening.DEFAULT_FACETS_SQL)
+
+
+def test_expand_company_years(spark, sf_dir, con):
+    assert_same(dossier.expand_company_years(spark, sf_dir), con, dossier.EXPAND_COMPANY_YEARS_SQL)
+
+
+def test_lookup_companies(spark, sf_dir, con):
+    assert_same(dossier.lookup_companies(spark, sf_dir), con, dossier.LOOKUP_TOP_REVENUE_SQL)
+
+
+def test_unnest_candles(spark, sf_dir, con):
+    assert_same(market.unnest_candles(spark, sf_dir), con, market.UNNEST_CANDLES_SQL)
