@@ -96,3 +96,25 @@ def compare_ui_api_rows(api: DataFrame, ui: DataFrame) -> DataFrame:
     return rows.select("run_id", F.col("page").cast("int").alias("page"), "juristic_id",
                        F.col("_d.field").alias("field"), F.col("_d.side").alias("side"),
                        F.col("_d.ui_value").alias("ui_value"), F.col("_d.api_value").alias("api_value"))
+
+
+def collection_coverage(registry: DataFrame, listed_ids: DataFrame, dossier_ids: DataFrame) -> DataFrame:
+    """How much of the registry the collectors reached, per province.
+
+    ``listed_ids`` and ``dossier_ids`` hold a ``juristic_id`` column each (any
+    number of rows per ID). Per province: registry companies, those seen in
+    any list run, those with a dossier run, and both shares in percent.
+    """
+    listed = listed_ids.select(utrim(F.col("juristic_id")).alias("juristic_id")).distinct() \
+                       .withColumn("_listed", F.lit(True))
+    dossier = dossier_ids.select(utrim(F.col("juristic_id")).alias("juristic_id")).distinct() \
+                         .withColumn("_dossier", F.lit(True))
+    df = (registry.select("juristic_id", "province")
+                  .join(listed, "juristic_id", "left").join(dossier, "juristic_id", "left"))
+    out = df.groupBy("province").agg(
+        F.count(F.lit(1)).alias("companies"),
+        F.count_if(F.col("_listed").isNotNull()).alias("listed"),
+        F.count_if(F.col("_dossier").isNotNull()).alias("with_dossier"))
+    return out.select("province", "companies", "listed", "with_dossier",
+                      F.round(F.col("listed") * 100.0 / F.col("companies"), 2).alias("listed_pct"),
+                      F.round(F.col("with_dossier") * 100.0 / F.col("companies"), 2).alias("dossier_pct"))

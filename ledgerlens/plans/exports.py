@@ -67,3 +67,19 @@ def compare_ui_api_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     api = L.api_sightings(d.responses_of("list")).filter(F.col("source_rank") == L.RANK_REPLAY)
     ui = L.ui_sightings(P.extract_html_companies(d.html_pages)).filter(F.col("source_rank") == L.RANK_UI_TABLE)
     return K.compare_ui_api_rows(api, ui)
+
+
+def collection_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per province: registry companies reached by list runs and by dossier runs."""
+    d = Landed(spark, data_dir)
+    listed = L.dedup_companies(sightings(d)).select("juristic_id")
+    dossier = d.responses_of("dossier").select(F.col("entity_id").alias("juristic_id"))
+    return K.collection_coverage(d.table("registry"), listed, dossier)
+
+
+# Reference SQL (DuckDB dialect) for the coverage counts of dossier runs.
+DOSSIER_COVERAGE_SQL = """
+with dz as (select distinct trim(entity_id) as juristic_id from responses where starts_with(run_id, 'run-dossier-'))
+select province, count(*) as companies, count(dz.juristic_id) as with_dossier
+from registry r left join dz using (juristic_id) group by province
+"""

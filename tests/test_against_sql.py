@@ -3,7 +3,7 @@
 import pytest
 
 from helpers import assert_same, duck
-from ledgerlens.plans import audit, dossier, listing, market, research, screening
+from ledgerlens.plans import audit, dossier, exports, listing, market, research, screening
 
 
 @pytest.fixture(scope="module")
@@ -90,3 +90,8 @@ def test_lookup_companies(spark, sf_dir, con):
 
 def test_unnest_candles(spark, sf_dir, con):
     assert_same(market.unnest_candles(spark, sf_dir), con, market.UNNEST_CANDLES_SQL)
+
+
+def test_collection_coverage_dossiers(spark, sf_dir, con):
+    df = exports.collection_coverage(spark, sf_dir)
+    assert_same(df, con, exports.DOSSIER_COVERAGE_SQL, ["province", "companies", "with_dossier"])
