@@ -105,3 +105,41 @@ select doc_id, pos::int as pos,
        json_extract(j, '$.candlestick.value[' || pos || ']')::double as value
 from i
 """
+
+# Reference SQL (DuckDB dialect) for the security sections: the latest response
+# per run and section counts when it is ok and its JSON body is truthy.
+_SECURITY_SECTIONS_SQL = """
+with r as (select distinct run_id, seq, entity_id, url, ok, body from responses where starts_with(run_id, 'run-sec-')),
+s as (select run_id,
+             replace(regexp_extract(regexp_replace(url, '[?#].*$', ''), '/([^/]+)/?$', 1), '-', '_') as section,
+             arg_max(ok, seq) as ok, arg_max(body, seq) as body
+      from r group by all),
+v as (select run_id, section, body::json as j from s
+      where ok and coalesce(json_valid(body), false)
+        and case json_type(body::json)
+              when 'NULL' then false when 'BOOLEAN' then body::json::boolean
+              when 'VARCHAR' then body::json->>'$' <> ''
+              when 'OBJECT' then len(json_keys(body::json)) > 0
+              when 'ARRAY' then json_array_length(body::json) > 0
+              else (body::json)::double <> 0 end)
+"""
+
+TOP_SHAREHOLDERS_SQL = _SECURITY_SECTIONS_SQL + """,
+h as (select run_id, j->'majorShareholders' as a from v where section = 'shareholder'),
+e as (select run_id, a, unnest(range(least(coalesce(json_array_length(a), 0), 10)::bigint)) as i from h)
+select run_id, (i + 1)::int as pos, (a->i->>'sequence')::int as sequence, a->i->>'name' as name,
+       (a->i->>'percentOfShare')::double as percent_of_share, (a->i->>'numberOfShare')::bigint as number_of_share
+from e
+"""
+
+TRADING_HISTORY_SQL = _SECURITY_SECTIONS_SQL + """,
+runs as (select distinct run_id from r),
+h as (select run_id, j as a from v where section = 'historical'),
+x as (select run_id, coalesce(json_array_length(a), 0)::int as days, a from runs left join h using (run_id))
+select run_id, days,
+       a->0->>'date' as latest_date, (a->0->>'close')::double as latest_close,
+       (a->0->>'totalVolume')::bigint as latest_volume,
+       a->(days - 1)->>'date' as oldest_date, (a->(days - 1)->>'close')::double as oldest_close,
+       (a->(days - 1)->>'totalVolume')::bigint as oldest_volume
+from x
+"""

@@ -1,11 +1,19 @@
 """Jobs whose result plain SQL can state, compared with that SQL over the landed tables."""
 
+import os
+
 import pytest
 
 from helpers import assert_same, duck
 from ledgerlens.plans import audit, dossier, exports, listing, market, research, screening
 
 
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def sf_dir(request, data_root):
+    """The scale folder, and the small copy with nulls, repeated rows and repeated keys."""
+    return os.path.join(data_root, request.param)
+
+
 @pytest.fixture(scope="module")
 def con(sf_dir):
     return duck(sf_dir)
@@ -95,3 +103,11 @@ def test_unnest_candles(spark, sf_dir, con):
 def test_collection_coverage_dossiers(spark, sf_dir, con):
     df = exports.collection_coverage(spark, sf_dir)
     assert_same(df, con, exports.DOSSIER_COVERAGE_SQL, ["province", "companies", "with_dossier"])
+
+
+def test_top_shareholders(spark, sf_dir, con):
+    assert_same(market.top_shareholders(spark, sf_dir), con, market.TOP_SHAREHOLDERS_SQL)
+
+
+def test_trading_history_summary(spark, sf_dir, con):
+    assert_same(market.trading_history_summary(spark, sf_dir), con, market.TRADING_HISTORY_SQL)
