@@ -72,10 +72,11 @@ def assemble_company_bundles(routed: DataFrame) -> DataFrame:
 
 def capture_status(bundles: DataFrame, responses: DataFrame, markers=BLOCK_MARKERS) -> DataFrame:
     """ok / blocked / partial per dossier run, with its distinct blocked URL count."""
-    resp = unique_responses(responses).filter(F.col("url").contains("/api/"))
+    every = unique_responses(responses)
+    resp = every.filter(F.col("url").contains("/api/"))
     blocked = (resp.filter(body_kind(F.col("body"), markers=markers) == "blocked")
                    .groupBy("run_id").agg(F.count_distinct("url").cast("int").alias("blocked_count")))
-    runs = resp.select("run_id").distinct()
+    runs = every.select("run_id").distinct()
     prof = jsonv.parse(F.col("profile"))
     finv = jsonv.parse(F.col("financial"))
     df = (runs.join(bundles.select("run_id", "profile", "financial"), "run_id", "left")

@@ -150,3 +150,55 @@ r as (select distinct run_id, seq, trim(entity_id) as entity_id, url from respon
       where starts_with(run_id, 'run-dossier-'))
 select run_id, seq, entity_id, url from r where entity_id in (select juristic_id from ids)
 """
+
+# Reference SQL (DuckDB dialect) for section routing of dossier responses.
+_ROUTED_CTE = """
+with r as (select distinct run_id, seq, channel, url, body from responses where starts_with(run_id, 'run-dossier-')),
+k as (select *, regexp_replace(url, '[?#].*$', '') as path,
+             case when contains(url, '/company-profiles/info/') then 'profile'
+                  when contains(url, '/company-profiles/committee-signs/') then 'sign_committees'
+                  when contains(url, '/company-profiles/committees/') then 'committees'
+                  when contains(url, '/company-profiles/mergers/') then 'mergers'
+                  when contains(lower(url), 'financial') or contains(lower(url), 'finance') then 'financial'
+                  when contains(url, '/api/v1/fin/') then 'fin' else 'others' end as section
+      from r
+      where contains(url, '/api/') and body is not null and regexp_replace(body, '^\\s+|\\s+$', '', 'g') <> ''
+        and not (not coalesce(json_valid(body), false)
+                 and (contains(lower(body), 'incapsula incident id') or contains(lower(body), '_incapsula_resource')))),
+n as (select *, row_number() over (partition by run_id, section = 'fin' order by seq) as fin_n from k)
+"""
+
+ROUTE_RESPONSES_SQL = _ROUTED_CTE + """
+select run_id, seq, section,
+       case when section = 'fin' then replace(regexp_replace(regexp_extract(path, '/api/v1/fin/(.*)$', 1), '/[^/]*$', ''),
+                                              '/', '_') || '_' || fin_n end as section_key,
+       case when regexp_matches(path, '/[0-9]+/[0-9]+/?$') then regexp_extract(path, '/([^/]+)/([^/]+)/?$', 1) end
+         as jp_type,
+       case when regexp_matches(path, '/[0-9]+/[0-9]+/?$') then regexp_extract(path, '/([^/]+)/([^/]+)/?$', 2) end
+         as jp_no
+from n
+"""
+
+# Reference SQL for each dossier run's capture status from its routed bundle.
+CAPTURE_STATUS_SQL = _ROUTED_CTE + """,
+b as (select run_id,
+             coalesce(arg_max(body, seq) filter (where section = 'profile' and channel = 'passive'),
+                      arg_min(body, seq) filter (where section = 'profile' and channel = 'fetch')) as profile,
+             arg_max(body, seq) filter (where section in ('financial', 'fin')) as financial
+      from n group by run_id),
+bl as (select run_id, count(distinct url) as blocked_count from r
+       where contains(url, '/api/') and not coalesce(json_valid(body), false)
+         and (contains(lower(body), 'incapsula incident id') or contains(lower(body), '_incapsula_resource'))
+       group by run_id),
+x as (select run_id, coalesce(bl.blocked_count, 0)::int as blocked_count,
+             coalesce(json_valid(b.profile) and json_type(b.profile::json) = 'OBJECT', false) as has_profile,
+             coalesce(json_valid(b.financial) and json_type(b.financial::json) in ('OBJECT', 'ARRAY'), false) as has_fin,
+             coalesce(json_valid(b.profile) and json_type(b.profile::json) = 'OBJECT'
+                      and json_exists(b.profile, '$.kid') and json_exists(b.profile, '$.salt')
+                      and json_exists(b.profile, '$.iv') and json_exists(b.profile, '$.ct'), false) as envelope
+      from (select distinct run_id from r) left join b using (run_id) left join bl using (run_id))
+select run_id,
+       case when has_profile and has_fin then 'ok' when blocked_count > 0 then 'blocked' else 'partial' end as status,
+       blocked_count, blocked_count > 0 as blocked_run, has_profile and not envelope as decoded
+from x
+"""

@@ -111,3 +111,11 @@ def test_top_shareholders(spark, sf_dir, con):
 
 def test_trading_history_summary(spark, sf_dir, con):
     assert_same(market.trading_history_summary(spark, sf_dir), con, market.TRADING_HISTORY_SQL)
+
+
+def test_route_responses(spark, sf_dir, con):
+    assert_same(dossier.route_responses(spark, sf_dir), con, dossier.ROUTE_RESPONSES_SQL)
+
+
+def test_capture_status(spark, sf_dir, con):
+    assert_same(dossier.capture_status(spark, sf_dir), con, dossier.CAPTURE_STATUS_SQL)
