@@ -202,3 +202,23 @@ select run_id,
        blocked_count, blocked_count > 0 as blocked_run, has_profile and not envelope as decoded
 from x
 """
+
+# Reference SQL for the bundle of each dossier run with routed responses.
+ASSEMBLE_BUNDLES_SQL = _ROUTED_CTE + """,
+s as (select *, case when section = 'fin'
+                     then replace(regexp_replace(regexp_extract(path, '/api/v1/fin/(.*)$', 1), '/[^/]*$', ''), '/', '_')
+                          || '_' || fin_n end as section_key from n)
+select run_id,
+       coalesce(arg_max(body, seq) filter (where section = 'profile' and channel = 'passive'),
+                arg_min(body, seq) filter (where section = 'profile' and channel = 'fetch')) as profile,
+       coalesce(arg_max(body, seq) filter (where section = 'committees' and channel = 'passive'),
+                arg_min(body, seq) filter (where section = 'committees' and channel = 'fetch')) as committees,
+       coalesce(arg_max(body, seq) filter (where section = 'sign_committees' and channel = 'passive'),
+                arg_min(body, seq) filter (where section = 'sign_committees' and channel = 'fetch')) as sign_committees,
+       coalesce(arg_max(body, seq) filter (where section = 'mergers' and channel = 'passive'),
+                arg_min(body, seq) filter (where section = 'mergers' and channel = 'fetch')) as mergers,
+       arg_max(body, seq) filter (where section in ('financial', 'fin')) as financial,
+       coalesce(list(section_key order by seq) filter (where section = 'fin'), []) as financial_section_keys,
+       (count(*) filter (where section = 'others'))::int as others_count
+from s group by run_id
+"""

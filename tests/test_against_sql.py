@@ -119,3 +119,13 @@ def test_route_responses(spark, sf_dir, con):
 
 def test_capture_status(spark, sf_dir, con):
     assert_same(dossier.capture_status(spark, sf_dir), con, dossier.CAPTURE_STATUS_SQL)
+
+
+def test_assemble_company_bundles(spark, sf_dir, con):
+    df = dossier.assemble_company_bundles(spark, sf_dir)
+    cols = [c for c in df.columns if c != "financial_section_keys"]
+    assert_same(df, con, dossier.ASSEMBLE_BUNDLES_SQL, cols)
+    got = {r.run_id: list(r.financial_section_keys) for r in df.collect()}
+    want = {r[0]: list(r[1]) for r in con.sql(
+        "select run_id, financial_section_keys from (" + dossier.ASSEMBLE_BUNDLES_SQL + ")").fetchall()}
+    assert got == want
