@@ -129,3 +129,9 @@ def test_assemble_company_bundles(spark, sf_dir, con):
     want = {r[0]: list(r[1]) for r in con.sql(
         "select run_id, financial_section_keys from (" + dossier.ASSEMBLE_BUNDLES_SQL + ")").fetchall()}
     assert got == want
+
+
+def test_page_stats_fetch_facts(spark, sf_dir, con):
+    df = audit.page_stats(spark, sf_dir)
+    assert_same(df, con, audit.PAGE_FETCH_SQL, ["run_id", "page", "ok", "last_status", "attempts", "duration_seconds"])
+    assert df.filter("skipped_rows != rows - appended_rows or appended_rows > rows").count() == 0
