@@ -146,3 +146,25 @@ select run_id, seq, kind,
          as snippet
 from k
 """
+
+# Reference SQL for the page each UI capture shows: the first of the row-index,
+# active-marker, input-box and pager signals, and whether they disagree.
+RESOLVE_PAGE_NUMBERS_SQL = r"""
+with p as (select distinct run_id, seq, first_row_index, active_page, input_page, pager_text from html_pages),
+c as (select run_id, seq,
+             replace(regexp_replace(first_row_index, '^\s+|\s+$', '', 'g'), ',', '') as f,
+             replace(regexp_replace(active_page, '^\s+|\s+$', '', 'g'), ',', '') as a,
+             replace(regexp_replace(input_page, '^\s+|\s+$', '', 'g'), ',', '') as i,
+             replace(regexp_extract(coalesce(pager_text, ''), '^\D*?([0-9][0-9,]*)\s*/', 1), ',', '') as g
+      from p),
+v as (select run_id, seq,
+             case when regexp_matches(f, '^[+-]?[0-9]+$') and try_cast(f as int) >= 1
+                  then (try_cast(f as int) - 1) // 10 + 1 end as from_index,
+             case when regexp_matches(a, '^[+-]?[0-9]+$') and try_cast(a as int) >= 1 then try_cast(a as int) end as active,
+             case when regexp_matches(i, '^[+-]?[0-9]+$') and try_cast(i as int) >= 1 then try_cast(i as int) end as inp,
+             case when regexp_matches(g, '^[+-]?[0-9]+$') and try_cast(g as int) >= 1 then try_cast(g as int) end as pager
+      from c)
+select run_id, seq, coalesce(from_index, active, inp, pager) as resolved_page,
+       len(list_distinct([from_index, active, inp, pager])) > 1 as has_disagreement
+from v
+"""

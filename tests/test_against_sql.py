@@ -135,3 +135,7 @@ def test_page_stats_fetch_facts(spark, sf_dir, con):
     df = audit.page_stats(spark, sf_dir)
     assert_same(df, con, audit.PAGE_FETCH_SQL, ["run_id", "page", "ok", "last_status", "attempts", "duration_seconds"])
     assert df.filter("skipped_rows != rows - appended_rows or appended_rows > rows").count() == 0
+
+
+def test_resolve_page_numbers(spark, sf_dir, con):
+    assert_same(listing.resolve_page_numbers(spark, sf_dir), con, listing.RESOLVE_PAGE_NUMBERS_SQL)
