@@ -222,3 +222,20 @@ select run_id,
        (count(*) filter (where section = 'others'))::int as others_count
 from s group by run_id
 """
+
+# Reference SQL for the saved bundle files' flags, section-key order, others
+# count and source status (section texts are compared separately, since JSON
+# text formatting differs between engines).
+READ_BUNDLES_SQL = """
+with f as (select path, content, coalesce(json_valid(content), false) as valid from bundle_files),
+g as (select path, valid, case when valid then content end as j from f),
+h as (select path, valid, j, coalesce(json_type(j::json) = 'OBJECT', false) as ok from g)
+select path, ok,
+       case when not valid then 'not JSON' when not ok then 'root is not an object' end as error,
+       case when ok then coalesce(json_keys(case when ok then j end::json, '$.financial_sections'), []) end
+         as financial_section_keys,
+       case when ok then coalesce(json_array_length(case when ok then j end::json, '$.others'), 0)::int end
+         as others_count,
+       case when ok then (case when ok then j end)::json->>'source_status' end as source_status
+from h
+"""

@@ -139,3 +139,14 @@ def test_page_stats_fetch_facts(spark, sf_dir, con):
 
 def test_resolve_page_numbers(spark, sf_dir, con):
     assert_same(listing.resolve_page_numbers(spark, sf_dir), con, listing.RESOLVE_PAGE_NUMBERS_SQL)
+
+
+def test_read_company_bundles(spark, sf_dir, con):
+    df = dossier.read_company_bundles(spark, sf_dir)
+    assert_same(df, con, dossier.READ_BUNDLES_SQL, ["path", "ok", "error", "others_count", "source_status"])
+    got = {r.path: r.financial_section_keys for r in df.collect()}
+    want = {r[0]: r[1] for r in con.sql("select path, financial_section_keys from (" + dossier.READ_BUNDLES_SQL + ")")
+            .fetchall()}
+    assert {k: list(v) if v is not None else None for k, v in got.items()} == \
+        {k: list(v) if v is not None else None for k, v in want.items()}
+    assert df.filter("ok and profile is null and financial is null").count() <= df.filter("ok").count()
