@@ -143,3 +143,16 @@ select run_id, days,
        (a->(days - 1)->>'totalVolume')::bigint as oldest_volume
 from x
 """
+
+# Reference SQL for the typed view of saved quote documents.
+READ_MARKET_DOCUMENTS_SQL = """
+with f as (select doc_id, case when coalesce(json_valid(doc), false) then doc end as d from quote_docs),
+g as (select doc_id, coalesce(json_type(d::json) = 'OBJECT', false) as parsed, d from f),
+h as (select doc_id, parsed, case when parsed then d end::json as j from g)
+select doc_id, parsed, j->>'symbol' as symbol, try_cast(j->>'retrieved_at' as timestamptz) as retrieved_at,
+       (j->'quote'->>'last')::double as last, (j->'quote'->>'pe')::double as pe, (j->'quote'->>'eps')::double as eps,
+       j->'quote'->>'marketStatus' as market_status,
+       case when parsed then coalesce(json_array_length(j, '$.candlestick.time'), 0)::int end as candle_count,
+       (j->'candlestick'->'close')::double[] as closes
+from h
+"""

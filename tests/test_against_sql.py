@@ -150,3 +150,14 @@ def test_read_company_bundles(spark, sf_dir, con):
     assert {k: list(v) if v is not None else None for k, v in got.items()} == \
         {k: list(v) if v is not None else None for k, v in want.items()}
     assert df.filter("ok and profile is null and financial is null").count() <= df.filter("ok").count()
+
+
+def test_read_market_documents(spark, sf_dir, con):
+    df = market.read_market_documents(spark, sf_dir)
+    assert_same(df, con, market.READ_MARKET_DOCUMENTS_SQL,
+                ["doc_id", "parsed", "symbol", "retrieved_at", "last", "pe", "eps", "market_status", "candle_count"])
+    got = {r.doc_id: r.closes for r in df.collect()}
+    want = {r[0]: r[1] for r in con.sql("select doc_id, closes from (" + market.READ_MARKET_DOCUMENTS_SQL + ")")
+            .fetchall()}
+    assert {k: list(v) if v is not None else None for k, v in got.items()} == \
+        {k: list(v) if v is not None else None for k, v in want.items()}
