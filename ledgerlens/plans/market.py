@@ -156,3 +156,26 @@ select doc_id, parsed, j->>'symbol' as symbol, try_cast(j->>'retrieved_at' as ti
        (j->'candlestick'->'close')::double[] as closes
 from h
 """
+
+# Reference SQL for one snapshot per readable quote document: quote fields and
+# the bar at the last position of the candle arrays.
+BUILD_MARKET_SNAPSHOTS_SQL = """
+with f as (select doc_id, case when coalesce(json_valid(doc), false) then doc end as d from quote_docs),
+g as (select doc_id, d::json as j from f where coalesce(json_type(d::json) = 'OBJECT', false)),
+h as (select doc_id, j, coalesce(json_array_length(j, '$.candlestick.time'), 0) - 1 as last from g)
+select doc_id, upper(trim(j->>'symbol')) as symbol,
+       (j->'quote'->>'last')::double as last_price, (j->'quote'->>'change')::double as change,
+       (j->'quote'->>'percentChange')::double as percent_change, (j->'quote'->>'pe')::double as pe,
+       (j->'quote'->>'pbv')::double as pbv, (j->'quote'->>'eps')::double as eps,
+       j->'quote'->>'marketStatus' as market_status,
+       case when last >= 0 then json_extract(j, '$.candlestick.time[' || last || ']')::bigint end as time_unix,
+       case when last >= 0 then strftime(to_timestamp(json_extract(j, '$.candlestick.time[' || last || ']')::bigint),
+                                         '%Y-%m-%dT%H:%M:%SZ') end as time_iso,
+       case when last >= 0 then json_extract(j, '$.candlestick.open[' || last || ']')::double end as open,
+       case when last >= 0 then json_extract(j, '$.candlestick.high[' || last || ']')::double end as high,
+       case when last >= 0 then json_extract(j, '$.candlestick.low[' || last || ']')::double end as low,
+       case when last >= 0 then json_extract(j, '$.candlestick.close[' || last || ']')::double end as close,
+       case when last >= 0 then json_extract(j, '$.candlestick.volume[' || last || ']')::bigint end as volume,
+       case when last >= 0 then json_extract(j, '$.candlestick.value[' || last || ']')::double end as value
+from h
+"""

@@ -161,3 +161,7 @@ def test_read_market_documents(spark, sf_dir, con):
             .fetchall()}
     assert {k: list(v) if v is not None else None for k, v in got.items()} == \
         {k: list(v) if v is not None else None for k, v in want.items()}
+
+
+def test_build_market_snapshots(spark, sf_dir, con):
+    assert_same(market.build_market_snapshots(spark, sf_dir), con, market.BUILD_MARKET_SNAPSHOTS_SQL)
