@@ -179,3 +179,15 @@ select doc_id, upper(trim(j->>'symbol')) as symbol,
        case when last >= 0 then json_extract(j, '$.candlestick.value[' || last || ']')::double end as value
 from h
 """
+
+# Reference SQL for one snapshot per symbol: its latest retrieved document
+# (ties to the higher doc_id).
+MARKET_SNAPSHOTS_SQL = """
+with s as (""" + BUILD_MARKET_SNAPSHOTS_SQL + """),
+t as (select doc_id, try_cast(doc::json->>'retrieved_at' as timestamptz) as retrieved_at from quote_docs
+      where coalesce(json_valid(doc), false) and json_type(case when json_valid(doc) then doc end::json) = 'OBJECT'),
+r as (select s.*, t.retrieved_at,
+             row_number() over (partition by symbol order by t.retrieved_at desc nulls last, s.doc_id desc) as rn
+      from s join t using (doc_id) where symbol is not null)
+select symbol, doc_id, last_price, pe, market_status, time_unix, close from r where rn = 1
+"""

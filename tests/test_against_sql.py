@@ -165,3 +165,7 @@ def test_read_market_documents(spark, sf_dir, con):
 
 def test_build_market_snapshots(spark, sf_dir, con):
     assert_same(market.build_market_snapshots(spark, sf_dir), con, market.BUILD_MARKET_SNAPSHOTS_SQL)
+
+
+def test_market_snapshots(spark, sf_dir, con):
+    assert_same(market.market_snapshots(spark, sf_dir), con, market.MARKET_SNAPSHOTS_SQL)
