@@ -191,3 +191,30 @@ r as (select s.*, t.retrieved_at,
       from s join t using (doc_id) where symbol is not null)
 select symbol, doc_id, last_price, pe, market_status, time_unix, close from r where rn = 1
 """
+
+RECENT_CORPORATE_ACTIONS_SQL = _SECURITY_SECTIONS_SQL + """,
+h as (select run_id, j as a from v where section = 'corporate_action'),
+e as (select run_id, a, unnest(range(least(coalesce(json_array_length(a), 0), 10)::bigint)) as i from h)
+select run_id, (i + 1)::int as pos, a->i->>'caType' as ca_type, a->i->>'recordDate' as record_date,
+       a->i->>'paymentDate' as payment_date, a->i->>'remark' as remark
+from e
+"""
+
+ASSEMBLE_SECURITIES_SQL = _SECURITY_SECTIONS_SQL + """,
+runs as (select run_id, upper(trim(arg_min(entity_id, seq))) as symbol from r group by run_id),
+b as (select run_id, section, j::varchar as body from v)
+select runs.run_id, symbol,
+       max(body) filter (where section = 'profile') as profile,
+       max(body) filter (where section = 'info') as info,
+       max(body) filter (where section = 'overview') as overview,
+       max(body) filter (where section = 'shareholder') as shareholder,
+       max(body) filter (where section = 'corporate_action') as corporate_action,
+       max(body) filter (where section = 'historical') as historical
+from runs left join b using (run_id) group by runs.run_id, symbol
+"""
+
+LATEST_CANDLE_SQL = """
+with u as (""" + UNNEST_CANDLES_SQL + """)
+select doc_id, pos, time_unix, close, volume from (
+  select *, row_number() over (partition by doc_id order by pos desc) as rn from u) where rn = 1
+"""

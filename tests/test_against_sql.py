@@ -169,3 +169,20 @@ def test_build_market_snapshots(spark, sf_dir, con):
 
 def test_market_snapshots(spark, sf_dir, con):
     assert_same(market.market_snapshots(spark, sf_dir), con, market.MARKET_SNAPSHOTS_SQL)
+
+
+def test_recent_corporate_actions(spark, sf_dir, con):
+    assert_same(market.recent_corporate_actions(spark, sf_dir), con, market.RECENT_CORPORATE_ACTIONS_SQL)
+
+
+def test_assemble_securities_sections_present(spark, sf_dir, con):
+    df = market.assemble_securities(spark, sf_dir)
+    cols = ["profile", "info", "overview", "shareholder", "corporate_action", "historical"]
+    got = sorted((r.run_id, r.symbol, *[r[c] is not None for c in cols]) for r in df.collect())
+    want = sorted((r[0], r[1], *[v is not None for v in r[2:]]) for r in con.sql(
+        "select run_id, symbol, " + ", ".join(cols) + " from (" + market.ASSEMBLE_SECURITIES_SQL + ")").fetchall())
+    assert got == want
+
+
+def test_latest_candle(spark, sf_dir, con):
+    assert_same(market.latest_candle(spark, sf_dir), con, market.LATEST_CANDLE_SQL)
