@@ -218,3 +218,20 @@ with u as (""" + UNNEST_CANDLES_SQL + """)
 select doc_id, pos, time_unix, close, volume from (
   select *, row_number() over (partition by doc_id order by pos desc) as rn from u) where rn = 1
 """
+
+SECURITY_PROFILES_SQL = _SECURITY_SECTIONS_SQL + """,
+runs as (select run_id, upper(trim(arg_min(entity_id, seq))) as symbol from r group by run_id),
+p as (select run_id, j from v where section = 'profile'),
+i as (select run_id, j from v where section = 'info'),
+o as (select run_id, j from v where section = 'overview'),
+h as (select run_id, j from v where section = 'shareholder')
+select runs.run_id, symbol, p.j->>'name' as name, p.j->>'market' as market, p.j->>'industry' as industry,
+       p.j->>'sector' as sector, (p.j->>'listedShare')::bigint as listed_share, (p.j->>'par')::double as par,
+       (p.j->>'percentFreeFloat')::double as free_float_pct, (i.j->>'last')::double as last,
+       (i.j->>'prior')::double as prior, (i.j->>'totalVolume')::bigint as total_volume,
+       (i.j->>'totalValue')::double as total_value, (o.j->'indices')::varchar[] as indices,
+       (o.j->>'cgScore')::int as cg_score, h.j->>'bookCloseDate' as book_close_date,
+       (h.j->>'totalShareholder')::bigint as total_shareholder
+from runs left join p using (run_id) left join i using (run_id) left join o using (run_id)
+     left join h using (run_id)
+"""

@@ -186,3 +186,13 @@ def test_assemble_securities_sections_present(spark, sf_dir, con):
 
 def test_latest_candle(spark, sf_dir, con):
     assert_same(market.latest_candle(spark, sf_dir), con, market.LATEST_CANDLE_SQL)
+
+
+def test_security_profiles(spark, sf_dir, con):
+    df = market.security_profiles(spark, sf_dir)
+    cols = [c for c in df.columns if c != "indices"]
+    assert_same(df, con, market.SECURITY_PROFILES_SQL, cols)
+    got = {r.run_id: r.indices for r in df.collect()}
+    want = {r[0]: r[1] for r in con.sql("select run_id, indices from (" + market.SECURITY_PROFILES_SQL + ")").fetchall()}
+    assert {k: list(v) if v is not None else None for k, v in got.items()} == \
+        {k: list(v) if v is not None else None for k, v in want.items()}
