@@ -113,3 +113,13 @@ where status_code in (select code from code_labels where dimension = 'status' an
   and juristic_type_code in (select code from code_labels where dimension = 'juristic_type'
                              and label in ('บริษัทจำกัด', 'บริษัทมหาชนจำกัด'))
 """
+
+# Reference SQL for resolving the default screen's labels to codes.
+RESOLVE_DEFAULT_CODES_SQL = """
+with l(dimension, label) as (values ('status', 'ยังดำเนินกิจการอยู่'), ('juristic_type', 'บริษัทจำกัด'),
+                                    ('juristic_type', 'บริษัทมหาชนจำกัด'))
+select l.dimension, l.label,
+       case when c.code is not null then c.code when l.dimension = 'province' then null else l.label end as code,
+       c.code is null and l.dimension = 'province' as error
+from l left join (select distinct dimension, label, code from code_labels) c using (dimension, label)
+"""

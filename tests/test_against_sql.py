@@ -196,3 +196,15 @@ def test_security_profiles(spark, sf_dir, con):
     want = {r[0]: r[1] for r in con.sql("select run_id, indices from (" + market.SECURITY_PROFILES_SQL + ")").fetchall()}
     assert {k: list(v) if v is not None else None for k, v in got.items()} == \
         {k: list(v) if v is not None else None for k, v in want.items()}
+
+
+def test_build_search_queries(spark, sf_dir, con):
+    assert_same(research.build_search_queries(spark, sf_dir), con, research.BUILD_SEARCH_QUERIES_SQL)
+
+
+def test_flatten_search_hits(spark, sf_dir, con):
+    assert_same(research.flatten_search_hits(spark, sf_dir), con, research.FLATTEN_SEARCH_HITS_SQL)
+
+
+def test_resolve_codes(spark, sf_dir, con):
+    assert_same(screening.resolve_codes(spark, sf_dir), con, screening.RESOLVE_DEFAULT_CODES_SQL)
