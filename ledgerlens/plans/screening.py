@@ -123,3 +123,11 @@ select l.dimension, l.label,
        c.code is null and l.dimension = 'province' as error
 from l left join (select distinct dimension, label, code from code_labels) c using (dimension, label)
 """
+
+# Reference SQL for the default page request: capital sort, all pages up to
+# the default cap of 200.
+PAGINATE_DEFAULT_SQL = """
+select * from (
+  select cast(ceil(rank / 10) as int) as page, rank, juristic_id from (""" + SORT_BY_CAPITAL_SQL + """))
+where page <= 200
+"""

@@ -208,3 +208,7 @@ def test_flatten_search_hits(spark, sf_dir, con):
 
 def test_resolve_codes(spark, sf_dir, con):
     assert_same(screening.resolve_codes(spark, sf_dir), con, screening.RESOLVE_DEFAULT_CODES_SQL)
+
+
+def test_paginate_companies(spark, sf_dir, con):
+    assert_same(screening.paginate_companies(spark, sf_dir), con, screening.PAGINATE_DEFAULT_SQL)
