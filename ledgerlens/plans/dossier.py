@@ -239,3 +239,35 @@ select path, ok,
        case when ok then (case when ok then j end)::json->>'source_status' end as source_status
 from h
 """
+
+# Reference SQL for every filing of array-shaped financial bodies.
+FILING_HISTORY_SQL = _ROUTED_CTE + """,
+e as (select run_id, seq, body::json as j,
+             row_number() over (partition by run_id order by seq) - 1 as section_pos
+      from n where section in ('fin', 'financial')
+        and coalesce(json_type(case when json_valid(body) then body end::json) = 'ARRAY', false)),
+x as (select run_id, section_pos, i as row_pos, j->(i::int) as el
+      from e, unnest(range(json_array_length(j)::bigint)) t(i)),
+o as (select * from x where json_type(el) = 'OBJECT')
+select run_id, section_pos::int as section_pos, row_pos::int as row_pos,
+       case json_type(el->'submitYear')
+            when 'VARCHAR' then el->>'submitYear'
+            when 'BIGINT' then el->>'submitYear' when 'UBIGINT' then el->>'submitYear'
+            when 'DOUBLE' then case when (el->>'submitYear')::double = floor((el->>'submitYear')::double)
+                                    then ((el->>'submitYear')::double)::bigint::varchar else el->>'submitYear' end
+            when 'BOOLEAN' then case when (el->>'submitYear') = 'true' then 'True' else 'False' end
+       end as submit_year,
+       coalesce(case json_type(el->'submitYear')
+            when 'VARCHAR' then case when regexp_matches(trim(el->>'submitYear'), '^[+-]?[0-9]+$')
+                                     then try_cast(trim(el->>'submitYear') as int) end
+            when 'BIGINT' then try_cast(el->>'submitYear' as int) when 'UBIGINT' then try_cast(el->>'submitYear' as int)
+            when 'DOUBLE' then case when (el->>'submitYear')::double = floor((el->>'submitYear')::double)
+                                    then try_cast((el->>'submitYear')::double as int) end
+       end, -1) as year_key,
+       case when json_array_length(el->'submitDate') = 3
+            then try_strptime(format('{:04d}-{:02d}-{:02d}', try_cast(el->'submitDate'->>0 as int),
+                                     try_cast(el->'submitDate'->>1 as int), try_cast(el->'submitDate'->>2 as int)),
+                              '%Y-%m-%d')::date end as submit_date,
+       el->>'auCode' as auditor_code, el->>'statusCode' as status_code
+from o
+"""

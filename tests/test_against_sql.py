@@ -212,3 +212,7 @@ def test_resolve_codes(spark, sf_dir, con):
 
 def test_paginate_companies(spark, sf_dir, con):
     assert_same(screening.paginate_companies(spark, sf_dir), con, screening.PAGINATE_DEFAULT_SQL)
+
+
+def test_filing_history(spark, sf_dir, con):
+    assert_same(dossier.filing_history(spark, sf_dir), con, dossier.FILING_HISTORY_SQL)
