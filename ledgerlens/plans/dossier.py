@@ -271,3 +271,12 @@ select run_id, section_pos::int as section_pos, row_pos::int as row_pos,
        el->>'auCode' as auditor_code, el->>'statusCode' as status_code
 from o
 """
+
+# Reference SQL for each run's latest filing: highest year key, first filing
+# on ties.
+LATEST_FILING_SQL = """
+with f as (""" + FILING_HISTORY_SQL + """)
+select run_id, submit_year, submit_date, auditor_code, status_code from (
+  select *, row_number() over (partition by run_id order by year_key desc, section_pos, row_pos) as rn from f)
+where rn = 1
+"""

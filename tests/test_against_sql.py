@@ -216,3 +216,7 @@ def test_paginate_companies(spark, sf_dir, con):
 
 def test_filing_history(spark, sf_dir, con):
     assert_same(dossier.filing_history(spark, sf_dir), con, dossier.FILING_HISTORY_SQL)
+
+
+def test_latest_filing(spark, sf_dir, con):
+    assert_same(dossier.latest_filing(spark, sf_dir), con, dossier.LATEST_FILING_SQL)
