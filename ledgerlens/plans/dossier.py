@@ -280,3 +280,39 @@ select run_id, submit_year, submit_date, auditor_code, status_code from (
   select *, row_number() over (partition by run_id order by year_key desc, section_pos, row_pos) as rn from f)
 where rn = 1
 """
+
+# Reference SQL for every yearly statement row of object-shaped financial bodies,
+# with the truthy fallbacks for assets and equity.
+YEARLY_FINANCIALS_SQL = _ROUTED_CTE + """,
+e as (select run_id, seq, body::json as j,
+             row_number() over (partition by run_id order by seq) - 1 as section_pos
+      from n where section in ('fin', 'financial')
+        and coalesce(json_type(case when json_valid(body) then body end::json) = 'OBJECT', false)),
+x as (select run_id, section_pos, i as row_pos, j->'finStatementDailyDtos'->(i::int) as el
+      from e, unnest(range(coalesce(json_array_length(j, '$.finStatementDailyDtos'), 0)::bigint)) t(i)),
+o as (select * from x where json_type(el) = 'OBJECT')
+select run_id, section_pos::int as section_pos, row_pos::int as row_pos, case json_type(el->'fiscalYear') when 'VARCHAR' then el->'fiscalYear'->>'$' when 'BIGINT' then el->'fiscalYear'->>'$' when 'UBIGINT' then el->'fiscalYear'->>'$' when 'DOUBLE' then case when (el->'fiscalYear'->>'$')::double = floor((el->'fiscalYear'->>'$')::double) then ((el->'fiscalYear'->>'$')::double)::bigint::varchar else el->'fiscalYear'->>'$' end when 'BOOLEAN' then case when (el->'fiscalYear'->>'$') = 'true' then 'True' else 'False' end end as fiscal_year,
+       coalesce(case json_type(el->'fiscalYear') when 'VARCHAR' then case when regexp_matches(trim(el->'fiscalYear'->>'$'), '^[+-]?[0-9]+$') then try_cast(trim(el->'fiscalYear'->>'$') as int) end when 'BIGINT' then try_cast(el->'fiscalYear'->>'$' as int) when 'UBIGINT' then try_cast(el->'fiscalYear'->>'$' as int) when 'DOUBLE' then case when (el->'fiscalYear'->>'$')::double = floor((el->'fiscalYear'->>'$')::double) then try_cast((el->'fiscalYear'->>'$')::double as int) end end, case json_type(el->'submitYear') when 'VARCHAR' then case when regexp_matches(trim(el->'submitYear'->>'$'), '^[+-]?[0-9]+$') then try_cast(trim(el->'submitYear'->>'$') as int) end when 'BIGINT' then try_cast(el->'submitYear'->>'$' as int) when 'UBIGINT' then try_cast(el->'submitYear'->>'$' as int) when 'DOUBLE' then case when (el->'submitYear'->>'$')::double = floor((el->'submitYear'->>'$')::double) then try_cast((el->'submitYear'->>'$')::double as int) end end, -1) as year_key,
+       case when json_type(el->'totalIncome') in ('BIGINT', 'UBIGINT', 'DOUBLE') then try_cast(try_cast(el->'totalIncome'->>'$' as decimal(38,10)) as decimal(24,4)) when json_type(el->'totalIncome') = 'VARCHAR' and (regexp_matches(regexp_replace(regexp_replace(el->'totalIncome'->>'$', '^\\s+|\\s+$', '', 'g'), '[,\\s]', '', 'g'), '^[+-]?[0-9]+$') or regexp_matches(regexp_replace(regexp_replace(el->'totalIncome'->>'$', '^\\s+|\\s+$', '', 'g'), '[,\\s]', '', 'g'), '^[+-]?[0-9]+\\.[0-9]*([eE][+-]?[0-9]+)?$')) then coalesce(try_cast(case when contains(regexp_replace(regexp_replace(el->'totalIncome'->>'$', '^\\s+|\\s+$', '', 'g'), '[,\\s]', '', 'g'), 'e') or contains(regexp_replace(regexp_replace(el->'totalIncome'->>'$', '^\\s+|\\s+$', '', 'g'), '[,\\s]', '', 'g'), 'E') then try_cast(regexp_replace(regexp_replace(el->'totalIncome'->>'$', '^\\s+|\\s+$', '', 'g'), '[,\\s]', '', 'g') as double) end as decimal(24,4)), try_cast(try_cast(regexp_replace(regexp_replace(el->'totalIncome'->>'$', '^\\s+|\\s+$', '', 'g'), '[,\\s]', '', 'g') as decimal(38,10)) as decimal(24,4))) end as revenue, case when json_type(el->'netProfit') in ('BIGINT', 'UBIGINT', 'DOUBLE') then try_cast(try_cast(el->'netProfit'->>'$' as decimal(38,10)) as decimal(24,4)) when json_type(el->'netProfit') = 'VARCHAR' and (regexp_matches(regexp_replace(regexp_replace(el->'netProfit'->>'$', '^\\s+|\\s+$', '', 'g'), '[,\\s]', '', 'g'), '^[+-]?[0-9]+$') or regexp_matches(regexp_replace(regexp_replace(el->'netProfit'->>'$', '^\\s+|\\s+$', '', 'g'), '[,\\s]', '', 'g'), '^[+-]?[0-9]+\\.[0-9]*([eE][+-]?[0-9]+)?$')) then coalesce(try_cast(case when contains(regexp_replace(regexp_replace(el->'netProfit'->>'$', '^\\s+|\\s+$', '', 'g'), '[,\\s]', '', 'g'), 'e') or contains(regexp_replace(regexp_replace(el->'netProfit'->>'$', '^\\s+|\\s+$', '', 'g'), '[,\\s]', '', 'g'), 'E') then try_cast(regexp_replace(regexp_replace(el->'netProfit'->>'$', '^\\s+|\\s+$', '', 'g'), '[,\\s]', '', 'g') as double) end as decimal(24,4)), try_cast(try_cast(regexp_replace(regexp_replace(el->'netProfit'->>'$', '^\\s+|\\s+$', '', 'g'), '[,\\s]', '', 'g') as decimal(38,10)) as decimal(24,4))) end as net_profit,
+       case when coalesce((case json_type(el->'assets') when 'NULL' then false when 'BOOLEAN' then (el->'assets')::boolean
+             when 'VARCHAR' then (el->'assets'->>'$') <> '' when 'OBJECT' then len(json_keys(el->'assets')) > 0
+             when 'ARRAY' then json_array_length(el->'assets') > 0 when 'BIGINT' then (el->'assets'->>'$')::double <> 0
+             when 'UBIGINT' then (el->'assets'->>'$')::double <> 0 when 'DOUBLE' then (el->'assets'->>'$')::double <> 0
+             else false end), false) then case when json_type(el->'assets') in ('BIGINT', 'UBIGINT', 'DOUBLE') then try_cast(try_cast(el->'assets'->>'$' as decimal(38,10)) as decimal(24,4)) when json_type(el->'assets') = 'VARCHAR' and (regexp_matches(regexp_replace(regexp_replace(el->'assets'->>'$', '^\\s+|\\s+$', '', 'g'), '[,\\s]', '', 'g'), '^[+-]?[0-9]+$') or regexp_matches(regexp_replace(regexp_replace(el->'assets'->>'$', '^\\s+|\\s+$', '', 'g'), '[,\\s]', '', 'g'), '^[+-]?[0-9]+\\.[0-9]*([eE][+-]?[0-9]+)?$')) then coalesce(try_cast(case when contains(regexp_replace(regexp_replace(el->'assets'->>'$', '^\\s+|\\s+$', '', 'g'), '[,\\s]', '', 'g'), 'e') or contains(regexp_replace(regexp_replace(el->'assets'->>'$', '^\\s+|\\s+$', '', 'g'), '[,\\s]', '', 'g'), 'E') then try_cast(regexp_replace(regexp_replace(el->'assets'->>'$', '^\\s+|\\s+$', '', 'g'), '[,\\s]', '', 'g') as double) end as decimal(24,4)), try_cast(try_cast(regexp_replace(regexp_replace(el->'assets'->>'$', '^\\s+|\\s+$', '', 'g'), '[,\\s]', '', 'g') as decimal(38,10)) as decimal(24,4))) end when coalesce((case json_type(el->'totalAsset') when 'NULL' then false when 'BOOLEAN' then (el->'totalAsset')::boolean
+             when 'VARCHAR' then (el->'totalAsset'->>'$') <> '' when 'OBJECT' then len(json_keys(el->'totalAsset')) > 0
+             when 'ARRAY' then json_array_length(el->'totalAsset') > 0 when 'BIGINT' then (el->'totalAsset'->>'$')::double <> 0
+             when 'UBIGINT' then (el->'totalAsset'->>'$')::double <> 0 when 'DOUBLE' then (el->'totalAsset'->>'$')::double <> 0
+             else false end), false) then case when json_type(el->'totalAsset') in ('BIGINT', 'UBIGINT', 'DOUBLE') then try_cast(try_cast(el->'totalAsset'->>'$' as decimal(38,10)) as decimal(24,4)) when json_type(el->'totalAsset') = 'VARCHAR' and (regexp_matches(regexp_replace(regexp_replace(el->'totalAsset'->>'$', '^\\s+|\\s+$', '', 'g'), '[,\\s]', '', 'g'), '^[+-]?[0-9]+$') or regexp_matches(regexp_replace(regexp_replace(el->'totalAsset'->>'$', '^\\s+|\\s+$', '', 'g'), '[,\\s]', '', 'g'), '^[+-]?[0-9]+\\.[0-9]*([eE][+-]?[0-9]+)?$')) then coalesce(try_cast(case when contains(regexp_replace(regexp_replace(el->'totalAsset'->>'$', '^\\s+|\\s+$', '', 'g'), '[,\\s]', '', 'g'), 'e') or contains(regexp_replace(regexp_replace(el->'totalAsset'->>'$', '^\\s+|\\s+$', '', 'g'), '[,\\s]', '', 'g'), 'E') then try_cast(regexp_replace(regexp_replace(el->'totalAsset'->>'$', '^\\s+|\\s+$', '', 'g'), '[,\\s]', '', 'g') as double) end as decimal(24,4)), try_cast(try_cast(regexp_replace(regexp_replace(el->'totalAsset'->>'$', '^\\s+|\\s+$', '', 'g'), '[,\\s]', '', 'g') as decimal(38,10)) as decimal(24,4))) end else case when json_type(el->'totalAssets') in ('BIGINT', 'UBIGINT', 'DOUBLE') then try_cast(try_cast(el->'totalAssets'->>'$' as decimal(38,10)) as decimal(24,4)) when json_type(el->'totalAssets') = 'VARCHAR' and (regexp_matches(regexp_replace(regexp_replace(el->'totalAssets'->>'$', '^\\s+|\\s+$', '', 'g'), '[,\\s]', '', 'g'), '^[+-]?[0-9]+$') or regexp_matches(regexp_replace(regexp_replace(el->'totalAssets'->>'$', '^\\s+|\\s+$', '', 'g'), '[,\\s]', '', 'g'), '^[+-]?[0-9]+\\.[0-9]*([eE][+-]?[0-9]+)?$')) then coalesce(try_cast(case when contains(regexp_replace(regexp_replace(el->'totalAssets'->>'$', '^\\s+|\\s+$', '', 'g'), '[,\\s]', '', 'g'), 'e') or contains(regexp_replace(regexp_replace(el->'totalAssets'->>'$', '^\\s+|\\s+$', '', 'g'), '[,\\s]', '', 'g'), 'E') then try_cast(regexp_replace(regexp_replace(el->'totalAssets'->>'$', '^\\s+|\\s+$', '', 'g'), '[,\\s]', '', 'g') as double) end as decimal(24,4)), try_cast(try_cast(regexp_replace(regexp_replace(el->'totalAssets'->>'$', '^\\s+|\\s+$', '', 'g'), '[,\\s]', '', 'g') as decimal(38,10)) as decimal(24,4))) end end as assets,
+       case when coalesce((case json_type(el->'equity') when 'NULL' then false when 'BOOLEAN' then (el->'equity')::boolean
+             when 'VARCHAR' then (el->'equity'->>'$') <> '' when 'OBJECT' then len(json_keys(el->'equity')) > 0
+             when 'ARRAY' then json_array_length(el->'equity') > 0 when 'BIGINT' then (el->'equity'->>'$')::double <> 0
+             when 'UBIGINT' then (el->'equity'->>'$')::double <> 0 when 'DOUBLE' then (el->'equity'->>'$')::double <> 0
+             else false end), false) then case when json_type(el->'equity') in ('BIGINT', 'UBIGINT', 'DOUBLE') then try_cast(try_cast(el->'equity'->>'$' as decimal(38,10)) as decimal(24,4)) when json_type(el->'equity') = 'VARCHAR' and (regexp_matches(regexp_replace(regexp_replace(el->'equity'->>'$', '^\\s+|\\s+$', '', 'g'), '[,\\s]', '', 'g'), '^[+-]?[0-9]+$') or regexp_matches(regexp_replace(regexp_replace(el->'equity'->>'$', '^\\s+|\\s+$', '', 'g'), '[,\\s]', '', 'g'), '^[+-]?[0-9]+\\.[0-9]*([eE][+-]?[0-9]+)?$')) then coalesce(try_cast(case when contains(regexp_replace(regexp_replace(el->'equity'->>'$', '^\\s+|\\s+$', '', 'g'), '[,\\s]', '', 'g'), 'e') or contains(regexp_replace(regexp_replace(el->'equity'->>'$', '^\\s+|\\s+$', '', 'g'), '[,\\s]', '', 'g'), 'E') then try_cast(regexp_replace(regexp_replace(el->'equity'->>'$', '^\\s+|\\s+$', '', 'g'), '[,\\s]', '', 'g') as double) end as decimal(24,4)), try_cast(try_cast(regexp_replace(regexp_replace(el->'equity'->>'$', '^\\s+|\\s+$', '', 'g'), '[,\\s]', '', 'g') as decimal(38,10)) as decimal(24,4))) end when coalesce((case json_type(el->'totalequity') when 'NULL' then false when 'BOOLEAN' then (el->'totalequity')::boolean
+             when 'VARCHAR' then (el->'totalequity'->>'$') <> '' when 'OBJECT' then len(json_keys(el->'totalequity')) > 0
+             when 'ARRAY' then json_array_length(el->'totalequity') > 0 when 'BIGINT' then (el->'totalequity'->>'$')::double <> 0
+             when 'UBIGINT' then (el->'totalequity'->>'$')::double <> 0 when 'DOUBLE' then (el->'totalequity'->>'$')::double <> 0
+             else false end), false) then case when json_type(el->'totalequity') in ('BIGINT', 'UBIGINT', 'DOUBLE') then try_cast(try_cast(el->'totalequity'->>'$' as decimal(38,10)) as decimal(24,4)) when json_type(el->'totalequity') = 'VARCHAR' and (regexp_matches(regexp_replace(regexp_replace(el->'totalequity'->>'$', '^\\s+|\\s+$', '', 'g'), '[,\\s]', '', 'g'), '^[+-]?[0-9]+$') or regexp_matches(regexp_replace(regexp_replace(el->'totalequity'->>'$', '^\\s+|\\s+$', '', 'g'), '[,\\s]', '', 'g'), '^[+-]?[0-9]+\\.[0-9]*([eE][+-]?[0-9]+)?$')) then coalesce(try_cast(case when contains(regexp_replace(regexp_replace(el->'totalequity'->>'$', '^\\s+|\\s+$', '', 'g'), '[,\\s]', '', 'g'), 'e') or contains(regexp_replace(regexp_replace(el->'totalequity'->>'$', '^\\s+|\\s+$', '', 'g'), '[,\\s]', '', 'g'), 'E') then try_cast(regexp_replace(regexp_replace(el->'totalequity'->>'$', '^\\s+|\\s+$', '', 'g'), '[,\\s]', '', 'g') as double) end as decimal(24,4)), try_cast(try_cast(regexp_replace(regexp_replace(el->'totalequity'->>'$', '^\\s+|\\s+$', '', 'g'), '[,\\s]', '', 'g') as decimal(38,10)) as decimal(24,4))) end else case when json_type(el->'totalEquity') in ('BIGINT', 'UBIGINT', 'DOUBLE') then try_cast(try_cast(el->'totalEquity'->>'$' as decimal(38,10)) as decimal(24,4)) when json_type(el->'totalEquity') = 'VARCHAR' and (regexp_matches(regexp_replace(regexp_replace(el->'totalEquity'->>'$', '^\\s+|\\s+$', '', 'g'), '[,\\s]', '', 'g'), '^[+-]?[0-9]+$') or regexp_matches(regexp_replace(regexp_replace(el->'totalEquity'->>'$', '^\\s+|\\s+$', '', 'g'), '[,\\s]', '', 'g'), '^[+-]?[0-9]+\\.[0-9]*([eE][+-]?[0-9]+)?$')) then coalesce(try_cast(case when contains(regexp_replace(regexp_replace(el->'totalEquity'->>'$', '^\\s+|\\s+$', '', 'g'), '[,\\s]', '', 'g'), 'e') or contains(regexp_replace(regexp_replace(el->'totalEquity'->>'$', '^\\s+|\\s+$', '', 'g'), '[,\\s]', '', 'g'), 'E') then try_cast(regexp_replace(regexp_replace(el->'totalEquity'->>'$', '^\\s+|\\s+$', '', 'g'), '[,\\s]', '', 'g') as double) end as decimal(24,4)), try_cast(try_cast(regexp_replace(regexp_replace(el->'totalEquity'->>'$', '^\\s+|\\s+$', '', 'g'), '[,\\s]', '', 'g') as decimal(38,10)) as decimal(24,4))) end end as equity,
+       case when json_type(el->'debtToEquity') in ('BIGINT', 'UBIGINT', 'DOUBLE') then (el->'debtToEquity'->>'$')::double end as debt_to_equity, case when json_type(el->'netProfitMargin') in ('BIGINT', 'UBIGINT', 'DOUBLE') then (el->'netProfitMargin'->>'$')::double end as net_profit_margin,
+       case when json_type(el->'returnOnAsset') in ('BIGINT', 'UBIGINT', 'DOUBLE') then (el->'returnOnAsset'->>'$')::double end as return_on_asset, case when json_type(el->'returnOnEquity') in ('BIGINT', 'UBIGINT', 'DOUBLE') then (el->'returnOnEquity'->>'$')::double end as return_on_equity
+from o
+"""

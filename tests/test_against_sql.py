@@ -220,3 +220,7 @@ def test_filing_history(spark, sf_dir, con):
 
 def test_latest_filing(spark, sf_dir, con):
     assert_same(dossier.latest_filing(spark, sf_dir), con, dossier.LATEST_FILING_SQL)
+
+
+def test_yearly_financials(spark, sf_dir, con):
+    assert_same(dossier.yearly_financials(spark, sf_dir), con, dossier.YEARLY_FINANCIALS_SQL)
