@@ -316,3 +316,12 @@ select run_id, section_pos::int as section_pos, row_pos::int as row_pos, case js
        case when json_type(el->'returnOnAsset') in ('BIGINT', 'UBIGINT', 'DOUBLE') then (el->'returnOnAsset'->>'$')::double end as return_on_asset, case when json_type(el->'returnOnEquity') in ('BIGINT', 'UBIGINT', 'DOUBLE') then (el->'returnOnEquity'->>'$')::double end as return_on_equity
 from o
 """
+
+# Reference SQL for each run's latest statement: highest year key, last row on
+# ties.
+LATEST_STATEMENT_SQL = """
+with y as (""" + YEARLY_FINANCIALS_SQL + """)
+select run_id, fiscal_year, year_key, revenue, net_profit, assets, equity from (
+  select *, row_number() over (partition by run_id order by year_key desc, section_pos desc, row_pos desc) as rn
+  from y) where rn = 1
+"""

@@ -224,3 +224,7 @@ def test_latest_filing(spark, sf_dir, con):
 
 def test_yearly_financials(spark, sf_dir, con):
     assert_same(dossier.yearly_financials(spark, sf_dir), con, dossier.YEARLY_FINANCIALS_SQL)
+
+
+def test_latest_statement(spark, sf_dir, con):
+    assert_same(dossier.latest_statement(spark, sf_dir), con, dossier.LATEST_STATEMENT_SQL)
