@@ -21,6 +21,8 @@ _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 1 << 64)
 _SPACE = np.zeros(256, bool)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True
+# Everything in ASCII but letters and digits, for words without punctuation.
+PUNCTUATION = np.array([x < 128 and not chr(x).isalnum() for x in range(256)])
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -67,9 +69,9 @@ def utf8_column(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, np.uint8)[offsets[0]:offsets[-1]], offsets - offsets[0]
 
 
-def word_bounds(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def word_bounds(data: np.ndarray, offsets: np.ndarray, between: np.ndarray = _SPACE) -> tuple[np.ndarray, np.ndarray]:
     """Start and end of every word; no word runs over from one text into the next."""
-    inside = ~_SPACE[data]
+    inside = ~between[data]
     before = np.empty_like(inside)
     before[1:] = inside[:-1]
     before[offsets[:-1][offsets[:-1] < len(data)]] = False
@@ -93,12 +95,12 @@ def word_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
     return mix(out)
 
 
-def column_words(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+def column_words(column: pa.Array, between: np.ndarray = _SPACE) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all words of a column in order, and each text's bounds among them."""
     data, offsets = utf8_column(column)
     if not len(data):
         return np.zeros(0, np.uint64), np.zeros(len(offsets), np.int64)
-    starts, ends = word_bounds(data, offsets)
+    starts, ends = word_bounds(data, offsets, between)
     return word_hashes(data, starts, ends), np.searchsorted(starts, offsets)
 
 
