@@ -32,8 +32,8 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-_CODES = mix(np.arange(1, 257, dtype=np.uint64))
-_CODES[65:91] = _CODES[97:123]
+BYTE_CODES = mix(np.arange(1, 257, dtype=np.uint64))
+BYTE_CODES[65:91] = BYTE_CODES[97:123]
 
 
 class _Powers:
@@ -51,7 +51,7 @@ class _Powers:
         return self.up[:n], self.down[:n]
 
 
-_POWERS = _Powers()
+POWERS = _Powers()
 
 
 def utf8_column(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -87,9 +87,9 @@ def word_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
     while i < len(starts):
         j = max(i + 1, int(np.searchsorted(starts, starts[i] + RUN_BYTES)))
         low, high = int(starts[i]), int(ends[j - 1])
-        up, down = _POWERS.upto(high - low)
+        up, down = POWERS.upto(high - low)
         sums = np.zeros(high - low + 1, np.uint64)
-        np.cumsum(_CODES[data[low:high]] * up, out=sums[1:])
+        np.cumsum(BYTE_CODES[data[low:high]] * up, out=sums[1:])
         out[i:j] = (sums[ends[i:j] - low] - sums[starts[i:j] - low]) * down[starts[i:j] - low]
         i = j
     return mix(out)
