@@ -140,7 +140,7 @@ def judge_runs(found: DataFrame) -> DataFrame:
 
 def _tagged(df: DataFrame) -> DataFrame:
     """Split ``at`` into the text's tag and the byte's position."""
-    return df.select("*", F.shiftright("at", POSITION_BITS).cast("int").alias("tag"),
+    return df.select("*", F.shiftright("at", POSITION_BITS).alias("tag"),
                      F.col("at").bitwiseAND(F.lit((1 << POSITION_BITS) - 1)).alias("start"))
 
 
@@ -203,7 +203,8 @@ def compare_strings(docs: DataFrame, open_runs: DataFrame, length: int) -> DataF
         yield pa.RecordBatch.from_arrays([pa.array(doc[a]), pa.array(place[a]), pa.array(b - a + 1)],
                                          names=["doc", "at", "n"])
 
-    wanted = docs.join(_per_text(open_runs, "n", "gram"), ["doc", "tag"]).select("doc", "tag", "text", "runs")
+    # The key is not used, but with it Spark shuffles the texts once for this join and the last one.
+    wanted = docs.join(_per_text(open_runs, "n", "gram"), ["doc", "tag"]).select("key", "doc", "tag", "text", "runs")
     strings = wanted.mapInArrow(read, "gram long, doc long, at long, data binary")
     return strings.repartition("gram").sortWithinPartitions("gram").mapInArrow(compare, "doc long, at long, n long")
 
@@ -220,12 +221,12 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", len
     ship_package(docs.sparkSession)
     body = F.coalesce(F.col(text), F.lit(""))
     rows = docs.select(F.col(key).alias("key"), F.coalesce(F.col(key).cast("long"), F.lit(-(1 << 63))).alias("doc"),
-                       F.pmod(F.xxhash64(body), F.lit(TEXT_TAGS)).cast("int").alias("tag"), body.alias("text"))
+                       F.xxhash64(body).bitwiseAND(F.lit(TEXT_TAGS - 1)).alias("tag"), body.alias("text"))
     plain = rows.select("doc", "tag", "text")
     judged = judge_runs(text_runs(plain, length, covered=False))
     covered = (text_runs(plain, length, covered=True).select("doc", "at", "n")
                .union(judged.filter("covered").select("doc", "at", "n"))
-               .union(compare_strings(plain, judged.filter("not covered"), length)))
+               .union(compare_strings(rows, judged.filter("not covered"), length)))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
