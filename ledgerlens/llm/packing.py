@@ -15,6 +15,7 @@ import re
 import zlib
 from bisect import bisect_left, bisect_right, insort
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -32,7 +33,7 @@ STEP_TOKENS = 1 << 16
 BLOCK_TOKENS = 1 << 20
 
 # Distinct words kept with their ids; beyond this the memory starts afresh.
-KNOWN_WORDS = 1_000_000
+KNOWN_WORDS = 1_500_000
 
 
 class WordEncoder:
@@ -85,6 +86,12 @@ class WordEncoder:
                 for t, words, strange in zip(texts, split, odd)]
 
 
+@lru_cache(maxsize=1)
+def word_encoder(path: str) -> WordEncoder:
+    """One encoder per worker process, so that later tasks know the words of earlier ones."""
+    return WordEncoder(path)
+
+
 class Packer:
     """Packs pieces ``(length, order, document, start)``; documents are indexes of the caller's."""
 
@@ -157,7 +164,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, key: str = "doc_id", text: s
         schema = schema.add("ids", "array<int>")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, packer = WordEncoder(tokenizer), Packer(windows)
+        encoder, packer = word_encoder(tokenizer), Packer(windows)
         first = TaskContext.get().partitionId() << 36
         keys: dict[int, object] = {}
         ids: dict[int, np.ndarray] = {}
