@@ -6,9 +6,10 @@ result loses no link and needs no list of all pairs:
 1. Each text becomes its set of shingle hashes; equal sets are one set.
 2. Linked sets share one of their rarest shingles. Sets that share one meet in
    the tile of the smallest of them, and large tiles are cut into blocks.
-3. In a block, shingles are hashed into groups and each set is a point of group
-   counts in an R-tree. The summed minima of two points bound the overlap of
-   their sets; pairs that pass, and are not connected yet, are compared exactly.
+3. Shingles are hashed into groups, and each set is a point of group counts in
+   an R-tree per block. The summed minima of two points bound the overlap of
+   their sets. Only sets with a possible partner send their texts, and pairs that
+   pass the bound, and are not connected yet, are compared exactly.
 4. Connected components of the links give each document its class.
 
 Sets are told apart by 64-bit hashes.
@@ -37,6 +38,7 @@ COMMON_DOCS = 5
 
 BLOCK_SETS = 1_000
 LEAF_SETS = 16
+SIZE_BAND = 1.25
 
 
 class CountTree:
@@ -66,17 +68,56 @@ class CountTree:
         return self.order[found]
 
 
+def group_counts(s: np.ndarray) -> np.ndarray:
+    """Shingles per group, for about half as many groups as shingles; a power of two."""
+    groups = 1 << max(6, len(s).bit_length() - 1)
+    while True:
+        counts = np.bincount((s & np.uint64(groups - 1)).astype(np.int64), minlength=groups)
+        if counts.max(initial=0) < 256:
+            return counts.astype(np.uint8)
+        groups *= 2
+
+
+def stacked(counts: list[np.ndarray]) -> np.ndarray:
+    """Points of one length: groups that agree in their lower bits are added up."""
+    groups = min(map(len, counts))
+    return np.stack([c.reshape(-1, groups).sum(axis=0, dtype=np.uint32) for c in counts])
+
+
+def with_partners(counts: list[np.ndarray], sizes: np.ndarray, left: np.ndarray, right: np.ndarray,
+                  percent: int) -> np.ndarray:
+    """Which sets may link with another one, between ``left`` and ``right`` (or within equal sides)."""
+    kept = np.zeros(len(sizes), bool)
+    # Sets of about one size are judged together, so that small ones don't coarsen the points of large ones.
+    bands = np.floor(np.log(sizes) / np.log(SIZE_BAND)).astype(np.int64)
+    order = right[np.argsort(sizes[right], kind="stable")]
+    for own in np.unique(bands[left]):
+        band = left[bands[left] == own]
+        low, high = sizes[band].min() * percent, sizes[band].max() * 100
+        others = order[(sizes[order] * 100 >= low) & (sizes[order] * percent <= high)]
+        if not len(others):
+            continue
+        points = stacked([counts[i] for i in [*band, *others]])
+        tree = CountTree(points[len(band):], sizes[others])
+        for a, point in zip(band.tolist(), points):
+            near = others[tree.search(point, int(sizes[a]), percent)]
+            near = near[near != a]
+            kept[near] = True
+            kept[a] |= len(near) > 0
+    return kept
+
+
 def link_sets(sets: list[np.ndarray], left: np.ndarray, right: np.ndarray, percent: int) -> list[tuple[int, int]]:
     """Links that connect all linked sets between ``left`` and ``right`` (or within equal sides)."""
+    if not len(left) or not len(right):
+        return []
     sizes = np.array([len(s) for s in sets])
-    groups = 1 << int(np.clip(np.ceil(np.log2(max(1.0, 2 * np.median(sizes)))), 6, 12))
-    counts = np.stack([np.bincount((s & np.uint64(groups - 1)).astype(np.int64), minlength=groups) for s in sets])
-    counts = counts.astype(np.uint16 if sizes.max() < 1 << 16 else np.uint32)
-    tree = CountTree(counts[right], sizes[right])
+    points = stacked([group_counts(s) for s in sets])
+    tree = CountTree(points[right], sizes[right])
     root = np.arange(len(sets))
     links = []
     for a in left.tolist():
-        near = right[tree.search(counts[a], int(sizes[a]), percent)]
+        near = right[tree.search(points[a], int(sizes[a]), percent)]
         near = near[root[near] != root[a]]
         while len(near):
             b = int(near[0])
@@ -125,12 +166,12 @@ def rare_first(s: np.ndarray, n: int, common: dict[str, np.ndarray]) -> tuple[np
 
 
 def shingle_profiles(docs: DataFrame, key: str, text: str, percent: int, size: int) -> DataFrame:
-    """Per document: set size, set hash, and the shingles under which to look for links."""
+    """Per document: set size, set hash, the shingles under which to look for links, and group counts."""
     common = docs.sparkSession.sparkContext.broadcast(common_shingles(docs, text, size))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes, ids, rare, hot = [], [], [], []
+            sizes, ids, rare, hot, counts = [], [], [], [], []
             for s in shingle_sets(batch.column(text), size):
                 n = len(s)
                 first, k = rare_first(s, n + (-n * percent // 100) + 1 if n else 0, common.value)
@@ -139,14 +180,15 @@ def shingle_profiles(docs: DataFrame, key: str, text: str, percent: int, size: i
                                .view(np.int64)[0]) if n else None)
                 rare.append(first[:k].view(np.int64))
                 hot.append(first[k:].view(np.int64))
+                counts.append(group_counts(s).tobytes())
             yield pa.RecordBatch.from_arrays(
                 [batch.column(key), pa.array(sizes, pa.int64()), pa.array(ids, pa.int64()),
-                 pa.array(rare, pa.list_(pa.int64())), pa.array(hot, pa.list_(pa.int64()))],
-                names=["id", "n_shingles", "set", "rare", "common"])
+                 pa.array(rare, pa.list_(pa.int64())), pa.array(hot, pa.list_(pa.int64())), pa.array(counts, pa.binary())],
+                names=["id", "n_shingles", "set", "rare", "common", "counts"])
 
     kind = docs.schema[key].dataType.simpleString()
     return docs.select(key, text).mapInArrow(
-        run, f"id {kind}, n_shingles long, set long, rare array<long>, common array<long>")
+        run, f"id {kind}, n_shingles long, set long, rare array<long>, common array<long>, counts binary")
 
 
 def tiles(profiles: DataFrame) -> DataFrame:
@@ -161,19 +203,47 @@ def tiles(profiles: DataFrame) -> DataFrame:
     return met.union(met.select("tile", F.col("tile")).distinct())
 
 
+def comparable(members: DataFrame, percent: int) -> DataFrame:
+    """Leave out sets that are too large or too small to link with any other of their tile.
+
+    By size, a set's neighbours are the nearest to it.
+    """
+    by_size = Window.partitionBy("tile").orderBy("n_shingles", "set")
+    smaller, larger = F.lag("n_shingles").over(by_size), F.lead("n_shingles").over(by_size)
+    return (members.withColumn("_near", (smaller * 100 >= F.col("n_shingles") * percent)
+                               | (F.col("n_shingles") * 100 >= larger * percent))
+            .filter("_near").drop("_near"))
+
+
 def blocks(members: DataFrame) -> DataFrame:
     """Cut tiles of more than BLOCK_SETS sets; any two sets of a tile share a block ``i``, ``j``."""
     cuts = members.groupBy("tile").agg(F.ceil(F.count("*") / BLOCK_SETS).cast("int").alias("n"))
     part = F.pmod(F.xxhash64("set"), F.col("n")).cast("int")
     other = F.explode(F.sequence(F.lit(0), F.col("n") - 1))
     return (members.join(cuts, "tile").withColumn("part", part).withColumn("other", other)
-            .select("tile", "set", "part", F.least("part", "other").alias("i"), F.greatest("part", "other").alias("j")))
+            .select("tile", "set", "id", "n_shingles", "part", F.least("part", "other").alias("i"), F.greatest("part", "other").alias("j")))
 
 
 def find_links(docs: DataFrame, profiles: DataFrame, key: str, text: str, percent: int, size: int) -> DataFrame:
     """Links ``a``, ``b`` between sets that connect all linked sets."""
-    holders = profiles.filter("set is not null").groupBy("set").agg(F.min("id").alias("id"))
-    wanted = blocks(tiles(profiles)).join(holders, "set")
+    # All rows of a set have the same size and counts.
+    holders = profiles.filter("set is not null").groupBy("set").agg(
+        F.min("id").alias("id"), F.min("n_shingles").alias("n_shingles"))
+    counts = profiles.select("set", F.col("id"), "counts").dropDuplicates(["set", "id"])
+    members = blocks(comparable(tiles(profiles).join(holders, "set"), percent)).join(counts, ["set", "id"])
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for group in sorted_groups(batches, ["tile", "i", "j"]):
+            part, i, j = group.column("part").to_numpy(), group.column("i")[0].as_py(), group.column("j")[0].as_py()
+            kept = with_partners([np.frombuffer(c, np.uint8) for c in group.column("counts").to_pylist()],
+                                 group.column("n_shingles").to_numpy(), np.flatnonzero(part == i),
+                                 np.flatnonzero(part == j), percent)
+            if kept.any():
+                yield from group.drop_columns(["counts", "n_shingles"]).filter(pa.array(kept)).to_batches()
+
+    members = gathered(members, ["tile", "i", "j"])
+    schema = members.drop("counts", "n_shingles").schema
+    wanted = members.select(*schema.names, "counts", "n_shingles").mapInArrow(search, schema)
     texts = docs.select(F.col(key).alias("id"), F.col(text).alias("text"))
     rows = gathered(wanted.join(texts, "id").drop("id"), ["tile", "i", "j"])
 
