@@ -21,7 +21,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import ArrayType, IntegerType, LongType, StructField, StructType
 
 from ledgerlens.session import ship_package
 
@@ -161,7 +161,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, key: str = "doc_id", text: s
     names = ["start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset", "window", "step"]
     schema = StructType([docs.schema[key], *[StructField(n, LongType()) for n in names]])
     if with_ids:
-        schema = schema.add("ids", "array<int>")
+        schema = schema.add("ids", ArrayType(IntegerType()))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, packer = word_encoder(tokenizer), Packer(windows)
