@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from ..functions import jsonv
 from ..functions.amounts import AMOUNT_TYPE, clean_amount_j
 from ..functions.text import utrim
-from .responses import BLOCK_MARKERS, body_kind, is_blank, unique_responses, url_path
+from .responses import BLOCK_MARKERS, body_kind, unique_responses, url_path
 
 PROFILE_SECTIONS = ("profile", "committees", "sign_committees", "mergers")
 ENVELOPE_KEYS = ("kid", "salt", "iv", "ct")
@@ -271,7 +271,7 @@ def compact_companies(bundles: DataFrame, profiles: DataFrame, statements: DataF
                  .join(lf, "run_id", "left").join(ls, "run_id", "left")
                  .join(yh, "run_id", "left").join(fh, "run_id", "left"))
     return df.select(
-        "run_id", F.coalesce(F.col("juristic_id"), F.col("entity_id")).alias("juristic_id"),
+        "run_id", "juristic_id",
         F.struct("name_th", "name_en", "juristic_id", "status", "business", "fiscal_year", "revenue",
                  "net_profit", "profit_growth_pct", "total_assets", "equity", "debt_to_equity",
                  "latest_submit_year", "latest_submit_date").alias("profile_snapshot"),
@@ -386,8 +386,8 @@ def expand_company_years(companies: DataFrame, as_of_year: int = DEFAULT_AS_OF_Y
 def captured_sections(responses: DataFrame, markers=BLOCK_MARKERS) -> DataFrame:
     """(juristic_id, section, year_be, type_digit) of successful dossier captures."""
     r = unique_responses(responses).filter(
-        (F.col("status") == 200) & ~is_blank(F.col("body"))
-        & (body_kind(F.col("body"), markers=markers) != "blocked"))
+        (F.col("status") == 200)
+        & F.coalesce(body_kind(F.col("body"), markers=markers) != "blocked", F.lit(True)))
     path = url_path(F.col("url"))
     section = (F.when(path.contains("/company-profiles/info/"), F.lit("profile"))
                 .when(path.contains("/company-profiles/committee-signs/"), F.lit("committee_signs"))

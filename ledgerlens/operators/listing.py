@@ -193,13 +193,13 @@ def clean_amounts(responses: DataFrame) -> DataFrame:
 def api_sightings(responses: DataFrame, base_url: str | None = None) -> DataFrame:
     """Normalized API sightings with lineage: every company row of 200-status list bodies.
 
-    Adds source_rank (by channel), data_from_page, data_retreive_at and
+    Adds source_rank (by channel, null for channels without one), data_from_page, data_retreive_at and
     data_retrieve_approch (api_replay).
     """
     recs = explode_list_records(unique_responses(responses), fields=RAW_FIELDS)
     out = normalize_records(recs, base_url)
     rank = F.coalesce(*[F.when(F.col("channel") == ch, F.lit(r)) for ch, r in CHANNEL_RANK.items()])
-    out = out.withColumn("_rank", rank).filter(F.col("_rank").isNotNull())
+    out = out.withColumn("_rank", rank)
     return out.select(
         "run_id", F.col("_rank").alias("source_rank"), "channel", "seq", F.col("pos").cast("int").alias("pos"),
         *TEXT_COLUMNS, *AMOUNT_COLUMNS, "profile_url",
@@ -237,7 +237,7 @@ def union_sources(api: DataFrame, ui: DataFrame, runs: DataFrame) -> DataFrame:
     ui_kept = (ui.join(flags, "run_id", "left")
                  .filter(~F.coalesce(F.col("filter_rebuilt"), F.lit(False)))
                  .drop("filter_rebuilt", "filters_active"))
-    api_flags = api.join(flags, "run_id", "left")
+    api_flags = api.filter(F.col("source_rank").isNotNull()).join(flags, "run_id", "left")
     api_kept = api_flags.filter(
         (F.col("source_rank") != RANK_PROBE) | F.coalesce(F.col("filters_active"), F.lit(False))
     ).drop("filter_rebuilt", "filters_active")

@@ -9,15 +9,13 @@ task.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions import jsonv
 from ..functions.text import utrim
 from .responses import unique_responses
 
-# Daily bars start at Bangkok midnight (UTC+7), which is 17:00 UTC.
-BANGKOK_DAY_START = "17 hours"
 SECURITY_SECTIONS = ("profile", "info", "overview", "shareholder", "corporate_action", "historical")
 CANDLE_ARRAYS = (("open", "double"), ("high", "double"), ("low", "double"), ("close", "double"),
                  ("volume", "bigint"), ("value", "double"))
@@ -121,10 +119,16 @@ def unique_trades(trades: DataFrame) -> DataFrame:
     return trades.dropDuplicates(["trade_id"])
 
 
+def bangkok_window(ts: str, interval: str) -> Column:
+    """Bars of any length that start at Bangkok midnight (17:00 UTC)."""
+    length = SparkSession.active().sql(
+        f"SELECT unix_timestamp(timestamp'1970-01-01 00:00:00Z' + INTERVAL {interval})").first()[0]
+    return F.window(ts, interval, startTime=f"{17 * 3600 % length} seconds")
+
+
 def build_candles(trades: DataFrame, interval: str = "1 day") -> DataFrame:
     """OHLC, volume, value and trade count per symbol and Bangkok-aligned interval."""
-    start = BANGKOK_DAY_START if interval.strip() in ("1 day", "1 days", "24 hours") else None
-    w = F.window("ts", interval, startTime=start) if start else F.window("ts", interval)
+    w = bangkok_window("ts", interval)
     t = unique_trades(trades).withColumn("_bar", w.start)
     order_first = F.struct("ts", "trade_id")
     return t.groupBy("symbol", F.col("_bar").alias("bar_start")).agg(

@@ -154,10 +154,9 @@ def keyword_predicate(keyword: str | None) -> Column | None:
 def facet_predicate(codes: dict) -> Column | None:
     pred = None
     for dim, column in FACET_CODE_COLUMNS.items():
-        values = sorted(codes.get(dim, ()))
-        if not values:
+        if dim not in codes:
             continue
-        c = F.col(column).isin(values)
+        c = F.col(column).isin(sorted(codes[dim]))
         pred = c if pred is None else pred & c
     return pred
 
@@ -199,9 +198,12 @@ def filter_by_ranges(registry: DataFrame, spec: ScreenSpec) -> DataFrame:
 
 
 def screen_matches(registry: DataFrame, code_labels: DataFrame, spec: ScreenSpec) -> DataFrame:
-    """Registry rows passing keyword, facets and ranges. Unknown provinces raise."""
+    """Registry rows passing keyword, facets and ranges. Unknown provinces raise;
+    other unknown labels match nothing."""
     spark = registry.sparkSession
     codes = _codes_by_dimension(resolve_codes(spec_labels(spark, spec), code_labels))
+    known = {(r.dimension, r.code) for r in code_labels.select("dimension", "code").distinct().collect()}
+    codes = {dim: {v for v in values if (dim, v) in known} for dim, values in codes.items()}
     return _apply(registry, keyword_predicate(spec.search_term), facet_predicate(codes),
                   range_predicate(spec.bounds()))
 

@@ -21,7 +21,7 @@ def api_rows(d: Landed, base_url=None) -> DataFrame:
 
 def ui_rows(d: Landed, base_url=None) -> DataFrame:
     """Lineage-stamped sightings of the saved UI result pages."""
-    return L.ui_sightings(P.extract_html_companies(d.html_pages, base_url))
+    return L.ui_sightings(P.extract_html_companies(d.html_pages))
 
 
 _api, _ui = api_rows, ui_rows
@@ -119,7 +119,7 @@ def ingest_company_list(spark: SparkSession, data_dir: str, base_url: str | None
     responses = E.open_bodies(d.responses.join(kept, "run_id", "left_semi"),
                               E.rank_keys(d.table("tokens"))).checkpoint()
     api = L.api_sightings(responses, base_url)
-    ui = L.ui_sightings(P.extract_html_companies(d.html_pages.join(kept, "run_id", "left_semi"), base_url))
+    ui = L.ui_sightings(P.extract_html_companies(d.html_pages.join(kept, "run_id", "left_semi")))
     companies = L.dedup_companies(L.union_sources(api, ui, d.runs)).select(*INGEST_COLUMNS)
     out = output_dir or scratch_path(spark, "ingest_company_list")
     companies.write.mode("overwrite").parquet(f"{out}/companies")

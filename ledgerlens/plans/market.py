@@ -5,6 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import market as M
+from ..operators.reports import quote_reports
+from ..session import scratch_path
+from ..sources import sinks
 from .common import Landed
 
 
@@ -29,7 +32,12 @@ def latest_candle(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def build_market_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
-    return M.build_market_snapshots(_docs(spark, data_dir)).drop("retrieved_at")
+    """One snapshot per quote document, also written as JSON lines, with a text report per symbol."""
+    snapshots = M.build_market_snapshots(_docs(spark, data_dir))
+    out = scratch_path(spark, "market_snapshots")
+    sinks.write_json_documents(snapshots, f"{out}/snapshots")
+    sinks.write_reports(quote_reports(M.market_snapshots(snapshots)), f"{out}/reports")
+    return snapshots.drop("retrieved_at")
 
 
 def market_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:

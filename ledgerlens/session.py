@@ -18,6 +18,8 @@ _SHIPPED: set[str] = set()
 # expressions, and inferring constraints over them through joins costs far
 # more planning time than the filters it could infer save.
 #
+# Collected JSON objects can repeat a key; the last value wins, as in most parsers.
+#
 # Generated methods above 8,000 bytes are never JIT-compiled by HotSpot, so a
 # stage whose code grows past that runs without whole-stage code generation
 # rather than as interpreted bytecode.
@@ -29,6 +31,7 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.ansi.enabled": "true",
+    "spark.sql.variant.allowDuplicateKeys": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
 }
 

@@ -27,6 +27,8 @@ CSV_OPTIONS = {
     "emptyValue": "",
     "nullValue": "",
     "lineSep": "\r\n",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss",
 }
 

@@ -45,22 +45,6 @@ def read_unique(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return df.dropDuplicates(list(keys)) if keys else df
 
 
-def run_kinds(responses: DataFrame, runs: DataFrame) -> DataFrame:
-    """One row per run id seen in ``responses`` or ``runs`` with its kind.
-
-    List runs are registered in ``runs``. Dossier, security and search runs
-    exist only in the response log; their kind is the middle word of the
-    collector's run id (``run-<kind>-<n>``), with ``sec`` read as security.
-    """
-    ids = responses.select("run_id").union(runs.select("run_id")).distinct()
-    registered = runs.select("run_id", F.col("kind").alias("_registered"))
-    word = F.regexp_extract("run_id", r"^run-([a-z]+)-", 1)
-    named = (F.when(word == "sec", F.lit("security"))
-              .when(word == "", F.lit(None)).otherwise(word))
-    return (ids.join(registered, "run_id", "left")
-               .select("run_id", F.coalesce("_registered", named).alias("kind")))
-
-
 def responses_of_kind(responses: DataFrame, kind: str, runs: DataFrame | None = None) -> DataFrame:
     """Responses of runs of one kind (``list``, ``dossier``, ``security``, ``search``).
 
