@@ -81,7 +81,8 @@ def group_counts(s: np.ndarray) -> np.ndarray:
 def stacked(counts: list[np.ndarray]) -> np.ndarray:
     """Points of one length: groups that agree in their lower bits are added up."""
     groups = min(map(len, counts))
-    return np.stack([c.reshape(-1, groups).sum(axis=0, dtype=np.uint32) for c in counts])
+    points = np.stack([c.reshape(-1, groups).sum(axis=0, dtype=np.uint32) for c in counts])
+    return points.astype(np.uint16) if points.max(initial=0) < 1 << 16 else points
 
 
 def with_partners(counts: list[np.ndarray], sizes: np.ndarray, left: np.ndarray, right: np.ndarray,
@@ -100,6 +101,8 @@ def with_partners(counts: list[np.ndarray], sizes: np.ndarray, left: np.ndarray,
         points = stacked([counts[i] for i in [*band, *others]])
         tree = CountTree(points[len(band):], sizes[others])
         for a, point in zip(band.tolist(), points):
+            if kept[a] and kept[others].all():
+                continue
             near = others[tree.search(point, int(sizes[a]), percent)]
             near = near[near != a]
             kept[near] = True
@@ -117,7 +120,14 @@ def link_sets(sets: list[np.ndarray], left: np.ndarray, right: np.ndarray, perce
     root = np.arange(len(sets))
     links = []
     for a in left.tolist():
-        near = right[tree.search(points[a], int(sizes[a]), percent)]
+        # In a group of near copies soon only few sets are not connected yet.
+        apart = right[root[right] != root[a]]
+        if not len(apart):
+            continue
+        if len(apart) < len(right) // 4:
+            near = apart[CountTree(points[apart], sizes[apart]).search(points[a], int(sizes[a]), percent)]
+        else:
+            near = right[tree.search(points[a], int(sizes[a]), percent)]
         near = near[root[near] != root[a]]
         while len(near):
             b = int(near[0])
