@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from ..functions import jsonv
 from ..functions.amounts import AMOUNT_TYPE, clean_amount_j
 from ..functions.text import utrim
-from .responses import BLOCK_MARKERS, body_kind, unique_responses, url_path
+from .responses import BLOCK_MARKERS, body_kind, url_path
 
 PROFILE_SECTIONS = ("profile", "committees", "sign_committees", "mergers")
 ENVELOPE_KEYS = ("kid", "salt", "iv", "ct")
@@ -72,11 +72,10 @@ def assemble_company_bundles(routed: DataFrame) -> DataFrame:
 
 def capture_status(bundles: DataFrame, responses: DataFrame, markers=BLOCK_MARKERS) -> DataFrame:
     """ok / blocked / partial per dossier run, with its distinct blocked URL count."""
-    every = unique_responses(responses)
-    resp = every.filter(F.col("url").contains("/api/"))
+    resp = responses.filter(F.col("url").contains("/api/"))
     blocked = (resp.filter(body_kind(F.col("body"), markers=markers) == "blocked")
                    .groupBy("run_id").agg(F.count_distinct("url").cast("int").alias("blocked_count")))
-    runs = every.select("run_id").distinct()
+    runs = responses.select("run_id").distinct()
     prof = jsonv.parse(F.col("profile"))
     finv = jsonv.parse(F.col("financial"))
     df = (runs.join(bundles.select("run_id", "profile", "financial"), "run_id", "left")
@@ -385,7 +384,7 @@ def expand_company_years(companies: DataFrame, as_of_year: int = DEFAULT_AS_OF_Y
 
 def captured_sections(responses: DataFrame, markers=BLOCK_MARKERS) -> DataFrame:
     """(juristic_id, section, year_be, type_digit) of successful dossier captures."""
-    r = unique_responses(responses).filter(
+    r = responses.filter(
         (F.col("status") == 200)
         & F.coalesce(body_kind(F.col("body"), markers=markers) != "blocked", F.lit(True)))
     path = url_path(F.col("url"))
@@ -397,15 +396,15 @@ def captured_sections(responses: DataFrame, markers=BLOCK_MARKERS) -> DataFrame:
                 .when(path.contains("/fin/submit"), F.lit("submit")))
     year = F.regexp_extract(F.col("url"), r"[?&]fiscalYear=([0-9]+)", 1).try_cast("int")
     type_digit = F.regexp_extract(path, r"/([0-9])/[0-9]{13}/?$", 1)
-    return r.select(utrim(F.col("entity_id")).alias("juristic_id"), section.alias("section"),
+    return r.select("run_id", "seq", utrim(F.col("entity_id")).alias("juristic_id"), section.alias("section"),
                     F.when(section.isin(*YEARLY_EXPECTED), year).alias("year_be"),
                     F.when(type_digit != "", type_digit).alias("type_digit")) \
-            .filter(F.col("section").isNotNull())
+            .filter(F.col("section").isNotNull()).distinct().drop("run_id", "seq")
 
 
 def missing_sections(responses: DataFrame, as_of_year: int = DEFAULT_AS_OF_YEAR) -> DataFrame:
     """Expected sections and years of each dossier company with no successful capture."""
-    ids = unique_responses(responses).select(utrim(F.col("entity_id")).alias("juristic_id")) \
+    ids = responses.select(utrim(F.col("entity_id")).alias("juristic_id")) \
         .filter(F.col("juristic_id").isNotNull() & (F.col("juristic_id") != "")).distinct()
     cap = captured_sections(responses)
     digits = cap.groupBy("juristic_id").agg(F.min("type_digit").alias("type_digit"))
@@ -424,6 +423,6 @@ def lookup_companies(responses: DataFrame, ids: DataFrame) -> DataFrame:
     it when its estimated size is under the broadcast threshold and otherwise
     shuffles both sides.
     """
-    r = unique_responses(responses).select("run_id", "seq", utrim(F.col("entity_id")).alias("entity_id"), "url")
+    r = responses.select("run_id", "seq", utrim(F.col("entity_id")).alias("entity_id"), "url")
     return r.join(ids.select(F.col("juristic_id").alias("entity_id")), "entity_id", "left_semi") \
-            .select("run_id", "seq", "entity_id", "url")
+            .select("run_id", "seq", "entity_id", "url").distinct()

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from ..functions import jsonv
 from ..functions.text import utrim
-from .responses import unique_responses
 
 SECURITY_SECTIONS = ("profile", "info", "overview", "shareholder", "corporate_action", "historical")
 CANDLE_ARRAYS = (("open", "double"), ("high", "double"), ("low", "double"), ("close", "double"),
@@ -161,12 +160,12 @@ def assemble_securities(responses: DataFrame) -> DataFrame:
     A section holds the body of its latest response when that response is ok
     and its body is truthy JSON.
     """
-    r = unique_responses(responses)
+    # Copies of a response cannot change which one is the latest.
     seg = F.regexp_replace(F.regexp_extract(F.regexp_replace(F.col("url"), r"[?#].*$", ""),
                                             r"/([^/]+)/?$", 1), "-", "_")
     j = F.to_json(jsonv.parse(F.col("body")))
     good = F.col("ok") & jsonv.truthy_j(j)
-    r = r.select("run_id", "seq", "entity_id", seg.alias("section"),
+    r = responses.select("run_id", "seq", "entity_id", seg.alias("section"),
                  F.when(good, F.col("body")).alias("_value"))
     aggs = [F.max_by(F.when(F.col("section") == s, F.struct(F.col("_value").alias("v"))),
                      F.when(F.col("section") == s, F.col("seq")))["v"].alias(s)

@@ -10,7 +10,6 @@ from ..functions.amounts import clean_amount_text
 from ..functions.html import page_rows
 from ..functions.text import utrim
 from .listing import AMOUNT_COLUMNS, TEXT_COLUMNS, origin_of
-from .responses import unique_responses
 
 PAGE_SIZE = 10
 
@@ -95,16 +94,16 @@ def total_page_hints(responses: DataFrame, html_pages: DataFrame, list_runs: Dat
     depth 2. Pages: the integer after the slash of the pager text. A UI
     capture is flagged when its total differs from the run's latest JSON hint.
     """
-    resp = unique_responses(responses).join(list_runs.select("run_id"), "run_id", "left_semi")
+    resp = responses.join(list_runs.select("run_id"), "run_id", "left_semi")
     v = jsonv.parse(F.col("body"))
     resp = resp.select("run_id", "seq", v.alias("v")).filter(jsonv.is_object(F.col("v")))
-    candidates = []
-    for path in _hint_paths():
-        val = jsonv.as_int_key(jsonv.get(F.col("v"), "$." + ".".join(path)))
-        candidates.append(F.when(val >= 1, F.struct(val.alias("hint"), F.lit(".".join(path)).alias("src"))))
-    first = F.coalesce(*candidates)
-    body_hints = resp.select("run_id", "seq", F.lit("json").alias("origin"),
-                             first["hint"].alias("hint"), first["src"].alias("hint_source"))
+    paths = F.split(F.lit(" ".join(".".join(path) for path in _hint_paths())), " ")
+    found = F.transform(paths, lambda p: F.struct(
+        jsonv.as_int_key(F.try_variant_get("v", F.concat(F.lit("$."), p), "variant")).alias("hint"), p.alias("src")))
+    first = F.get(F.filter(found, lambda x: x["hint"] >= 1), 0)
+    body_hints = (resp.select("run_id", "seq", first.alias("first"))
+                      .select("run_id", "seq", F.lit("json").alias("origin"), F.col("first.hint").alias("hint"),
+                              F.col("first.src").alias("hint_source")).distinct())
     pager_total = _positive_int(F.regexp_extract(F.coalesce(F.col("pager_text"), F.lit("")),
                                                  r"/\s*([0-9][0-9,]*)", 1))
     ui_hints = html_pages.dropDuplicates(["run_id", "seq"]).select(

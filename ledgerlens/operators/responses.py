@@ -1,8 +1,9 @@
 """Response-log jobs: body classification, section routing, traffic facts.
 
 The response log holds every captured HTTP response per run in arrival order
-(``seq``). Rows landed twice are exact copies, so ``unique_responses`` keeps
-one per (run_id, seq) before anything counts them.
+(``seq``). Rows landed twice are exact copies. Jobs filter rows and derive what
+they need from the body first, and remove copies of that small result: bodies
+are moved only where they are the output.
 """
 
 from __future__ import annotations
@@ -49,13 +50,13 @@ def body_kind(body: Column, parsed: Column | None = None, markers=BLOCK_MARKERS)
 
 def classify_responses(responses: DataFrame, markers=BLOCK_MARKERS) -> DataFrame:
     """Label each body json, text, empty or blocked and keep a cut-down text for non-JSON."""
-    df = unique_responses(responses).select("run_id", "seq", "body")
     kind = body_kind(F.col("body"), markers=markers)
-    return (df.withColumn("kind", kind)
+    return (responses.select("run_id", "seq", "body", kind.alias("kind"))
               .select("run_id", "seq", "kind",
                       F.when(F.col("kind") == "blocked", F.substring("body", 1, SNIPPET_BLOCKED))
                        .when(F.col("kind") == "text", F.substring("body", 1, SNIPPET_TEXT))
-                       .alias("snippet")))
+                       .alias("snippet"))
+              .distinct())
 
 
 def url_path(url: Column) -> Column:
@@ -81,10 +82,9 @@ def route_responses(responses: DataFrame, markers=BLOCK_MARKERS) -> DataFrame:
     the run's fin rows). Keeps ``body``, ``channel`` and ``status`` for the
     bundle assembly.
     """
-    df = unique_responses(responses)
     url = F.col("url")
     kind = body_kind(F.col("body"), markers=markers)
-    df = df.filter(url.contains("/api/") & ~is_blank(F.col("body"))).filter(kind != "blocked")
+    df = unique_responses(responses.filter(url.contains("/api/") & ~is_blank(F.col("body"))).filter(kind != "blocked"))
     section = None
     for needle, name in SECTION_RULES:
         section = (F.when(url.contains(needle), F.lit(name)) if section is None

@@ -36,7 +36,7 @@ def build_market_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     snapshots = M.build_market_snapshots(_docs(spark, data_dir))
     out = scratch_path(spark, "market_snapshots")
     sinks.write_json_documents(snapshots, f"{out}/snapshots")
-    sinks.write_reports(quote_reports(M.market_snapshots(snapshots)), f"{out}/reports")
+    sinks.write_reports(quote_reports(M.market_snapshots_full(snapshots)), f"{out}/reports")
     return snapshots.drop("retrieved_at")
 
 
