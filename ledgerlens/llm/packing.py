@@ -61,28 +61,32 @@ class WordEncoder:
 
     def _learn(self, words: set[str]) -> None:
         """Encode unknown words, without a closing comma or stop and each core once."""
-        parts = {w: (w[:-1], w[-1]) if w[-1] in ",." and w[-2:-1].isalpha() else (w, "") for w in words}
-        cores = {core for core, _ in parts.values()} - self.known.keys() | {tail for _, tail in parts.values() if tail}
+        closed = [w for w in words if w[-1] in ",." and w[-2:-1].isalpha()]
+        cores = words.difference(closed)
+        cores.update(w[:-1] for w in closed)
+        cores.update({w[-1] for w in closed})
+        cores = cores.difference(self.known)
         letters = [w for w in cores if w.isalpha()]
         if letters:
             ids = self._encode([" ".join(letters)])[0]
             cuts = np.flatnonzero(self.ends[ids]) + 1
             if len(cuts) == len(letters):
-                self.known.update(zip(letters, (x.tobytes() for x in np.split(ids, cuts[:-1]))))
+                whole, ends = ids.tobytes(), (cuts * ids.itemsize).tolist()
+                self.known.update((w, whole[a:b]) for w, a, b in zip(letters, [0, *ends], ends))
                 cores.difference_update(letters)
         rest = list(cores)
         self.known.update(zip(rest, (x.tobytes() for x in self._encode(rest))))
-        self.known.update((w, self.known[core] + self.known[tail]) for w, (core, tail) in parts.items() if tail)
+        self.known.update((w, self.known[w[:-1]] + self.known[w[-1]]) for w in closed)
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         if len(self.known) > KNOWN_WORDS:
             self.known = {}
         odd = [bool(self.ODD_SPACE.search(t)) for t in texts]
         split = [[] if strange else t.split() for t, strange in zip(texts, odd)]
-        unknown = {w for words in split for w in words if w not in self.known}
+        unknown = set().union(*split).difference(self.known)
         if unknown:
             self._learn(unknown)
-        return [self._encode([t])[0] if strange else np.frombuffer(b"".join([self.known[w] for w in words]), "<u4")
+        return [self._encode([t])[0] if strange else np.frombuffer(b"".join(map(self.known.__getitem__, words)), "<u4")
                 for t, words, strange in zip(texts, split, odd)]
 
 
