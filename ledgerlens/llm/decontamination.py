@@ -1,11 +1,13 @@
 """Documents that contain benchmark questions, also with other names and numbers.
 
 Texts become templates: numbers, capitalised words and units are replaced by a
-placeholder of their type, other words are lower-cased and punctuation is
-dropped. Windows of a document's template are joined by hash with those of the
-benchmark. The values behind the placeholders of all windows of one alignment
-are then compared: a question asked anew replaces each value by one other value
-throughout, a chance likeness does not.
+placeholder of their type and punctuation is dropped. Windows of a document's
+template are joined by hash with those of the benchmark. The values behind the
+placeholders of all windows of one alignment are then compared: a question asked
+anew replaces each value by one other value throughout, a chance likeness does not.
+
+Both sides are also read in small letters, where no word is a name, so a copy in
+capitals or any other case is found wherever it stands.
 
 Everything runs as built-in DataFrame functions.
 """
@@ -50,26 +52,31 @@ def _bound(value: Column, use) -> Column:
 
 
 def tokens_of(text: str) -> Column:
-    """Words and numbers. A text without small letters is lower-cased, as its capitals tell nothing."""
-    cased = F.when(F.col(text) == F.upper(text), F.lower(text)).otherwise(F.coalesce(text, F.lit("")))
-    return F.regexp_extract_all(cased, F.lit(TOKEN), F.lit(0))
+    """Words and numbers."""
+    return F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(TOKEN), F.lit(0))
+
+
+def small(tokens: Column) -> Column:
+    """The tokens in small letters."""
+    return F.transform(tokens, lambda t: F.lower(t))
 
 
 def window_hashes(tokens: Column, width: int) -> Column:
     """The hash of the template of every ``width`` tokens in a row."""
     starts = lambda t: F.when(F.size(t) >= width, F.sequence(F.lit(1), F.size(t) - (width - 1))).otherwise(
         F.array().cast("array<int>"))
-    return _bound(tokens, lambda raw: _bound(template(raw), lambda t: F.transform(
-        starts(t), lambda i: F.xxhash64(F.slice(t, i, width)))))
+    # Each token is hashed once, not once per window.
+    codes = lambda raw: F.transform(template(raw), lambda t: F.xxhash64(t))
+    return _bound(tokens, lambda raw: _bound(codes(raw), lambda c: F.transform(
+        starts(c), lambda i: F.xxhash64(F.slice(c, i, width)))))
 
 
 def benchmark_windows(benchmark: DataFrame, item: str, text: str, width: int) -> DataFrame:
     """``hash``, ``item``, ``at`` and the ``asked`` tokens of windows with enough ordinary words."""
     asked = F.slice("tokens", F.col("at") + 1, width)
-    # Lower-cased items are there for texts whose case was lost.
-    cases = benchmark.select(item, text).union(benchmark.select(item, F.lower(text))).distinct()
+    cased = benchmark.select(F.col(item).alias("item"), tokens_of(text).alias("tokens"))
     ordinary = F.filter(template(F.col("asked")), lambda t: ~t.isin("0", "1", "2"))
-    return (cases.select(F.col(item).alias("item"), tokens_of(text).alias("tokens"))
+    return (cased.union(cased.select("item", small(F.col("tokens")))).distinct()
             .select("item", "tokens", F.posexplode(window_hashes(F.col("tokens"), width)).alias("at", "hash"))
             .select("hash", "item", "at", asked.alias("asked"))
             .filter(F.size(ordinary) >= min(LEAST_WORDS, width // 2)))
@@ -91,16 +98,18 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, key: str = "doc_
     if asked.count() <= SENT_WINDOWS:
         asked = F.broadcast(asked)
     # First only hashes, over all documents; values only where a window matched.
-    hit = (docs.select(F.col(key).alias("doc"), F.explode(window_hashes(tokens_of(text), width)).alias("hash"))
+    either = _bound(tokens_of(text), lambda t: F.array_union(window_hashes(t, width), window_hashes(small(t), width)))
+    hit = (docs.select(F.col(key).alias("doc"), F.explode(either).alias("hash"))
            .join(asked.select("hash"), "hash", "left_semi").select(F.col("doc").alias("hit")).distinct())
     near = docs.select(F.col(key).alias("doc"), tokens_of(text).alias("tokens")).join(
         hit, F.col("doc").eqNullSafe(F.col("hit")), "left_semi")
-    found = (near.select("doc", "tokens", F.posexplode(window_hashes(F.col("tokens"), width)).alias("pos", "hash"))
+    near = near.select("doc", F.posexplode(F.array("tokens", small(F.col("tokens")))).alias("case", "tokens"))
+    found = (near.select("doc", "case", "tokens", F.posexplode(window_hashes(F.col("tokens"), width)).alias("pos", "hash"))
              .join(asked, "hash").withColumn("found", F.slice("tokens", F.col("pos") + 1, width)))
     # Both windows have placeholders in the same places.
     values = F.filter(F.zip_with("asked", "found", lambda a, f: F.struct(a.alias("asked"), f.alias("found"))),
                       lambda v: (v["asked"] < ":") | (v["asked"] != F.lower(v["asked"])) | v["asked"].isin(*UNITS))
-    aligned = (found.groupBy("doc", "item", (F.col("pos") - F.col("at")).alias("position"))
+    aligned = (found.groupBy("doc", "item", "case", (F.col("pos") - F.col("at")).alias("position"))
                .agg(F.count_distinct("pos").alias("windows"),
                     F.array_distinct(F.flatten(F.collect_set(values))).alias("values")))
     consistent = F.size("values") == F.size(F.array_distinct(F.transform("values", lambda v: v["asked"])))

@@ -142,6 +142,14 @@ def test_reworded_questions_need_consistent_values(spark):
     assert {(r["doc_id"], r["item_id"], r["changed"]) for r in found.collect()} == {(1, 7, True), (2, 7, False)}
 
 
+def test_questions_in_capitals_within_other_text(spark):
+    asked = "If Anna has 5 apples and gives 2 apples to Bob, how many apples does Anna have left after 3 days?"
+    rows = [(1, f"The text before. {asked.upper()} The text after."), (2, f"so {asked.title()}"), (3, "Some Other Text " * 9)]
+    found = decontamination.find_benchmark_items(
+        spark.createDataFrame(rows, "doc_id int, text string"), spark.createDataFrame([(7, asked)], "item_id int, text string"))
+    assert {(r["doc_id"], r["position"], r["changed"]) for r in found.collect()} == {(1, 3, False), (2, 1, False)}
+
+
 def test_toxicity_of_held_out_documents(spark):
     data = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
     labels = spark.read.parquet(f"{data}/labels.parquet").select("doc_id", "toxic")
