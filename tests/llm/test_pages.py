@@ -20,6 +20,16 @@ def test_repeated_branches_of_a_site_are_removed(spark):
     assert texts[92] == "Read our paper, it is good\nTitle 1\nFirst é 1 line\nSecond 1"
 
 
+def test_pages_keep_text_that_others_do_not_repeat(spark):
+    body = lambda n: f"<h1>Title {n}</h1><p>{'Shared' if n % 100 < 80 else f'Own {n}'}</p>"
+    pages = [(n, "http://plain.example/", f"<body>{body(n)}") for n in range(100)]
+    pages += [(n, "http://marked.example/", f"<body><article>{body(n)}</article>") for n in range(100, 200)]
+    found = main_text.extract_main_text(spark.createDataFrame(pages, "page_id int, url string, html string"))
+    texts = {r["page_id"]: r["text"] for r in found.collect()}
+    assert texts[5] == "Title 5" and texts[95] == "Title 95\nOwn 95"
+    assert texts[105] == "Title 105\nShared" and texts[195] == "Title 195\nOwn 195"
+
+
 def test_derived_records_refer_to_their_response(spark):
     message = "HTTP/1.1 200 OK\r\nServer: x\r\nServer: y\r\n\r\n" + PAGE.format(n=1, style="top")
     rows = [("<r1>", "http://a.example/d/", "2026-01-01T00:00:00Z", "sha1:X", message), ("<r2>", None, None, None, None)]
