@@ -11,7 +11,8 @@ mostly share that gram and form a run, so a corpus has one row per some 35 bytes
    settled before rows move, so a passage of any number of documents sends one
    row per task.
 2. Runs that share their gram but not all their bytes are read again and compared
-   string by string.
+   string by string. Where very many runs share a gram, each string travels by its
+   own hash, and only the first of each task, so no task compares the whole group.
 3. Each document drops the bytes of its covered strings.
 """
 
@@ -37,6 +38,9 @@ PIECE = 1 << 19
 # Runs that a task gathers before it settles copies among them.
 GATHERED_RUNS = 1 << 20
 
+# Runs with one gram that are compared in one task, at most.
+CROWDED_RUNS = 1 << 15
+
 # Texts that share an id are told apart, and ordered, by a few bits above the byte's position.
 POSITION_BITS = 40
 TEXT_TAGS = 4096
@@ -135,7 +139,8 @@ def judge_runs(found: DataFrame) -> DataFrame:
             .withColumn("kinds", F.min("bytes").over(same_gram) != F.max("bytes").over(same_gram))
             .withColumn("covered", place > F.min(place).over(same_bytes))
             .withColumn("open", ~F.col("covered") & F.col("kinds"))
-            .filter("covered or open").select("gram", "doc", "at", "n", "covered"))
+            .withColumn("crowded", F.count("*").over(same_gram) > CROWDED_RUNS)
+            .filter("covered or open").select("gram", "doc", "at", "n", "covered", "crowded"))
 
 
 def _tagged(df: DataFrame) -> DataFrame:
@@ -149,19 +154,71 @@ def _per_text(rows: DataFrame, *columns: str) -> DataFrame:
     return _tagged(rows).groupBy("doc", "tag").agg(F.collect_list(F.struct("start", *columns)).alias("runs"))
 
 
+def every_string(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
+    """The hash of every string within some runs, its run, and its start there."""
+    sizes = np.diff(offsets) - length + 1
+    run = np.repeat(np.arange(len(sizes)), sizes)
+    inner = np.arange(len(run)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+    if not len(run):
+        return np.zeros(0, np.uint64), run, inner
+    value = np.concatenate([Hashes(data[low:low + PIECE + length - 1]).every(length)
+                            for low in range(0, len(data) - length + 1, PIECE)])
+    return value[offsets[run] + inner], run, inner
+
+
+def found_earlier(value: np.ndarray, doc: np.ndarray, place: np.ndarray) -> np.ndarray:
+    """Which strings are not the first with their hash."""
+    order = np.lexsort((place, doc, value))
+    head = np.concatenate([[True], value[order][1:] != value[order][:-1]])
+    first = order[np.flatnonzero(head)[np.cumsum(head) - 1]]
+    later = np.zeros(len(value), bool)
+    later[order] = (doc[order] != doc[first]) | (place[order] != place[first])
+    return later
+
+
+def stretches(doc: np.ndarray, place: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Neighbouring strings as one row: ``doc``, ``at``, ``n``."""
+    begins = np.flatnonzero(np.concatenate([[True], (doc[1:] != doc[:-1]) | (place[1:] != place[:-1] + 1)])[:len(doc)])
+    return doc[begins], place[begins], np.diff(np.append(begins, len(doc)))
+
+
 def compare_strings(docs: DataFrame, open_runs: DataFrame, length: int) -> DataFrame:
     """Covered strings (``doc``, ``at``, ``n``) within runs that share a gram."""
 
+    names = ["gram", "doc", "at", "n", "data"]
+
+    def split(held: list[tuple]) -> Iterator[pa.RecordBatch]:
+        """Strings without their bytes, by their own hashes; rows with an ``n`` are covered already."""
+        docs, at, data = zip(*held)
+        value, run, inner = every_string(*utf8_column(pa.array(data, pa.large_binary())), length)
+        doc, place = np.array(docs, np.int64)[run], np.array(at, np.int64)[run] + inner
+        later = found_earlier(value, doc, place)
+        covered = stretches(doc[later], place[later])
+        for key, rows in ((value[~later].view(np.int64), (doc[~later], place[~later], np.zeros(np.sum(~later), np.int64))),
+                          (mix(covered[1].astype(np.uint64)).view(np.int64), covered)):
+            yield pa.RecordBatch.from_arrays([*map(pa.array, (key, *rows)), pa.nulls(len(key), pa.binary())], names=names)
+
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[tuple] = []
         for batch in batches:
             for row in range(batch.num_rows):
                 text, doc, tag = (batch.column(c)[row].as_py() for c in ("text", "doc", "tag"))
                 found, data = batch.column("runs")[row].values, text.encode()
-                start, n, gram = (found.field(i).to_numpy() for i in range(3))
+                start, n, gram, crowded = (found.field(i).to_numpy(zero_copy_only=False) for i in range(4))
+                at = start + (tag << POSITION_BITS)
+                strings = [data[a:a + k + length - 1] for a, k in zip(start.tolist(), n.tolist())]
+                for i in np.flatnonzero(crowded).tolist():
+                    held.append((doc, int(at[i]), strings[i]))
+                    if len(held) >= CROWDED_RUNS:
+                        yield from split(held)
+                        held = []
+                alone = ~crowded
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(gram), pa.array(np.full(len(start), doc)), pa.array(start + (tag << POSITION_BITS)),
-                     pa.array([data[a:a + k + length - 1] for a, k in zip(start.tolist(), n.tolist())], pa.binary())],
-                    names=["gram", "doc", "at", "data"])
+                    [pa.array(gram[alone]), pa.array(np.full(alone.sum(), doc)), pa.array(at[alone]),
+                     pa.array(np.zeros(alone.sum(), np.int64)),
+                     pa.array([s for s, c in zip(strings, crowded) if not c], pa.binary())], names=names)
+        if held:
+            yield from split(held)
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Equal strings have equal grams, so a block of whole gram groups is compared at once."""
@@ -182,30 +239,21 @@ def compare_strings(docs: DataFrame, open_runs: DataFrame, length: int) -> DataF
         table = pa.Table.from_batches(held).combine_chunks()
         if not table.num_rows:
             return
-        data, offsets = utf8_column(table.column("data").combine_chunks().cast(pa.large_binary()))
-        docs, at = table.column("doc").to_numpy(), table.column("at").to_numpy()
-        sizes = np.diff(offsets) - length + 1
-        run = np.repeat(np.arange(len(sizes)), sizes)
-        inner = np.arange(len(run)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-        starts = offsets[run] + inner
-        value = np.concatenate([Hashes(data[low:low + PIECE + length - 1]).every(length)
-                                for low in range(0, len(data) - length + 1, PIECE)])[starts]
-        doc, place = docs[run], at[run] + inner
-        order = np.lexsort((place, doc, value))
-        head = np.concatenate([[True], value[order][1:] != value[order][:-1]])
-        first = order[np.flatnonzero(head)[np.cumsum(head) - 1]]
-        later = np.zeros(len(run), bool)
-        later[order] = (doc[order] != doc[first]) | (place[order] != place[first])
-        # Neighbouring covered strings leave as one row.
-        begins = later & ~np.concatenate([[False], later[:-1] & (run[1:] == run[:-1])])
-        ends = later & ~np.concatenate([later[1:] & (run[1:] == run[:-1]), [False]])
-        a, b = np.flatnonzero(begins), np.flatnonzero(ends)
-        yield pa.RecordBatch.from_arrays([pa.array(doc[a]), pa.array(place[a]), pa.array(b - a + 1)],
-                                         names=["doc", "at", "n"])
+        gram, docs, at, n = (table.column(c).to_numpy() for c in names[:4])
+        whole = table.column("data").is_valid().to_numpy()
+        single, done = ~whole & (n == 0), n > 0
+        data, offsets = utf8_column(table.column("data").drop_null().combine_chunks().cast(pa.large_binary()))
+        value, run, inner = every_string(data, offsets, length)
+        value = np.concatenate([value, gram[single].view(np.uint64)])
+        doc = np.concatenate([docs[whole][run], docs[single]])
+        place = np.concatenate([at[whole][run] + inner, at[single]])
+        later = found_earlier(value, doc, place)
+        rows = zip(stretches(doc[later], place[later]), (docs[done], at[done], n[done]))
+        yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in rows], names=["doc", "at", "n"])
 
     # The key is not used, but with it Spark shuffles the texts once for this join and the last one.
-    wanted = docs.join(_per_text(open_runs, "n", "gram"), ["doc", "tag"]).select("key", "doc", "tag", "text", "runs")
-    strings = wanted.mapInArrow(read, "gram long, doc long, at long, data binary")
+    wanted = docs.join(_per_text(open_runs, "n", "gram", "crowded"), ["doc", "tag"]).select("key", "doc", "tag", "text", "runs")
+    strings = wanted.mapInArrow(read, "gram long, doc long, at long, n long, data binary")
     return strings.repartition("gram").sortWithinPartitions("gram").mapInArrow(compare, "doc long, at long, n long")
 
 

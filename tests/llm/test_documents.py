@@ -76,7 +76,9 @@ def test_fingerprints_estimate_and_merge(spark, docs, texts):
     assert merged == fingerprints.encode(union)
 
 
-def test_repeated_strings_match_a_search_of_every_position(spark, docs, texts):
+@pytest.mark.parametrize("crowded", [substrings.CROWDED_RUNS, 3])
+def test_repeated_strings_match_a_search_of_every_position(spark, docs, texts, monkeypatch, crowded):
+    monkeypatch.setattr(substrings, "CROWDED_RUNS", crowded)
     seen, expected = set(), {}
     for i in sorted(texts):
         data = (texts[i] or "").encode()
