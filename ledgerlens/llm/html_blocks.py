@@ -11,6 +11,9 @@ INLINE = frozenset(("a abbr acronym b bdi bdo big br cite code data del dfn em f
                     "small span strike strong sub sup time tt u var wbr").split())
 HIDDEN = frozenset("script style template noscript title head svg iframe object".split())
 
+# Any other tag, or text, ends a head whose end tag was left out.
+IN_HEAD = frozenset("html head base basefont bgsound link meta title noscript noframes style script template".split())
+
 # An opening tag on the left ends an open element on the right that was never closed.
 CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"},
           "th": {"td", "th"}, "option": {"option"}}
@@ -64,7 +67,15 @@ class _Reader(HTMLParser):
         self.hidden -= sum(e.tag in HIDDEN for e in self.open[at:])
         del self.open[at:]
 
+    def close_head(self) -> None:
+        for at, e in enumerate(self.open):
+            if e.tag == "head":
+                self.pop(at)
+                break
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if self.hidden and (tag == "body" or self.open[-1].tag == "head" and tag not in IN_HEAD):
+            self.close_head()
         if tag in INLINE:
             self.shape.append(tag)
             if tag == "br":
@@ -102,6 +113,8 @@ class _Reader(HTMLParser):
                 break
 
     def handle_data(self, data: str) -> None:
+        if self.hidden and self.open[-1].tag == "head" and not data.isspace():
+            self.close_head()
         if not self.hidden:
             self.parts.append(data)
         elif self.open[-1].tag == "title":

@@ -3,6 +3,7 @@
 import json
 
 from ledgerlens.llm import main_text, warc_derivatives
+from ledgerlens.llm.html_blocks import read_page
 
 PAGE = """<html><head><title>A &amp; B</title><style>p{{}}</style></head><body><nav><a href="/m">Menu</a></nav>
 <div class="{style}">Read our paper, it is good</div><div class="story"><h1>Title {n}</h1><p><b>First   &eacute; {n}<br>line
@@ -30,6 +31,13 @@ def test_pages_keep_text_that_others_do_not_repeat(spark):
     assert texts[105] == "Title 105\nShared" and texts[195] == "Title 195\nOwn 195"
 
 
+def test_text_after_an_open_head_and_under_telling_classes():
+    for start in ("<body class='has-sidebar'><article class='comments-open'>", "<p>", "<span>", ""):
+        page = read_page(f"<html><head><title>T</title><style>p{{}}</style>\n{start}Text <b>here</b>")
+        assert page.title == "T" and [b.text for b in main_text.candidate_blocks(page)] == ["Text here"]
+    assert not read_page("<head><noscript><img><p>Hidden</p></noscript></head>").blocks
+
+
 def test_derived_records_refer_to_their_response(spark):
     message = "HTTP/1.1 200 OK\r\nServer: x\r\nServer: y\r\n\r\n" + PAGE.format(n=1, style="top")
     rows = [("<r1>", "http://a.example/d/", "2026-01-01T00:00:00Z", "sha1:X", message), ("<r2>", None, None, None, None)]
