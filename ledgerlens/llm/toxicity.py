@@ -26,9 +26,9 @@ from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 from ledgerlens.llm.shingles import PUNCTUATION, column_words, in_runs
 from ledgerlens.session import ship_package
 
-# Labelled documents per class that the models are fitted on, at most; those
-# with the lowest hashes of their ids. One in CURVE_SHARE sets the curve.
-FIT_DOCS = 8_000
+# One labelled document in CURVE_SHARE sets the curve, up to CURVE_DOCS per class:
+# those with the lowest hashes of their ids. The words of all others are counted.
+CURVE_DOCS = 1_600
 CURVE_SHARE = 5
 
 WORD_SLOTS = 1 << 21
@@ -118,25 +118,22 @@ def fit_curve(x: np.ndarray, y: np.ndarray, weights: np.ndarray) -> np.ndarray:
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text",
-                 label: str = "toxic", fit_docs: int = FIT_DOCS) -> ToxicityModel:
-    """Fit on at most ``fit_docs`` labelled documents of each class.
+                 label: str = "toxic", curve_docs: int = CURVE_DOCS) -> ToxicityModel:
+    """Count the words of all labelled documents but at most ``curve_docs`` of each class, which set the curve.
 
     Rows without a label, an id or a text do not count. With one class only, or
     none, every score is the share of toxic labels (0 without any).
     """
     known = labels.filter(F.col(label).isin(0, 1)).groupBy(key).agg(F.max(label).alias("toxic"))
     shares = {r["toxic"]: r["count"] for r in known.groupBy("toxic").count().collect()}
-    order = F.xxhash64(key)
-    chosen = None
-    for value in (0, 1):
-        part = known.filter(F.col("toxic") == value).orderBy(order).limit(fit_docs)
-        chosen = part if chosen is None else chosen.union(part)
-    # At most 2 * fit_docs ids: small whatever the corpus.
-    texts = (docs.select(F.col(key), F.col(text).alias("text")).filter("text is not null")
-             .join(F.broadcast(chosen), key)
-             .withColumn("curve", F.pmod(F.xxhash64(F.lit(1), key), F.lit(CURVE_SHARE)) == 0))
-    model = ToxicityModel(class_gains(*word_counts(texts.filter("not curve"))), np.zeros(3))
-    held = score_differences(texts.filter("curve"), model, ["toxic"], "text").toPandas()
+    share = known.filter(F.pmod(F.xxhash64(F.lit(1), key), F.lit(CURVE_SHARE)) == 0)
+    ordinary, toxic = (share.filter(F.col("toxic") == value).orderBy(F.xxhash64(key)).limit(curve_docs) for value in (0, 1))
+    # At most 2 * curve_docs ids: small whatever the corpus.
+    curve = F.broadcast(ordinary.union(toxic))
+    texts = docs.select(F.col(key), F.col(text).alias("text")).filter("text is not null")
+    counted = texts.join(known.join(curve, key, "left_anti"), key)
+    model = ToxicityModel(class_gains(*word_counts(counted)), np.zeros(3))
+    held = score_differences(texts.join(curve, key), model, ["toxic"], "text").toPandas()
     y = held["toxic"].to_numpy(float)
     if len(set(y)) < 2:
         share = shares.get(1, 0) / max(1, sum(shares.values()))

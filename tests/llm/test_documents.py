@@ -161,6 +161,18 @@ def test_toxicity_of_held_out_documents(spark):
     assert all(0 <= r["score"] <= 1 for r in rows)
 
 
+def test_words_of_all_labelled_documents_count(spark):
+    # Made-up texts; the rare word is in few of many toxic ones.
+    rows = [(i, f"common words {'rare' if i % 50 == 1 else 'other'} here", i % 2) for i in range(4000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    seen = []
+    count = toxicity.word_counts
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(toxicity, "word_counts", lambda texts: seen.append(texts.count()) or count(texts))
+        toxicity.fit_toxicity(docs.drop("toxic"), docs.select("doc_id", "toxic"), "doc_id", "text", "toxic", 100)
+    assert seen == [3800]
+
+
 def test_toxicity_without_labels(spark, docs, texts):
     model = toxicity.fit_toxicity(docs, spark.createDataFrame([], "doc_id long, toxic int"))
     assert {r["score"] < 0.5 for r in toxicity.score_toxicity(docs, model, ["doc_id"]).collect()} == {True}
