@@ -125,8 +125,9 @@ def merge_fingerprints(df: DataFrame, by: list[str], name: str = "fingerprint",
     def write(column):
         return column.map(lambda x: encode(np.sort(np.asarray(x, np.int64).view(np.uint64))))
 
-    # Flipping the top bit makes signed order the unsigned order of the hashes.
-    smallest = Window.partitionBy(*by).orderBy(F.col("_hash").bitwiseXOR(F.lit(-(1 << 63))))
+    # Flipping the top bit makes signed order the unsigned order of the hashes. An
+    # empty part is a null, which keeps its group but must not take a hash's place.
+    smallest = Window.partitionBy(*by).orderBy(F.col("_hash").bitwiseXOR(F.lit(-(1 << 63))).asc_nulls_last())
     hashes = df.select(*by, F.explode_outer(_hashes(F.col(name))).alias("_hash")).distinct()
     kept = hashes.withColumn("_rank", F.row_number().over(smallest)).filter(F.col("_rank") <= k)
     return kept.groupBy(*by).agg(write(F.collect_list("_hash")).alias(name))

@@ -76,6 +76,14 @@ def test_fingerprints_estimate_and_merge(spark, docs, texts):
     assert merged == fingerprints.encode(union)
 
 
+def test_empty_parts_take_no_place_in_a_merged_fingerprint(spark):
+    whole = np.arange(1, 200, dtype=np.uint64)
+    rows = [("s", fingerprints.encode(whole[:100])), ("s", fingerprints.encode(whole[100:])), ("s", ""), ("s", None), ("t", "")]
+    parts = spark.createDataFrame(rows, "source string, fingerprint string")
+    merged = {r["source"]: r["fingerprint"] for r in fingerprints.merge_fingerprints(parts, ["source"]).collect()}
+    assert merged == {"s": fingerprints.encode(whole[:fingerprints.SKETCH_SIZE]), "t": ""}
+
+
 @pytest.mark.parametrize("crowded", [substrings.CROWDED_RUNS, 3])
 def test_repeated_strings_match_a_search_of_every_position(spark, docs, texts, monkeypatch, crowded):
     monkeypatch.setattr(substrings, "CROWDED_RUNS", crowded)
