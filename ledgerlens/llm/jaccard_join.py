@@ -176,7 +176,7 @@ def rare_first(s: np.ndarray, n: int, common: dict[str, np.ndarray]) -> tuple[np
 
 
 def shingle_profiles(docs: DataFrame, key: str, text: str, percent: int, size: int) -> DataFrame:
-    """Per document: set size, set hash, the shingles under which to look for links, and group counts."""
+    """Per document: text hash, set size, set hash, the shingles under which to look for links, and group counts."""
     common = docs.sparkSession.sparkContext.broadcast(common_shingles(docs, text, size))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -192,13 +192,13 @@ def shingle_profiles(docs: DataFrame, key: str, text: str, percent: int, size: i
                 hot.append(first[k:].view(np.int64))
                 counts.append(group_counts(s).tobytes())
             yield pa.RecordBatch.from_arrays(
-                [batch.column(key), pa.array(sizes, pa.int64()), pa.array(ids, pa.int64()),
+                [batch.column(key), batch.column("text_hash"), pa.array(sizes, pa.int64()), pa.array(ids, pa.int64()),
                  pa.array(rare, pa.list_(pa.int64())), pa.array(hot, pa.list_(pa.int64())), pa.array(counts, pa.binary())],
-                names=["id", "n_shingles", "set", "rare", "common", "counts"])
+                names=["id", "text_hash", "n_shingles", "set", "rare", "common", "counts"])
 
     kind = docs.schema[key].dataType.simpleString()
-    return docs.select(key, text).mapInArrow(
-        run, f"id {kind}, n_shingles long, set long, rare array<long>, common array<long>, counts binary")
+    return docs.select(key, text, F.xxhash64(text).alias("text_hash")).mapInArrow(
+        run, f"id {kind}, text_hash long, n_shingles long, set long, rare array<long>, common array<long>, counts binary")
 
 
 def tiles(profiles: DataFrame) -> DataFrame:
@@ -231,15 +231,16 @@ def blocks(members: DataFrame) -> DataFrame:
     part = F.pmod(F.xxhash64("set"), F.col("n")).cast("int")
     other = F.explode(F.sequence(F.lit(0), F.col("n") - 1))
     return (members.join(cuts, "tile").withColumn("part", part).withColumn("other", other)
-            .select("tile", "set", "id", "n_shingles", "part", F.least("part", "other").alias("i"), F.greatest("part", "other").alias("j")))
+            .select("tile", "set", "id", "text_hash", "n_shingles", "part", F.least("part", "other").alias("i"), F.greatest("part", "other").alias("j")))
 
 
 def find_links(docs: DataFrame, profiles: DataFrame, key: str, text: str, percent: int, size: int) -> DataFrame:
     """Links ``a``, ``b`` between sets that connect all linked sets."""
     # All rows of a set have the same size and counts.
     holders = profiles.filter("set is not null").groupBy("set").agg(
-        F.min("id").alias("id"), F.min("n_shingles").alias("n_shingles"))
-    counts = profiles.select("set", F.col("id"), "counts").dropDuplicates(["set", "id"])
+        F.min(F.struct("id", "text_hash")).alias("row"), F.min("n_shingles").alias("n_shingles")).select(
+            "set", "row.*", "n_shingles")
+    counts = profiles.select("set", "id", "counts").dropDuplicates(["set", "id"])
     members = blocks(comparable(tiles(profiles).join(holders, "set"), percent)).join(counts, ["set", "id"])
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -254,8 +255,9 @@ def find_links(docs: DataFrame, profiles: DataFrame, key: str, text: str, percen
     members = gathered(members, ["tile", "i", "j"])
     schema = members.drop("counts", "n_shingles").schema
     wanted = members.select(*schema.names, "counts", "n_shingles").mapInArrow(search, schema)
-    texts = docs.select(F.col(key).alias("id"), F.col(text).alias("text"))
-    rows = gathered(wanted.join(texts, "id").drop("id"), ["tile", "i", "j"])
+    # Rows may share an id, so a set's text is known by its hash too.
+    texts = docs.select(F.col(key).alias("id"), F.xxhash64(text).alias("text_hash"), F.col(text).alias("text"))
+    rows = gathered(wanted.join(texts, ["id", "text_hash"]).drop("id", "text_hash"), ["tile", "i", "j"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for group in sorted_groups(batches, ["tile", "i", "j"]):

@@ -62,6 +62,15 @@ def test_near_duplicates_match_all_pairs(spark, docs, texts):
     assert jaccard_join.near_duplicates(empty(spark)).count() == 0
 
 
+def test_rows_that_share_an_id_are_compared_by_their_own_texts(spark):
+    text = lambda name, n=60: " ".join(f"{name}{i}" for i in range(n))
+    # The first two are near copies; the third has the second's id.
+    rows = [(1, text("a")), (2, text("a", 61)), (2, text("b")), (3, text("b", 61)), (1, text("c"))]
+    found = jaccard_join.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r["doc_id"], r["n_shingles"], r["component_id"]) for r in found) == [
+        (1, 56, 1), (1, 56, 1), (2, 56, 2), (2, 57, 1), (3, 57, 2)]
+
+
 def test_fingerprints_estimate_and_merge(spark, docs, texts):
     found = {r["doc_id"]: r["fingerprint"] for r in fingerprints.fingerprint_texts(docs).collect()}
     assert found[40] == found[41] and found[43] == found[44] == ""
