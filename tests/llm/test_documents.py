@@ -145,6 +145,19 @@ def test_certain_personal_data():
     assert personal_data.redact(text, spans[:1]).startswith("[EMAIL] 10")
 
 
+def test_loose_personal_data_is_learnt_from_certain():
+    # Made-up addresses and numbers.
+    texts = [f"Please call us, phone +44 20 {7000 + i} {1000 + 7 * i}, or write to jo.x{i}@mail{i}.example.com today. "
+             f"The sizes were {i} 20 {300 + i} bytes and it stood at rest{i} dot end." for i in range(200)]
+    rows = [row for t in texts for row in personal_data.examples(t)]
+    random.Random(1).shuffle(rows)
+    x, y = zip(*rows)
+    judge = personal_data.SpanJudge().fit(np.array(x, float), np.array(y, float))
+    text = "Our phone 44 20 7946 0958, or write to ann.x5 at mail5 dot example dot com today. The sizes were 7 20 345 bytes."
+    found = judge.more_spans(text, personal_data.strict_spans(text))
+    assert {(k, text[a:b].strip()) for a, k, b in found} == {(3, "44 20 7946 0958"), (0, "ann.x5 at mail5 dot example dot com")}
+
+
 def test_personal_data_of_odd_texts(spark, docs, texts):
     judge = personal_data.fit_judge(docs)
     rows = personal_data.find_personal_data(docs, judge, ["doc_id"], redacted="clean").collect()
