@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ledgerlens.session import scratch_path
 
 
-def _written(df: DataFrame, name: str) -> DataFrame:
+def written(df: DataFrame, name: str) -> DataFrame:
     """Write once in the shared folder and read back: short lineage, safe from lost executors."""
     path = scratch_path(df.sparkSession, name)
     df.write.parquet(path)
@@ -23,7 +23,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     A node's minimum is combined within tasks before rows move. Links from a
     node to itself count as no links.
     """
-    stars = _written(links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
+    stars = written(links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
                      .filter("a <> b").distinct(), "links")
     state = None
     while True:
@@ -33,7 +33,7 @@ def connected_components(links: DataFrame) -> DataFrame:
         # Every link now goes from a node to a smaller one; hang those ends on their least.
         least = stars.groupBy("a").agg(F.min("b").alias("m"))
         joined = stars.join(least, "a")
-        stars = _written(joined.select("a", F.col("m").alias("b"))
+        stars = written(joined.select("a", F.col("m").alias("b"))
                          .union(joined.filter("b <> m").select(F.col("b").alias("a"), F.col("m").alias("b")))
                          .distinct(), "links")
         now = stars.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
