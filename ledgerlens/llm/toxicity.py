@@ -5,8 +5,8 @@ one of ordinary texts. Both take a fixed discount off each word's count and hand
 it to one shared distribution: how many different words come before a word, over
 both classes. A rare word is thus about as likely in either. Likelihoods that
 differ by less than a factor reflect topic and language and count as equal. A
-logistic curve fitted on labelled texts that the models did not count turns the
-difference into a score from 0 to 1.
+logistic curve turns the difference into a score from 0 to 1. Both the factor and
+the curve are fitted on labelled texts that the models did not count.
 
 Counts lie in tables of fixed size addressed by hashes, so a model has the same
 size whatever it was fitted on.
@@ -21,9 +21,10 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, LongType, StructField, StructType
+from pyspark.sql.types import DoubleType, StructField, StructType
 
-from ledgerlens.llm.shingles import PUNCTUATION, column_words, in_runs
+from ledgerlens.llm.key_filter import likely_in
+from ledgerlens.llm.shingles import PUNCTUATION, column_words, in_runs, mix
 from ledgerlens.session import ship_package
 
 # One labelled document in CURVE_SHARE sets the curve, up to CURVE_DOCS per class:
@@ -34,13 +35,14 @@ CURVE_SHARE = 5
 WORD_SLOTS = 1 << 21
 DISCOUNT = 0.75
 
-# Log of the factor by which a word must be likelier in one class to count.
-LEAST_GAIN = 2.0
+# Logs of the factors tried, by which a word must be likelier in one class to count.
+LEAST_GAINS = (0.0, 0.5, 1.0, 1.5, 2.0, 2.5, 3.0)
 
 
 @dataclass
 class ToxicityModel:
-    gains: np.ndarray     # per word slot: toxic less ordinary log-likelihood, as far as it counts
+    gains: np.ndarray     # per word slot: toxic less ordinary log-likelihood
+    least: float          # what a gain must exceed to count
     curve: np.ndarray     # weights of the logistic curve
 
 
@@ -52,10 +54,16 @@ def text_words(column: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
 
 
 def word_counts(texts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """From ``text`` and ``toxic``: each word's count by class, and how many different words precede it."""
+    """From ``text`` and ``toxic``: each word's count by class, and about how many different words precede it.
+
+    A word marks each word before it as one of 64 bits. The share of bits that
+    stay free tells how many there were: nearly exactly for the rare words, which
+    need it. A task sends one row per word at most.
+    """
     ship_package(texts.sparkSession)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts, bits = np.zeros((2, WORD_SLOTS), np.int64), np.zeros(WORD_SLOTS, np.uint64)
         for batch in batches:
             toxic = batch.column("toxic").to_numpy(zero_copy_only=False).astype(np.int64)
             at = 0
@@ -64,17 +72,20 @@ def word_counts(texts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
                 at += len(bounds) - 1
                 before = np.concatenate([[-1], words[:-1]])[:len(words)]
                 before[bounds[:-1][bounds[:-1] < len(words)]] = -1
-                yield pa.RecordBatch.from_arrays([pa.array(before), pa.array(words), pa.array(label)],
-                                                 names=["before", "word", "toxic"])
-
-    pairs = (texts.select("text", "toxic").mapInArrow(run, "before long, word long, toxic long")
-             .groupBy("word", "before").agg(F.count("*").alias("n"), F.sum("toxic").alias("toxic")))
-    # One row per slot at most.
-    rows = pairs.groupBy("word").agg(F.sum("n") - F.sum("toxic"), F.sum("toxic"), F.count("*")).toArrow()
-    slot, ordinary, toxic, preceding = (rows.column(i).to_numpy() for i in range(4))
-    counts, different = np.zeros((WORD_SLOTS, 2)), np.zeros(WORD_SLOTS)
-    counts[slot], different[slot] = np.stack([ordinary, toxic], 1), preceding
-    return counts, different
+                np.add.at(counts, (label, words), 1)
+                np.bitwise_or.at(bits, words, np.uint64(1) << (mix(before.astype(np.uint64)) & np.uint64(63)))
+        used = np.flatnonzero(bits)
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(used), pa.array(counts[0, used]), pa.array(counts[1, used]), pa.array(bits[used].view(np.int64))],
+            names=["word", "ordinary", "toxic", "before"])
+
+    rows = (texts.select("text", "toxic").mapInArrow(run, "word long, ordinary long, toxic long, before long")
+            .groupBy("word").agg(F.sum("ordinary"), F.sum("toxic"), F.bit_count(F.bit_or("before")))).toArrow()
+    slot, ordinary, toxic, marked = (rows.column(i).to_numpy() for i in range(4))
+    counts, preceding = np.zeros((WORD_SLOTS, 2)), np.zeros(WORD_SLOTS)
+    counts[slot] = np.stack([ordinary, toxic], 1)
+    preceding[slot] = -64 * np.log(np.maximum(64 - marked, 0.5) / 64)
+    return counts, preceding
 
 
 def class_gains(counts: np.ndarray, preceding: np.ndarray) -> np.ndarray:
@@ -84,15 +95,19 @@ def class_gains(counts: np.ndarray, preceding: np.ndarray) -> np.ndarray:
     # The smaller class sets the discount, so that both are smoothed alike.
     kept = np.maximum(counts - DISCOUNT * total / total.min(), 0) / total
     likely = kept + (1 - kept.sum(axis=0)) * shared[:, None]
-    gain = np.log(likely[:, 1] / likely[:, 0])
-    return (np.sign(gain) * np.maximum(np.abs(gain) - LEAST_GAIN, 0)).astype(np.float32)
+    return np.log(likely[:, 1] / likely[:, 0]).astype(np.float32)
+
+
+def beyond(gains: np.ndarray, least: float) -> np.ndarray:
+    """What of each gain exceeds the least one that counts."""
+    return np.sign(gains) * np.maximum(np.abs(gains) - np.float32(least), 0)
 
 
-def differences(model: ToxicityModel, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+def differences(gains: np.ndarray, least: float, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Per text: toxic less ordinary log-likelihood per word, and the number of words."""
     found, sizes = [np.zeros(0)], [np.zeros(0, np.int64)]
     for words, bounds in text_words(column):
-        sums = np.concatenate([[0.0], np.cumsum(model.gains[words], dtype=np.float64)])
+        sums = np.concatenate([[0.0], np.cumsum(beyond(gains[words], least), dtype=np.float64)])
         sizes.append(np.diff(bounds))
         found.append((sums[bounds[1:]] - sums[bounds[:-1]]) / np.maximum(sizes[-1], 1))
     return np.concatenate(found), np.concatenate(sizes)
@@ -117,9 +132,19 @@ def fit_curve(x: np.ndarray, y: np.ndarray, weights: np.ndarray) -> np.ndarray:
     return w
 
 
+def curve_loss(x: np.ndarray, y: np.ndarray, weights: np.ndarray, folds: int = 5) -> float:
+    """Weighted log loss on texts that the curve was not fitted on, one fold after another."""
+    fold, loss = np.arange(len(y)) % folds, 0.0
+    for i in range(folds):
+        w = fit_curve(x[fold != i], y[fold != i], weights[fold != i])
+        side = np.where(y[fold == i] == 1, -1, 1) * (x[fold == i] @ w)
+        loss += float(weights[fold == i] @ np.logaddexp(0, side))
+    return loss
+
+
 def fit_toxicity(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text",
                  label: str = "toxic", curve_docs: int = CURVE_DOCS) -> ToxicityModel:
-    """Count the words of all labelled documents but at most ``curve_docs`` of each class, which set the curve.
+    """Count the words of all labelled documents but at most ``curve_docs`` of each class, which set factor and curve.
 
     Rows without a label, an id or a text do not count. With one class only, or
     none, every score is the share of toxic labels (0 without any).
@@ -131,46 +156,53 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text:
     # At most 2 * curve_docs ids: small whatever the corpus.
     curve = F.broadcast(ordinary.union(toxic))
     texts = docs.select(F.col(key), F.col(text).alias("text")).filter("text is not null")
-    counted = texts.join(known.join(curve, key, "left_anti"), key)
-    model = ToxicityModel(class_gains(*word_counts(counted)), np.zeros(3))
-    held = score_differences(texts.join(curve, key), model, ["toxic"], "text").toPandas()
+    # Labels grow with the corpus, so they are never sent to every task whole.
+    counted = known.join(curve, key, "left_anti").hint("merge")
+    gains = class_gains(*word_counts(likely_in(texts, known, [key]).join(counted, key)))
+    held = curve_differences(texts.join(curve, key), gains).toPandas().sort_values(["hash", "words"])
     y = held["toxic"].to_numpy(float)
     if len(set(y)) < 2:
         share = shares.get(1, 0) / max(1, sum(shares.values()))
-        model.curve = np.array([0, 0, np.log(max(share, 1e-9) / max(1 - share, 1e-9))])
-        return model
+        return ToxicityModel(gains, 0.0, np.array([0, 0, np.log(max(share, 1e-9) / max(1 - share, 1e-9))]))
     # Weigh each class by its share of all labels, not of the fitted ones.
     weights = np.where(y == 1, shares[1] / y.sum(), shares[0] / (1 - y).sum())
-    model.curve = fit_curve(_features(held["difference"].to_numpy(), held["words"].to_numpy()), y,
-                            weights * len(y) / weights.sum())
-    return model
+    weights *= len(y) / weights.sum()
+    x = [_features(d, held["words"].to_numpy()) for d in np.stack(held["differences"]).T]
+    best = int(np.argmin([curve_loss(features, y, weights) for features in x]))
+    return ToxicityModel(gains, LEAST_GAINS[best], fit_curve(x[best], y, weights))
 
 
-def _scored(docs: DataFrame, model: ToxicityModel, keep: list[str], text: str, names: list, score) -> DataFrame:
-    ship_package(docs.sparkSession)
-    shared = docs.sparkSession.sparkContext.broadcast(model)
-    schema = StructType([*[docs.schema[c] for c in keep], *names])
+def curve_differences(texts: DataFrame, gains: np.ndarray) -> DataFrame:
+    """``toxic``, number of ``words`` and, for each of LEAST_GAINS, the difference of every text."""
+    shared = texts.sparkSession.sparkContext.broadcast(gains)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            columns = score(shared.value, *differences(shared.value, batch.column(len(keep))))
-            yield pa.RecordBatch.from_arrays([*batch.columns[:len(keep)], *map(pa.array, columns)], names=schema.names)
+            found = [differences(shared.value, least, batch.column(2)) for least in LEAST_GAINS]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), batch.column(1), pa.array(found[0][1]), pa.array(list(np.stack([d for d, _ in found], 1)),
+                                                                                  pa.list_(pa.float64()))],
+                names=["toxic", "hash", "words", "differences"])
 
-    return docs.select(*keep, F.col(text).alias("_text")).mapInArrow(run, schema)
-
-
-def score_differences(docs: DataFrame, model: ToxicityModel, keep: list[str], text: str) -> DataFrame:
-    names = [StructField("difference", DoubleType()), StructField("words", LongType())]
-    return _scored(docs, model, keep, text, names, lambda _, difference, words: (difference, words))
+    return texts.select(F.col("toxic").cast("long").alias("toxic"), F.xxhash64("text").alias("hash"), "text").mapInArrow(
+        run, "toxic long, hash long, words long, differences array<double>")
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, keep: list[str], text: str = "text",
                    name: str = "score") -> DataFrame:
     """The columns ``keep`` and each text's score; null and empty texts have the score of no evidence."""
-    def score(model: ToxicityModel, difference: np.ndarray, words: np.ndarray) -> tuple[np.ndarray]:
-        return (1 / (1 + np.exp(-np.clip(_features(difference, words) @ model.curve, -500, 500))),)
+    ship_package(docs.sparkSession)
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+    schema = StructType([*[docs.schema[c] for c in keep], StructField(name, DoubleType())])
 
-    return _scored(docs, model, keep, text, [StructField(name, DoubleType())], score)
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        model = shared.value
+        for batch in batches:
+            x = _features(*differences(model.gains, model.least, batch.column(len(keep))))
+            score = 1 / (1 + np.exp(-np.clip(x @ model.curve, -500, 500)))
+            yield pa.RecordBatch.from_arrays([*batch.columns[:len(keep)], pa.array(score)], names=schema.names)
+
+    return docs.select(*keep, F.col(text).alias("_text")).mapInArrow(run, schema)
 
 
 def held_out(key: str) -> Column:
