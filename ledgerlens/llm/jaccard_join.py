@@ -24,8 +24,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerlens.llm.components import connected_components
+from ledgerlens.llm.components import connected_components, written
 from ledgerlens.llm.grouping import gathered, sorted_groups
+from ledgerlens.llm.key_filter import likely_in
 from ledgerlens.llm.shingles import SHINGLE_WORDS, mix, shingle_sets
 from ledgerlens.session import scratch_path, ship_package
 
@@ -254,9 +255,10 @@ def find_links(docs: DataFrame, profiles: DataFrame, key: str, text: str, percen
 
     members = gathered(members, ["tile", "i", "j"])
     schema = members.drop("counts", "n_shingles").schema
-    wanted = members.select(*schema.names, "counts", "n_shingles").mapInArrow(search, schema)
+    wanted = written(members.select(*schema.names, "counts", "n_shingles").mapInArrow(search, schema), "set_partners")
     # Rows may share an id, so a set's text is known by its hash too.
     texts = docs.select(F.col(key).alias("id"), F.xxhash64(text).alias("text_hash"), F.col(text).alias("text"))
+    texts = likely_in(texts, wanted, ["text_hash"])
     rows = gathered(wanted.join(texts, ["id", "text_hash"]).drop("id", "text_hash"), ["tile", "i", "j"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
