@@ -1,10 +1,10 @@
 """Numbering rows in a global or per-group order without a single-task window.
 
-``row_number()`` over a window with no partition (or a very large partition)
-runs in one task. ``number_rows`` instead range-partitions on the order,
-materializes the sorted data once (reliable checkpoint in the shared folder),
-counts rows per (partition, group) and adds each partition's offset. Work and
-memory per task stay bounded by the partition size, not the group size.
+``row_number()`` over a window with no partition (or a very large one) runs in
+one task. ``number_rows`` cuts the order into ranges first: bounds come from a
+small sample of the order columns, each row finds its range by comparing, and a
+row's number is its place in the range after all rows of earlier ranges. Bounds
+decide how evenly work is spread, never the result, and nothing is stored.
 """
 
 from __future__ import annotations
@@ -12,40 +12,56 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..session import shared_dir
+# Sampled rows per range; more make the ranges more even.
+SAMPLE_PER_RANGE = 20
+MAX_RANGES = 1_000
 
-# Largest offsets table that is broadcast to every task.
-BROADCAST_MAX_ROWS = 200_000
 
+def nulls_last(column: str) -> list[Column]:
+    """Order parts for a column in rising order with nulls at the end."""
+    return [F.col(column).isNull(), F.col(column)]
 
-def number_rows(df: DataFrame, order: list, partition_by: list | tuple = (),
-                col: str = "rank", num_partitions: int | None = None) -> DataFrame:
+
+def falling(column: str) -> list[Column]:
+    """Order parts for a numeric column in falling order with nulls at the end."""
+    return [F.col(column).isNull(), -F.col(column)]
+
+
+def order_ranges(df: DataFrame, key: Column, ranges: int) -> Column:
+    """The number of the range of ``key`` (a struct) that a row falls into.
+
+    The sample is the rows with the lowest hashes of the key: at most
+    ``ranges * SAMPLE_PER_RANGE`` of them are sorted, whatever the table.
+    """
+    sample = df.select(key.alias("k")).orderBy(F.xxhash64("k"), "k").limit(ranges * SAMPLE_PER_RANGE)
+    ordered = sample.agg(F.array_sort(F.collect_list("k")).alias("all"))
+    bounds = ordered.select(F.to_json(F.filter("all", lambda _, i: (i % SAMPLE_PER_RANGE == 0) & (i > 0))).alias("b"))
+    kind = ordered.schema["all"].dataType.simpleString()
+    # Any row is comparable with the bounds, also one whose parts are null.
+    return F.size(F.filter(F.from_json(F.lit(bounds.first()["b"]), kind), lambda b: b <= key))
+
+
+def number_rows(df: DataFrame, order: list, partition_by: list | tuple = (), col: str = "rank",
+                num_ranges: int | None = None) -> DataFrame:
     """Add ``col`` = 1..n in ``order`` within each ``partition_by`` group.
 
-    ``order`` must end in a unique tie-breaker for a deterministic result.
-    Elements may be column names or sort-order Columns (``desc_nulls_last()``).
+    ``order`` holds column names or expressions, each rising with nulls first
+    (see ``nulls_last`` and ``falling`` for others). It must end in a unique
+    tie-breaker for a deterministic result. ``df`` is read three times, twice for
+    its order columns only, so write an expensive one first.
     """
-    spark = df.sparkSession
-    shared_dir(spark)  # checkpoint folder must be set
-    groups = [F.col(c) if isinstance(c, str) else c for c in partition_by]
-    keys = groups + [F.col(c) if isinstance(c, str) else c for c in order]
-    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    group_names = [c if isinstance(c, str) else None for c in partition_by]
-    if any(g is None for g in group_names):
-        raise ValueError("partition_by must be column names")
-    staged = (df.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
-                .withColumn("_pid", F.spark_partition_id())
-                .withColumn("_mid", F.monotonically_increasing_id())
-                .checkpoint(eager=True))
-    counts = staged.groupBy("_pid", *group_names).agg(
-        F.count(F.lit(1)).alias("_n"), F.min("_mid").alias("_first"))
-    before = Window.partitionBy(*group_names).orderBy("_pid").rowsBetween(
-        Window.unboundedPreceding, -1)
-    counts = (counts.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0)))
-                    .select("_pid", *group_names, "_offset", "_first").cache())
-    # One row per (partition, group present in it): at most partitions + groups
-    # rows. Broadcast it only after checking that bound; else join by shuffle.
-    small = counts.count() <= BROADCAST_MAX_ROWS
-    out = staged.join(F.broadcast(counts) if small else counts, ["_pid", *group_names], "inner")
-    rank: Column = F.col("_offset") + (F.col("_mid") - F.col("_first")) + 1
-    return out.withColumn(col, rank.cast("bigint")).drop("_pid", "_mid", "_offset", "_first", "_n")
+    ranges = min(num_ranges or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), MAX_RANGES)
+    parts = [*map(F.col, partition_by), *(F.col(c) if isinstance(c, str) else c for c in order)]
+    key = F.struct(*[c.alias(f"k{i}") for i, c in enumerate(parts)])
+    ranged = df.withColumn("_key", key)
+    ranged = ranged.withColumn("_range", order_ranges(df, key, ranges))
+    groups = [F.col(c) for c in partition_by]
+    before = Window.partitionBy(*groups).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    # One row per range and group that has rows in it.
+    offsets = ranged.groupBy(*groups, "_range").agg(F.count(F.lit(1)).alias("_n")).select(
+        F.struct(*groups, "_range").alias("_at"), F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
+    at = F.struct(*groups, "_range")
+    place = F.row_number().over(Window.partitionBy(*groups, "_range").orderBy("_key"))
+    numbered = ranged.withColumn("_place", place).withColumn("_at", at).join(offsets, "_at")
+    return numbered.withColumn(col, (F.col("_offset") + F.col("_place")).cast("bigint")).select(
+        *[c for c in df.columns if c != col], col)

@@ -15,7 +15,6 @@ from ..functions import jsonv
 from ..functions.amounts import AMOUNT_TYPE, amount_from_stage_sql, amount_text_stage_sql, clean_amount_j
 from ..functions.ranking import number_rows
 from ..functions.text import utrim, utrim_sql
-from .responses import unique_responses
 
 # Keys that may hold the record array of a list body, in the order searched.
 RECORD_ARRAY_KEYS = ("items", "results", "content", "contents", "rows", "data")
@@ -38,16 +37,13 @@ AMOUNT_COLUMNS = tuple(c for _, c in AMOUNT_FIELDS)
 PACKED_COLUMNS = TEXT_COLUMNS + AMOUNT_COLUMNS + (
     "profile_url", "data_from_page", "data_retreive_at", "data_retrieve_approch")
 
+LINEAGE_COLUMNS = PACKED_COLUMNS[-3:]
+
 # Source ranks: earlier ranks win the per-run dedup.
 RANK_UI_TABLE, RANK_UI_LINK, RANK_PASSIVE, RANK_PROBE, RANK_REPLAY = 0, 1, 2, 3, 4
 CHANNEL_RANK = {"passive": RANK_PASSIVE, "probe": RANK_PROBE, "replay": RANK_REPLAY}
 
 
-def origin_of(url: Column) -> Column:
-    """scheme://host of a URL, used as the default site base for profile links."""
-    return F.regexp_extract(url, r"^([a-zA-Z][a-zA-Z0-9+.-]*://[^/?#]+)", 1)
-
-
 def _first_record_array_sql(v: str) -> str:
     """SQL: the record array of a parsed body as ``array<variant>``, or null."""
     def starts_with_object(a):
@@ -85,11 +81,19 @@ def explode_list_records(responses: DataFrame, body_col: str = "body",
     return out.selectExpr(*PASS_COLUMNS, "pos", *[f"_r.{c} AS {c}" for c in ["rec", *fields]])
 
 
+def without_copies(rows: DataFrame) -> DataFrame:
+    """Rows taken from list bodies, less those of responses that landed twice.
+
+    Copies are removed here rather than among the responses: what a job needs of
+    a body is much smaller than the body, and only that moves.
+    """
+    return rows.dropDuplicates(["run_id", "seq", "pos"])
+
+
 def explode_list_payloads(responses: DataFrame) -> DataFrame:
     """Explode list-page bodies into one raw record (JSON text) per company object."""
-    recs = explode_list_records(unique_responses(responses))
-    return recs.select("run_id", "seq", F.col("pos").cast("int").alias("pos"), "page",
-                       F.to_json("rec").alias("record"))
+    return without_copies(explode_list_records(responses).select(
+        "run_id", "seq", F.col("pos").cast("int").alias("pos"), "page", F.to_json("rec").alias("record")))
 
 
 # Raw record fields read by the normalization, staged once per record as JSON text.
@@ -175,33 +179,32 @@ NORMALIZED_COLUMNS = ("run_id", "seq", "pos") + TEXT_COLUMNS + AMOUNT_COLUMNS +
 
 def normalize_companies(responses: DataFrame, base_url: str | None = None) -> DataFrame:
     """Company rows of all 200-status list bodies, in the packed column layout."""
-    recs = explode_list_records(unique_responses(responses), fields=RAW_FIELDS)
-    out = normalize_records(recs, base_url)
-    return out.select(*[F.col(c).cast("int") if c == "pos" else F.col(c) for c in NORMALIZED_COLUMNS])
+    out = normalize_records(explode_list_records(responses, fields=RAW_FIELDS), base_url)
+    return without_copies(out.select(*[F.col(c).cast("int").alias(c) if c == "pos" else F.col(c) for c in NORMALIZED_COLUMNS]))
 
 
 def clean_amounts(responses: DataFrame) -> DataFrame:
     """Type each list record's raw money fields as decimal(24,4); junk becomes null."""
     names = {"capAmt": "cap_amt", "totalIncome": "total_income", "netProfit": "net_profit",
              "totalAsset": "total_asset", "totalEquity": "total_equity"}
-    recs = explode_list_records(unique_responses(responses), fields={"_" + k: k for k in names})
-    df = recs
-    return df.select("run_id", "seq", F.col("pos").cast("int").alias("pos"),
-                     *[clean_amount_j(F.col("_" + k), F.col("rec"), k).alias(v) for k, v in names.items()])
+    recs = explode_list_records(responses, fields={"_" + k: k for k in names})
+    return without_copies(recs.select(
+        "run_id", "seq", F.col("pos").cast("int").alias("pos"),
+        *[clean_amount_j(F.col("_" + k), F.col("rec"), k).alias(v) for k, v in names.items()]))
 
 
 def api_sightings(responses: DataFrame, base_url: str | None = None) -> DataFrame:
     """Normalized API sightings with lineage: every company row of 200-status list bodies.
 
-    Adds source_rank (by channel), data_from_page, data_retreive_at and
-    data_retrieve_approch (api_replay).
+    Adds source_rank (by channel; null for a channel that ingestion does not
+    use), data_from_page, data_retreive_at and data_retrieve_approch
+    (api_replay). Rows of responses that landed twice are there twice; see
+    ``without_copies``.
     """
-    recs = explode_list_records(unique_responses(responses), fields=RAW_FIELDS)
-    out = normalize_records(recs, base_url)
+    out = normalize_records(explode_list_records(responses, fields=RAW_FIELDS), base_url)
     rank = F.coalesce(*[F.when(F.col("channel") == ch, F.lit(r)) for ch, r in CHANNEL_RANK.items()])
-    out = out.withColumn("_rank", rank).filter(F.col("_rank").isNotNull())
     return out.select(
-        "run_id", F.col("_rank").alias("source_rank"), "channel", "seq", F.col("pos").cast("int").alias("pos"),
+        "run_id", rank.alias("source_rank"), "channel", "seq", F.col("pos").cast("int").alias("pos"),
         *TEXT_COLUMNS, *AMOUNT_COLUMNS, "profile_url",
         F.col("page").cast("int").alias("data_from_page"),
         F.date_trunc("second", "captured_at").cast("timestamp_ntz").alias("data_retreive_at"),
@@ -226,27 +229,25 @@ def stamp_lineage(api: DataFrame, ui: DataFrame) -> DataFrame:
     return api.select(*cols).unionByName(ui.select(*cols))
 
 
-def union_sources(api: DataFrame, ui: DataFrame, runs: DataFrame) -> DataFrame:
+def union_sources(api: DataFrame, ui: DataFrame, runs: DataFrame, passive_lineage: bool = False) -> DataFrame:
     """Stack UI, passive, probe and replay sightings of each run with a source rank.
 
     Bag union, nothing deduplicated. UI rows are dropped for runs whose filter
     had to be rebuilt; probe rows count only when the run's filters were
-    active; passive rows carry no lineage.
+    active; rows of unknown channels don't count. Passive rows carry no lineage
+    unless ``passive_lineage`` is set.
     """
     flags = runs.select("run_id", "filter_rebuilt", "filters_active")
     ui_kept = (ui.join(flags, "run_id", "left")
                  .filter(~F.coalesce(F.col("filter_rebuilt"), F.lit(False)))
                  .drop("filter_rebuilt", "filters_active"))
-    api_flags = api.join(flags, "run_id", "left")
+    api_flags = api.filter(F.col("source_rank").isNotNull()).join(flags, "run_id", "left")
     api_kept = api_flags.filter(
         (F.col("source_rank") != RANK_PROBE) | F.coalesce(F.col("filters_active"), F.lit(False))
     ).drop("filter_rebuilt", "filters_active")
-    passive = F.col("source_rank") == RANK_PASSIVE
-    api_kept = api_kept.withColumns({
-        "data_from_page": F.when(~passive, F.col("data_from_page")),
-        "data_retreive_at": F.when(~passive, F.col("data_retreive_at")),
-        "data_retrieve_approch": F.when(~passive, F.col("data_retrieve_approch")),
-    })
+    if not passive_lineage:
+        stamped = F.col("source_rank") != RANK_PASSIVE
+        api_kept = api_kept.withColumns({c: F.when(stamped, F.col(c)) for c in LINEAGE_COLUMNS})
     return ui_kept.unionByName(api_kept, allowMissingColumns=True)
 
 

@@ -9,12 +9,12 @@ from ..functions import jsonv
 from ..functions.amounts import clean_amount_text
 from ..functions.html import page_rows
 from ..functions.text import utrim
-from .listing import AMOUNT_COLUMNS, TEXT_COLUMNS, origin_of
+from .listing import AMOUNT_COLUMNS, TEXT_COLUMNS
 
 PAGE_SIZE = 10
 
 
-def extract_html_companies(html_pages: DataFrame, base_url: str | None = None) -> DataFrame:
+def extract_html_companies(html_pages: DataFrame) -> DataFrame:
     """Company sightings of saved result pages: table rows and sparse profile-link rows.
 
     Table cells 2..13 give the first twelve packed columns (amount commas
@@ -23,7 +23,7 @@ def extract_html_companies(html_pages: DataFrame, base_url: str | None = None) -
     numbers the rows of one kind within the page from 0.
     """
     pages = html_pages.dropDuplicates(["run_id", "seq"])
-    rows = pages.select("run_id", "seq", "page", "url", "captured_at",
+    rows = pages.select("run_id", "seq", "page", "captured_at",
                         F.explode(page_rows(F.col("html"))).alias("r"))
     cells = F.col("r.cells")
     is_table = F.col("r.kind") == "table"
@@ -39,11 +39,8 @@ def extract_html_companies(html_pages: DataFrame, base_url: str | None = None) -
             cols[name] = F.when(is_table, cell(2 + i)).otherwise(F.lit(""))
     for j, name in enumerate(AMOUNT_COLUMNS):
         cols[name] = F.when(is_table, clean_amount_text(F.get(cells, 9 + j)))
-    base = F.lit(base_url) if base_url else origin_of(F.col("url"))
-    out = rows.withColumns(cols)
-    out = out.withColumn("profile_url", F.when(
-        ~is_table, F.concat(base, F.lit("/company/profile/"), F.get(cells, 0))).otherwise(F.lit("")))
-    return out.drop("r", "url")
+    cols["profile_url"] = F.lit("")
+    return rows.withColumns(cols).drop("r")
 
 
 def _positive_int(text: Column) -> Column:

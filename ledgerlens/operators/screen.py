@@ -13,11 +13,10 @@ import math
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..functions.ranking import number_rows
+from ..functions.ranking import falling, nulls_last, number_rows
 from ..functions.text import utrim
 
 PAGE_SIZE = 10
@@ -201,9 +200,11 @@ def screen_matches(registry: DataFrame, code_labels: DataFrame, spec: ScreenSpec
     """Registry rows passing keyword, facets and ranges. Unknown provinces raise;
     other unknown labels match nothing."""
     spark = registry.sparkSession
-    codes = _codes_by_dimension(resolve_codes(spec_labels(spark, spec), code_labels))
-    known = {(r.dimension, r.code) for r in code_labels.select("dimension", "code").distinct().collect()}
-    codes = {dim: {v for v in values if (dim, v) in known} for dim, values in codes.items()}
+    resolved = resolve_codes(spec_labels(spark, spec), code_labels)
+    # An unknown label keeps its list in force but stands for no code, even if it looks like one.
+    known = resolved.join(code_labels.select("dimension", "label").distinct(), ["dimension", "label"], "left_semi")
+    found = _codes_by_dimension(known)
+    codes = {dim: found.get(dim, set()) for dim in _codes_by_dimension(resolved)}
     return _apply(registry, keyword_predicate(spec.search_term), facet_predicate(codes),
                   range_predicate(spec.bounds()))
 
@@ -211,8 +212,7 @@ def screen_matches(registry: DataFrame, code_labels: DataFrame, spec: ScreenSpec
 def screen_companies(registry: DataFrame, code_labels: DataFrame, spec: ScreenSpec) -> DataFrame:
     """Matching companies ranked by province, then ID (code points, nulls first)."""
     hits = screen_matches(registry, code_labels, spec).select(*SCREEN_OUTPUT)
-    ranked = number_rows(hits, [F.col("province").asc_nulls_first(),
-                                F.col("juristic_id").asc_nulls_first()])
+    ranked = number_rows(hits, ["province", "juristic_id"])
     return ranked.select("rank", *SCREEN_OUTPUT)
 
 
@@ -228,9 +228,8 @@ def sort_order(sort_label: str | None) -> list:
     order = []
     if spec:
         column, desc = spec
-        order.append(F.col(column).desc_nulls_last() if desc else F.col(column).asc_nulls_last())
-    order.append(F.col("juristic_id").asc_nulls_last())
-    return order
+        order += falling(column) if desc else nulls_last(column)
+    return order + nulls_last("juristic_id")
 
 
 def sort_companies(registry: DataFrame, sort_label: str | None) -> DataFrame:
@@ -238,10 +237,6 @@ def sort_companies(registry: DataFrame, sort_label: str | None) -> DataFrame:
     return number_rows(registry, sort_order(sort_label)).select("rank", "juristic_id")
 
 
-# Largest page slice answered with a top-k instead of numbering every row.
-TOP_K_MAX_ROWS = 100_000
-
-
 def last_page_wanted(pages: int, cap: int = DEFAULT_PAGE_CAP) -> int:
     if pages > 0:
         return pages
@@ -261,13 +256,7 @@ def paginate_companies(registry: DataFrame, sort_label: str | None, pages: int =
     end = last_page_wanted(pages, cap)
     slim = registry.select("juristic_id", *{c for c, _ in SORT_LABELS.values()})
     order = sort_order(sort_label)
-    if end * PAGE_SIZE <= TOP_K_MAX_ROWS:
-        # A bounded slice: a top-k (TakeOrderedAndProject) keeps only the
-        # first end x 10 rows per task, then numbers that small result.
-        top = slim.orderBy(*order).limit(end * PAGE_SIZE)
-        ranked = top.withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("bigint"))
-    else:
-        ranked = number_rows(slim, order)
+    ranked = number_rows(slim, order)
     page = F.ceil(F.col("rank") / PAGE_SIZE).cast("int")
     out = ranked.select(page.alias("page"), "rank", "juristic_id").filter(F.col("page") <= end)
     if resume_from and resume_from > 1:

@@ -64,7 +64,7 @@ def verify_export_filter(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def compare_ui_api_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     d = Landed(spark, data_dir)
-    api = L.api_sightings(d.responses_of("list")).filter(F.col("source_rank") == L.RANK_REPLAY)
+    api = L.without_copies(L.api_sightings(d.responses_of("list"))).filter(F.col("source_rank") == L.RANK_REPLAY)
     ui = L.ui_sightings(P.extract_html_companies(d.html_pages)).filter(F.col("source_rank") == L.RANK_UI_TABLE)
     return K.compare_ui_api_rows(api, ui)
 

@@ -9,26 +9,29 @@ from ..operators import listing as L
 from ..operators import pages as P
 from ..operators import envelopes as E
 from ..operators import responses as R
-from ..session import scratch_path
+from ..session import scratch_path, written
 from ..sources import sinks
 from .common import Landed
 
 
 def api_rows(d: Landed, base_url=None) -> DataFrame:
-    """Lineage-stamped API sightings of the list runs' 200-status bodies."""
+    """Lineage-stamped API sightings of the list runs' 200-status bodies, as they landed."""
     return L.api_sightings(d.responses_of("list"), base_url)
 
 
-def ui_rows(d: Landed, base_url=None) -> DataFrame:
+def ui_rows(d: Landed) -> DataFrame:
     """Lineage-stamped sightings of the saved UI result pages."""
-    return L.ui_sightings(P.extract_html_companies(d.html_pages, base_url))
+    return L.ui_sightings(P.extract_html_companies(d.html_pages))
 
 
-_api, _ui = api_rows, ui_rows
+def parsed_api_rows(d: Landed) -> DataFrame:
+    """API sightings, each counted once, written once for jobs that read them several times."""
+    return written(L.without_copies(api_rows(d)), "parsed_sightings")
 
 
-def sightings(d: Landed, base_url=None) -> DataFrame:
-    return L.union_sources(api_rows(d, base_url), ui_rows(d, base_url), d.runs)
+def sightings(d: Landed) -> DataFrame:
+    """Sightings of all sources; rows of responses that landed twice are there twice."""
+    return L.union_sources(api_rows(d), ui_rows(d), d.runs)
 
 
 def classify_responses(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,7 +52,7 @@ def clean_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stamp_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
     d = Landed(spark, data_dir)
-    return L.stamp_lineage(_api(d), _ui(d))
+    return L.stamp_lineage(L.without_copies(api_rows(d)), ui_rows(d))
 
 
 def extract_html_companies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,7 +62,8 @@ def extract_html_companies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def union_sources(spark: SparkSession, data_dir: str) -> DataFrame:
-    out = sightings(Landed(spark, data_dir))
+    d = Landed(spark, data_dir)
+    out = L.union_sources(L.without_copies(api_rows(d)), ui_rows(d), d.runs)
     return out.select("run_id", "source_rank", "seq", "pos", "juristic_id", "company_name",
                       "profile_url", "data_from_page")
 
@@ -73,12 +77,13 @@ def dedup_companies(spark: SparkSession, data_dir: str) -> DataFrame:
 def choose_page_source(spark: SparkSession, data_dir: str, allow_ui: bool = True,
                        force_ui: bool = False) -> DataFrame:
     d = Landed(spark, data_dir)
-    return L.choose_page_source(_api(d), _ui(d), allow_ui, force_ui)
+    return L.choose_page_source(parsed_api_rows(d), ui_rows(d), allow_ui, force_ui)
 
 
 def order_for_export(spark: SparkSession, data_dir: str) -> DataFrame:
     d = Landed(spark, data_dir)
-    companies = L.dedup_companies(sightings(d))
+    columns = ["run_id", "key", "province", "juristic_id", "source_rank", "seq", "pos"]
+    companies = written(L.dedup_companies(sightings(d)).select(*columns), "companies_to_order")
     return L.order_for_export(companies, d.runs).select("run_id", "key", "export_rank")
 
 
@@ -119,8 +124,8 @@ def ingest_company_list(spark: SparkSession, data_dir: str, base_url: str | None
     responses = E.open_bodies(d.responses.join(kept, "run_id", "left_semi"),
                               E.rank_keys(d.table("tokens"))).checkpoint()
     api = L.api_sightings(responses, base_url)
-    ui = L.ui_sightings(P.extract_html_companies(d.html_pages.join(kept, "run_id", "left_semi"), base_url))
-    companies = L.dedup_companies(L.union_sources(api, ui, d.runs)).select(*INGEST_COLUMNS)
+    ui = L.ui_sightings(P.extract_html_companies(d.html_pages.join(kept, "run_id", "left_semi")))
+    companies = L.dedup_companies(L.union_sources(api, ui, d.runs, passive_lineage=True)).select(*INGEST_COLUMNS)
     out = output_dir or scratch_path(spark, "ingest_company_list")
     companies.write.mode("overwrite").parquet(f"{out}/companies")
     table = spark.read.parquet(f"{out}/companies")

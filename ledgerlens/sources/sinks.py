@@ -46,16 +46,19 @@ def packed_frame(companies: DataFrame, keep=()) -> DataFrame:
 
 
 def write_packed_csv(companies: DataFrame, path: str, single_file: bool = False,
-                     mode: str = "overwrite", partition_by=()) -> str:
+                     mode: str = "overwrite", partition_by=(), keep_others: bool = False) -> str:
     """Write the packed CSV: a U+FEFF byte-order mark before the header, UTF-8,
     CRLF lines, doubled quotes, nulls as empty fields. ``partition_by`` writes
-    one folder per value (such as one per run). Returns the path."""
+    one folder per value (such as one per run); with ``keep_others``, only the
+    folders that the rows belong to are replaced. Returns the path."""
     df = packed_frame(companies, keep=list(partition_by))
     if single_file:
         df = df.coalesce(1)
     writer = df.write.mode(mode).options(**CSV_OPTIONS)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
+    if keep_others:
+        writer = writer.option("partitionOverwriteMode", "dynamic")
     writer.csv(path)
     return path
 

@@ -8,10 +8,13 @@ from pyspark.sql import SparkSession
 sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
 
 
+from ledgerlens.session import DEFAULT_CONF
+
+
 @pytest.fixture(scope="session")
 def spark():
     scratch = tempfile.mkdtemp(prefix="ledgerlens-tests-")
-    session = (SparkSession.builder.master("local[4]")
+    session = (SparkSession.builder.master("local[4]").config(map=DEFAULT_CONF)
                .config("spark.sql.shuffle.partitions", "4")
                .config("spark.ui.enabled", "false")
                .config("spark.ui.showConsoleProgress", "false")

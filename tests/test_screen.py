@@ -16,12 +16,25 @@ def rows(df):
     return sorted(tuple(r) for r in df.collect())
 
 
-def test_top_k_and_numbered_pages_agree(registry, monkeypatch):
-    top_k = S.paginate_companies(registry, "รายได้รวม", pages=3)
-    monkeypatch.setattr(S, "TOP_K_MAX_ROWS", 0)
-    numbered = S.paginate_companies(registry, "รายได้รวม", pages=3)
-    assert rows(top_k) == rows(numbered)
-    assert top_k.count() == 30
+@pytest.mark.parametrize("label", list(S.SORT_LABELS))
+def test_pages_follow_a_plain_sort(registry, label):
+    column, falls = S.SORT_LABELS[label]
+    table = registry.select("juristic_id", column).collect()
+    known = sorted((r for r in table if r[1] is not None), key=lambda r: r[0])
+    known.sort(key=lambda r: r[1], reverse=falls)
+    ids = [r[0] for r in known + sorted(r for r in table if r[1] is None)]
+    got = S.paginate_companies(registry, label, pages=3)
+    assert rows(got) == [(i // 10 + 1, i + 1, juristic_id) for i, juristic_id in enumerate(ids[:30])]
+
+
+def test_unknown_labels_match_nothing(spark, sf_dir, registry):
+    labels = spark.read.parquet(os.path.join(sf_dir, "code_labels.parquet"))
+    # "1" is the code of a status, but no label.
+    assert registry.filter("status_code = '1'").count() > 0
+    assert S.screen_matches(registry, labels, S.ScreenSpec(statuses=["1"])).count() == 0
+    known = labels.filter("dimension = 'status' and code = '1'").first()["label"]
+    both = S.screen_matches(registry, labels, S.ScreenSpec(statuses=["1", known])).count()
+    assert both == registry.filter("status_code = '1'").count()
 
 
 def test_resume_keeps_first_page(registry):
