@@ -29,6 +29,10 @@ class Landed:
     def runs(self) -> DataFrame:
         return self.table("runs")
 
+    @cached_property
+    def run_kinds(self) -> DataFrame:
+        return self.table("run_kinds")
+
     @cached_property
     def list_runs(self) -> DataFrame:
         return self.runs.filter(F.col("kind") == "list")
@@ -38,7 +42,7 @@ class Landed:
         return self.table("responses")
 
     def responses_of(self, kind: str) -> DataFrame:
-        return responses_of_kind(self.responses, kind, self.runs)
+        return responses_of_kind(self.responses, kind, self.run_kinds)
 
     def unique_responses_of(self, kind: str) -> DataFrame:
         """Responses of one run kind with landed copies collapsed."""

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import market as M
+from ..operators import stocks
 from ..operators.reports import quote_reports
 from ..session import scratch_path
 from ..sources import sinks
@@ -72,6 +73,12 @@ def trading_history_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return M.trading_history_summary(_securities(spark, data_dir))
 
 
+def build_stock_screen(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per stock to compare it with others."""
+    return stocks.build_stock_screen(security_profiles(spark, data_dir), market_snapshots(spark, data_dir),
+                                     Landed(spark, data_dir).table("trades"))
+
+
 # Reference SQL (DuckDB dialect) for the daily candles: Bangkok days start at
 # 17:00 UTC; open and close break ties on trade_id.
 BUILD_CANDLES_SQL = """

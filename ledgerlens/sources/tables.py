@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 TABLES = (
     "runs", "responses", "requests", "tokens", "html_pages", "page_log",
     "registry", "code_labels", "bundle_files", "quote_docs", "trades",
-    "questions", "documents",
+    "questions", "documents", "sealed_responses", "sealed_tokens", "run_kinds",
 )
 
 # Columns that identify a landed row; rows equal on these are copies of one
@@ -23,6 +23,8 @@ COPY_KEYS = {
     "requests": ("run_id", "seq"),
     "tokens": ("run_id", "seq"),
     "html_pages": ("run_id", "seq"),
+    "sealed_responses": ("run_id", "seq"),
+    "sealed_tokens": ("run_id", "seq"),
     "page_log": ("run_id", "page"),
     "trades": ("trade_id",),
     "code_labels": ("dimension", "label"),
@@ -45,14 +47,6 @@ def read_unique(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return df.dropDuplicates(list(keys)) if keys else df
 
 
-def responses_of_kind(responses: DataFrame, kind: str, runs: DataFrame | None = None) -> DataFrame:
-    """Responses of runs of one kind (``list``, ``dossier``, ``security``, ``search``).
-
-    For list runs the ``runs`` table is authoritative when given; other kinds
-    are recognised by the collector's run-id naming.
-    """
-    if kind == "list" and runs is not None:
-        ids = runs.filter(F.col("kind") == "list").select("run_id")
-        return responses.join(ids, "run_id", "left_semi")
-    prefix = {"security": "run-sec-"}.get(kind, f"run-{kind}-")
-    return responses.filter(F.col("run_id").startswith(prefix))
+def responses_of_kind(responses: DataFrame, kind: str, run_kinds: DataFrame) -> DataFrame:
+    """Responses of runs of one kind (``list``, ``dossier``, ``security``, ``search``)."""
+    return responses.join(run_kinds.filter(F.col("kind") == kind).select("run_id"), "run_id", "left_semi")
