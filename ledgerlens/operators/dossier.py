@@ -14,10 +14,10 @@ from pyspark.sql import functions as F
 from ..functions import jsonv
 from ..functions.amounts import AMOUNT_TYPE, clean_amount_j
 from ..functions.text import utrim
+from .envelopes import is_envelope
 from .responses import BLOCK_MARKERS, body_kind, url_path
 
 PROFILE_SECTIONS = ("profile", "committees", "sign_committees", "mergers")
-ENVELOPE_KEYS = ("kid", "salt", "iv", "ct")
 BUDDHIST_OFFSET = 543
 DEFAULT_AS_OF_YEAR = 2569
 YEARS_BACK = 7
@@ -28,14 +28,6 @@ PROFILE_EXPECTED = ("profile", "committees", "committee_signs", "mergers")
 YEARLY_EXPECTED = ("balancesheet", "submit")
 
 
-def is_envelope(v: Column) -> Column:
-    """An object carrying all four envelope fields."""
-    cond = jsonv.is_object(v)
-    for k in ENVELOPE_KEYS:
-        cond = cond & jsonv.get(v, k).isNotNull()
-    return F.coalesce(cond, F.lit(False))
-
-
 # --- bundles -----------------------------------------------------------------
 
 def assemble_company_bundles(routed: DataFrame) -> DataFrame:

@@ -119,10 +119,7 @@ def ingest_company_list(spark: SparkSession, data_dir: str, base_url: str | None
     """
     d = Landed(spark, data_dir)
     kept = d.list_runs.filter(F.col("responses_kept")).select("run_id")
-    # Opened bodies are materialized once in the shared folder: this cuts the
-    # lineage before the JSON normalization and survives executor loss.
-    responses = E.open_bodies(d.responses.join(kept, "run_id", "left_semi"),
-                              E.rank_keys(d.table("tokens"))).checkpoint()
+    responses = E.open_bodies(d.responses.join(kept, "run_id", "left_semi"), E.rank_keys(d.table("tokens")))
     api = L.api_sightings(responses, base_url)
     ui = L.ui_sightings(P.extract_html_companies(d.html_pages.join(kept, "run_id", "left_semi")))
     companies = L.dedup_companies(L.union_sources(api, ui, d.runs, passive_lineage=True)).select(*INGEST_COLUMNS)
