@@ -31,12 +31,11 @@ ENTRIES = 256
 ROUNDS = 4
 SCALE = 1024
 
-# So many neighbours of a list are measured at once, for so many vectors.
-STEP = 8
-BATCH_VECTORS = 4096
+# So many vectors are searched at once.
+BATCH_VECTORS = 10_000
 
-# Components are cut off at this size, so that no sum of squares overflows.
-LARGEST = 1 << 27
+# Components are cut off at this size, 8,192 before scaling, so that floats hold all distances exactly.
+LARGEST = 1 << 23
 
 
 class NeighbourLists:
@@ -47,6 +46,7 @@ class NeighbourLists:
         apart = np.stack([((self.entries - e) ** 2).sum(axis=1) for e in self.entries])
         self.order = np.argsort(apart, axis=1, kind="stable")
         self.apart = np.take_along_axis(apart, self.order, axis=1)
+        self.squares = (self.entries ** 2).sum(axis=1)
         # A search starts at the entry with the nearest sum of components.
         sums = self.entries.sum(axis=1)
         self.by_sum = np.argsort(sums, kind="stable")
@@ -57,28 +57,28 @@ class NeighbourLists:
         size, rows = len(self.entries), np.arange(len(points))
         at = self.by_sum[np.minimum(np.searchsorted(self.sums, points.sum(axis=1)), size - 1)]
         best = ((points - self.entries[at]) ** 2).sum(axis=1)
+        squares = (points ** 2).sum(axis=1)
         seen = np.zeros((len(points), size), bool)
         seen[rows, at] = True
-        place = np.zeros(len(points), np.int64)
         while len(rows):
-            reach = place[rows, None] + np.arange(STEP)
-            inside = reach < size
-            reach = np.minimum(reach, size - 1)
-            near = self.order[at[rows, None], reach]
-            # Distances are squared, so twice as far is four times as much.
-            inside &= self.apart[at[rows, None], reach] <= 4 * best[rows, None]
-            new = inside & ~seen[rows[:, None], near]
-            i, j = np.nonzero(new)
-            found = np.full(near.shape, np.inf)
-            found[i, j] = ((points[rows[i]] - self.entries[near[i, j]]) ** 2).sum(axis=1)
-            seen[rows[i], near[i, j]] = True
-            least = found.min(axis=1)
-            first = np.where(found == least[:, None], near, size).min(axis=1)
-            better = (least < best[rows]) | ((least == best[rows]) & (first < at[rows]))
-            moved = rows[better]
-            at[moved], best[moved], place[moved] = first[better], least[better], 0
-            place[rows[~better]] += STEP
-            rows = rows[better | inside[:, -1]]
+            # Vectors at the same entry read its list together.
+            order = np.argsort(at[rows], kind="stable")
+            nearer = []
+            for own in np.split(rows[order], np.flatnonzero(np.diff(at[rows[order]])) + 1):
+                entry = at[own[0]]
+                # Distances are squared, so twice as far is four times as much.
+                near = self.order[entry, :np.searchsorted(self.apart[entry], 4 * best[own].max(), side="right")]
+                near = near[~seen[own[:, None], near].all(axis=0)]
+                if len(near):
+                    seen[own[:, None], near] = True
+                    found = self.squares[near] + squares[own, None] - 2 * points[own] @ self.entries[near].T
+                    least = found.min(axis=1)
+                    first = np.where(found == least[:, None], near, size).min(axis=1)
+                    better = (least < best[own]) | ((least == best[own]) & (first < at[own]))
+                    moved = own[better]
+                    at[moved], best[moved] = first[better], least[better]
+                    nearer.append(moved)
+            rows = np.concatenate(nearer) if nearer else rows[:0]
         return at, best
 
 
