@@ -153,8 +153,13 @@ STATEMENT_FIELDS = {
     "_assets": "assets", "_totalAsset": "totalAsset", "_totalAssetsPlural": "totalAssets",
     "_equity": "equity", "_equityLower": "totalequity", "_totalEquity": "totalEquity",
     "_dte": "debtToEquity", "_npm": "netProfitMargin", "_roa": "returnOnAsset", "_roe": "returnOnEquity",
+    "_dta": "debtToAsset", "_current": "currentRatio", "_gpm": "grossProfitMargin", "_opm": "operatingProfitMargin",
 }
 
+# Ratios of a statement as filed; those of EXTRA_RATIOS go into documents and reports only.
+EXTRA_RATIOS = ("debt_to_asset", "current_ratio", "gross_profit_margin", "operating_profit_margin")
+RATIOS = ("debt_to_equity", "net_profit_margin", "return_on_asset", "return_on_equity") + EXTRA_RATIOS
+
 
 def _year_key(*names) -> Column:
     out = None
@@ -188,7 +193,11 @@ def yearly_financials(routed: DataFrame) -> DataFrame:
         _double("_dte").alias("debt_to_equity"),
         _double("_npm").alias("net_profit_margin"),
         _double("_roa").alias("return_on_asset"),
-        _double("_roe").alias("return_on_equity"))
+        _double("_roe").alias("return_on_equity"),
+        _double("_dta").alias("debt_to_asset"),
+        _double("_current").alias("current_ratio"),
+        _double("_gpm").alias("gross_profit_margin"),
+        _double("_opm").alias("operating_profit_margin"))
 
 
 FILING_FIELDS = {"_submitYear": "submitYear", "_auCode": "auCode", "_statusCode": "statusCode"}
@@ -229,8 +238,7 @@ def latest_filing(filings: DataFrame) -> DataFrame:
 def latest_statement(statements: DataFrame) -> DataFrame:
     """Per run, the statement with the highest year key; the last such row wins ties."""
     order = F.struct("year_key", "section_pos", "row_pos")
-    pick = F.max_by(F.struct("fiscal_year", "year_key", "revenue", "net_profit", "assets", "equity",
-                             "debt_to_equity"), order)
+    pick = F.max_by(F.struct("fiscal_year", "year_key", "revenue", "net_profit", "assets", "equity", *RATIOS), order)
     return statements.groupBy("run_id").agg(pick.alias("_w")).select("run_id", "_w.*")
 
 
@@ -240,8 +248,7 @@ def _history(df: DataFrame, fields, name: str) -> DataFrame:
     return df.groupBy("run_id").agg(F.array_sort(F.collect_list(s)).alias(name))
 
 
-STATEMENT_COLUMNS = ("fiscal_year", "revenue", "net_profit", "assets", "equity", "debt_to_equity",
-                     "net_profit_margin", "return_on_asset", "return_on_equity")
+STATEMENT_COLUMNS = ("fiscal_year", "revenue", "net_profit", "assets", "equity") + RATIOS
 FILING_COLUMNS = ("submit_year", "submit_date", "auditor_code", "status_code")
 
 

@@ -15,6 +15,13 @@ from pyspark.sql import functions as F
 
 NA = "N/A"
 
+# Ratios of the latest statement in a company report.
+STATEMENT_RATIOS = (
+    ("debt_to_asset", "Debt to assets"), ("current_ratio", "Current ratio"), ("gross_profit_margin", "Gross margin (%)"),
+    ("operating_profit_margin", "Operating margin (%)"), ("net_profit_margin", "Net margin (%)"),
+    ("return_on_asset", "Return on assets (%)"), ("return_on_equity", "Return on equity (%)"),
+)
+
 # Fixed closing notes of a company report.
 COMPANY_RISK_NOTES = (
     "Notes:",
@@ -72,6 +79,7 @@ def company_reports(compact: DataFrame, headline: DataFrame) -> DataFrame:
         line("- Total assets (baht)", fmt_amount(F.col("h_assets"))),
         line("- Equity (baht)", fmt_amount(F.col("h_equity"))),
         line("- Debt to equity", fmt_ratio(F.col("h_debt_to_equity"))),
+        *[line(f"- {label}", fmt_ratio(F.col(f"latest_financial.{ratio}"))) for ratio, label in STATEMENT_RATIOS],
         line("- Latest statement year", fmt_text(F.col("latest_financial.fiscal_year"))),
         line("- Latest statement revenue (baht)", fmt_amount(F.col("latest_financial.revenue"))),
         line("- Latest statement net profit (baht)", fmt_amount(F.col("latest_financial.net_profit"))),

@@ -69,7 +69,7 @@ def profile_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def yearly_financials(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Dossiers(spark, data_dir).statements
+    return Dossiers(spark, data_dir).statements.drop(*D.EXTRA_RATIOS)
 
 
 def filing_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,7 +81,7 @@ def latest_filing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def latest_statement(spark: SparkSession, data_dir: str) -> DataFrame:
-    return D.latest_statement(Dossiers(spark, data_dir).statements).drop("debt_to_equity")
+    return D.latest_statement(Dossiers(spark, data_dir).statements).drop(*D.RATIOS)
 
 
 def compact_companies(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,9 +13,13 @@ from ..operators import dossier as D
 from ..operators import envelopes as E
 from ..operators import market as M
 from ..operators import reports as RP
+from ..functions.text import utrim
+from ..operators import responses as R
 from ..operators.research import call_model
-from ..session import scratch_path
+from ..operators.risks import flag_company_risks as flag_risks
+from ..session import scratch_path, written
 from ..sources import sinks
+from ..sources.tables import responses_of_kind
 from .dossier import Dossiers
 from .common import Landed
 
@@ -28,6 +32,29 @@ class OpenedDossiers(Dossiers):
         return E.open_bodies(self.responses_of("dossier"), E.rank_keys(self.table("tokens")))
 
 
+class AllDossiers(OpenedDossiers):
+    """Every dossier run, those with sealed responses included, routed once for all jobs on them."""
+
+    @cached_property
+    def dossier_responses(self) -> DataFrame:
+        both = lambda name: self.table(name).unionByName(self.table(f"sealed_{name}"))
+        responses = responses_of_kind(both("responses"), "dossier", self.run_kinds)
+        return E.open_bodies(responses, E.rank_keys(both("tokens")))
+
+    @cached_property
+    def routed(self) -> DataFrame:
+        return written(R.route_responses(self.dossier_responses), "routed_responses")
+
+
+def flag_company_risks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Risk flags of every company with a good dossier."""
+    d = AllDossiers(spark, data_dir)
+    good = D.capture_status(d.bundles, d.dossier_responses).filter("status = 'ok'").select("run_id")
+    dossiers = d.routed.groupBy("run_id").agg(F.first(utrim(F.col("entity_id")), ignorenulls=True).alias("entity_id"),
+                                              F.max("captured_at").alias("captured_at")).join(good, "run_id")
+    return flag_risks(dossiers, d.statements, d.filings)
+
+
 def _company_reports(d: Dossiers) -> DataFrame:
     return RP.company_reports(d.compact, D.headline_financials(d.profiles, d.statements, d.bundles))
 

@@ -5,7 +5,9 @@ import json
 from decimal import Decimal
 
 from ledgerlens.operators import dossier as D
+from ledgerlens.operators.reports import company_reports
 from ledgerlens.operators.responses import route_responses
+from ledgerlens.operators.risks import flag_company_risks
 
 BASE = "https://registry.example.test/api/v1"
 AT = dt.datetime(2026, 3, 1, 4, 5, 6)
@@ -19,6 +21,33 @@ def run_responses(spark, items):
     return spark.createDataFrame(rows, schema)
 
 
+def test_reports_show_all_ratios_of_the_latest_statement(spark):
+    ratios = {"debtToAsset": 0.5, "currentRatio": 1.25, "grossProfitMargin": 30, "operatingProfitMargin": 20.5,
+              "netProfitMargin": 10, "returnOnAsset": None, "returnOnEquity": -3}
+    routed = route_responses(run_responses(spark, [
+        ("passive", f"{BASE}/company-profiles/info/5/0105500000001", {"jpName": "x", "jpNo": "0105500000001"}),
+        ("fetch", f"{BASE}/fin/balancesheet/year/5/0105500000001", {"finStatementDailyDtos": [{"fiscalYear": 2567, **ratios}, {"fiscalYear": 2566}]})]))
+    bundles, statements = D.assemble_company_bundles(routed), D.yearly_financials(routed)
+    profiles = D.profile_snapshots(bundles)
+    compact = D.compact_companies(bundles, profiles, statements, D.filing_history(routed))
+    report = company_reports(compact, D.headline_financials(profiles, statements, bundles)).first()["report"].splitlines()
+    at = report.index("- Debt to assets: 0.50")
+    assert report[at + 1:at + 7] == ["- Current ratio: 1.25", "- Gross margin (%): 30.00", "- Operating margin (%): 20.50",
+                                     "- Net margin (%): 10.00", "- Return on assets (%): N/A", "- Return on equity (%): -3.00"]
+
+
+def test_risks_of_the_latest_dossier(spark):
+    dossiers = spark.createDataFrame([("r1", "A", AT), ("r2", "A", AT), ("r3", "B", AT), ("r4", None, AT)], "run_id string, entity_id string, captured_at timestamp")
+    statements = [("r2", 0, 0, 2566, 5, 9.0, 1.0, 2.0), ("r2", 0, 1, 2567, 1, 1.0, 1.0, 2.0), ("r2", 1, 0, 2567, 6, 8.0, 1.5, 0.9),
+                  ("r1", 0, 0, 2568, 1, 1.0, 1.0, 1.0), ("r2", 1, 1, -1, 1, 1.0, 1.0, 1.0)]
+    filings = [("r2", 0, 0, 2562, "x"), ("r2", 0, 1, 2565, None), ("r2", 0, 2, 2566, "y"), ("r2", 0, 3, 2566, "x"), ("r2", 0, 4, 2567, "y")]
+    got = flag_company_risks(
+        dossiers, spark.createDataFrame(statements, "run_id string, section_pos int, row_pos int, year_key int, revenue int, "
+                                                    "net_profit_margin double, debt_to_equity double, current_ratio double"),
+        spark.createDataFrame(filings, "run_id string, section_pos int, row_pos int, year_key int, auditor_code string")).collect()
+    assert sorted(map(tuple, got)) == [("A", "r2", 2567, True, True, True, [2563, 2564], 1, 5), ("B", "r3", None, None, None, None, [], 0, 0)]
+
+
 def test_statements_fallbacks_and_headline_zero(spark):
     statements = {"finStatementDailyDtos": [
         {"fiscalYear": 2566, "totalIncome": 0, "netProfit": 5, "assets": 0, "totalAsset": 5, "equity": 7},
