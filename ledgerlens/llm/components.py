@@ -5,14 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlens.session import scratch_path
-
-
-def written(df: DataFrame, name: str) -> DataFrame:
-    """Write once in the shared folder and read back: short lineage, safe from lost executors."""
-    path = scratch_path(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.parquet(path)
+from ledgerlens.session import written
 
 
 def connected_components(links: DataFrame) -> DataFrame:

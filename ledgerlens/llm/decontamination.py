@@ -14,12 +14,15 @@ Everything runs as built-in DataFrame functions.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Words in a window, and how many of them must be ordinary words.
 WINDOW = 12
 LEAST_WORDS = 6
+LEAST_WIDTH = 5
 
 # Benchmarks of up to this many windows are sent to all executors (some 50 MB);
 # larger ones are joined by shuffling window hashes.
@@ -88,12 +91,22 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, key: str = "doc_
 
     ``windows`` counts the matched windows, ``position`` is the token where the
     item's start falls in the document, and ``changed`` tells whether values
-    differ. The window shrinks to the shortest item, but not below 5 words;
-    shorter items can't be told from ordinary prose. Null and empty texts match
-    nothing; rows that share a key are judged together.
+    differ. An item shorter than the window is looked for by a window of its own
+    length, but not below LEAST_WIDTH words; shorter items can't be told from
+    ordinary prose. Null and empty texts match nothing; rows that share a key are
+    judged together.
     """
-    shortest = benchmark.select(F.size(tokens_of(item_text)).alias("n")).filter("n >= 5").agg(F.min("n")).first()[0]
-    width = min(width, shortest or width)
+    sized = benchmark.withColumn("_width", F.least(F.size(tokens_of(item_text)), F.lit(width)))
+    # At most one size per number of words up to the window's.
+    widths = [r[0] for r in sized.filter(F.col("_width") >= min(LEAST_WIDTH, width)).select("_width").distinct().collect()]
+    found = [find_by_windows(docs, sized.filter(F.col("_width") == w), key, text, item, item_text, w)
+             for w in sorted(widths) or [width]]
+    return reduce(DataFrame.union, found)
+
+
+def find_by_windows(docs: DataFrame, benchmark: DataFrame, key: str, text: str, item: str, item_text: str,
+                    width: int) -> DataFrame:
+    """Items found by windows of one size."""
     asked = benchmark_windows(benchmark, item, item_text, width)
     if asked.count() <= SENT_WINDOWS:
         asked = F.broadcast(asked)

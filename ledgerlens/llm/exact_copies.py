@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgerlens.llm.components import written
+from ledgerlens.session import written
 
 BLOCK_BYTES = 4096
 

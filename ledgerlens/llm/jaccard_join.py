@@ -24,11 +24,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerlens.llm.components import connected_components, written
+from ledgerlens.llm.components import connected_components
 from ledgerlens.llm.grouping import gathered, sorted_groups
 from ledgerlens.llm.key_filter import likely_in
 from ledgerlens.llm.shingles import SHINGLE_WORDS, mix, shingle_sets
-from ledgerlens.session import scratch_path, ship_package
+from ledgerlens.session import scratch_path, ship_package, written
 
 MIN_PERCENT = 80
 

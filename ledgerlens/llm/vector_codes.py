@@ -23,8 +23,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.llm.components import written
-from ledgerlens.session import ship_package
+from ledgerlens.session import ship_package, written
 
 PARTS = 4
 ENTRIES = 256

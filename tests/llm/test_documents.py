@@ -174,6 +174,17 @@ def test_reworded_questions_need_consistent_values(spark):
     assert {(r["doc_id"], r["item_id"], r["changed"]) for r in found.collect()} == {(1, 7, True), (2, 7, False)}
 
 
+def test_short_questions_leave_the_others_alone(spark):
+    asked = "If Anna has 5 apples and gives 2 apples to Bob, how many apples does Anna have left after 3 days?"
+    docs = spark.createDataFrame([(1, "we have left after 3 days of rain"), (2, f"so {asked}"), (3, "Tell me: what is the capital city?")],
+                                 "doc_id int, text string")
+    find = lambda *items: sorted(map(tuple, decontamination.find_benchmark_items(
+        docs, spark.createDataFrame(items, "item_id int, text string")).collect()))
+    long, short = (7, asked), (8, "What is the capital city?")
+    assert [r[:2] for r in find(long)] == [(2, 7)] and [r[:2] for r in find(short)] == [(3, 8)]
+    assert find(long, short, (9, "too short")) == find(long) + find(short)
+
+
 def test_questions_in_capitals_within_other_text(spark):
     asked = "If Anna has 5 apples and gives 2 apples to Bob, how many apples does Anna have left after 3 days?"
     rows = [(1, f"The text before. {asked.upper()} The text after."), (2, f"so {asked.title()}"), (3, "Some Other Text " * 9)]
