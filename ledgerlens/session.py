@@ -23,7 +23,12 @@ _SHIPPED: set[str] = set()
 # Generated methods above 8,000 bytes are never JIT-compiled by HotSpot, so a
 # stage whose code grows past that runs without whole-stage code generation
 # rather than as interpreted bytecode.
+#
+# Steps with over 40 columns, such as the normalization of list records, are left
+# out of whole-stage code generation: their code would exceed Java's limit for one
+# method, and the failed attempt takes seconds in each job.
 DEFAULT_CONF = {
+    "spark.sql.codegen.maxFields": "40",
     "spark.sql.constraintPropagation.enabled": "false",
     "spark.sql.codegen.hugeMethodLimit": "8000",
     "spark.sql.session.timeZone": "UTC",
