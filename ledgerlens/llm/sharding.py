@@ -4,7 +4,8 @@ The first pass scatters rows over buckets that fit in memory, by seeded hashes
 of their keys. The second shuffles each bucket in memory (``shuffle`` is a
 Fisher-Yates shuffle) and numbers its rows after those of the shard's earlier
 buckets. Key and shard count alone decide a row's shard, and one more shard takes
-rows only into itself.
+rows only into itself. The same rows and seed always give the same order, whatever
+the cluster and however often a task is repeated.
 """
 
 from __future__ import annotations
@@ -16,6 +17,9 @@ SHARDS = 24
 BUCKET_BYTES = 64 << 20
 SEED = 20_011
 
+# Buckets are shuffled in one task each, up to this many tasks.
+MOST_TASKS = 100_000
+
 
 def _weights(key: str, first: int, last: int, seed: int) -> Column:
     """The highest of the key's weights for shards first to last, with its shard."""
@@ -48,10 +52,14 @@ def shuffle_into_shards(docs: DataFrame, key: str = "doc_id", text: str = "text"
     offsets = (rows.groupBy("shard", "bucket").agg(F.count("*").alias("n"))
                .select("shard", "bucket", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("offset")))
     carried = F.struct(F.xxhash64("key", "text_crc32").alias("order"), "size", "text_crc32", "grown_shard", "row")
-    filled = rows.groupBy("shard", "bucket").agg(F.collect_list(carried).alias("rows"))
+    # ``shuffle`` draws by its seed, the task's number and what the task shuffled before. A stated
+    # number of tasks, which Spark doesn't merge, and sorted buckets fix both.
+    filled = (rows.repartition(min(shards * buckets, MOST_TASKS), "shard", "bucket").groupBy("shard", "bucket")
+              .agg(F.collect_list(carried).alias("rows")).sortWithinPartitions("shard", "bucket"))
     shuffled = F.shuffle(F.array_sort("rows", lambda a, b: F.when(a["order"] < b["order"], -1).when(
         a["order"] > b["order"], 1).otherwise(0)), seed)
-    return (filled.join(offsets, ["shard", "bucket"]).select("shard", "offset", F.posexplode(shuffled))
+    return (filled.select("shard", "bucket", shuffled.alias("rows")).join(offsets, ["shard", "bucket"])
+            .select("shard", "offset", F.posexplode("rows"))
             .select("col.row.*", "col.size", "col.text_crc32", F.lit("key").alias("law"), "shard",
                     (F.col("offset") + F.col("pos")).alias("slot"), "col.grown_shard"))
 

@@ -136,6 +136,21 @@ def test_shards_are_shuffled_without_gaps(spark, docs, texts):
     assert sharding.shuffle_into_shards(empty(spark)).count() == 0
 
 
+def test_shards_keep_their_order_on_any_cluster(spark, docs):
+    order = lambda rows: {r["doc_id"]: (r["shard"], r["slot"]) for r in sharding.shuffle_into_shards(
+        rows, shards=4, bucket_bytes=20_000, keep=["doc_id"]).collect()}
+    first, settings = order(docs), {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.shuffle.partitions": "7",
+                                    "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    before = {k: spark.conf.get(k) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        assert order(docs.repartition(11)) == first
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+
+
 def test_certain_personal_data():
     # Made-up addresses and numbers.
     text = "x.y@mail.example.com 10.0.0.256 10.0.0.1 4111 1111 1111 1111 4111 1111 1111 1112 +1 (017) 555-7713 @ a@b"
