@@ -94,6 +94,23 @@ def company_reports(compact: DataFrame, headline: DataFrame) -> DataFrame:
     return df.select(F.col("run_id").alias("key"), "juristic_id", report.alias("report"))
 
 
+def screened_company_reports(ranked: DataFrame, dossiers: DataFrame, headline: DataFrame, reports: DataFrame) -> DataFrame:
+    """Every company of a screen with its latest good dossier, if there is one.
+
+    ``dossiers`` has ``run_id``, ``entity_id`` and ``captured_at`` of good
+    dossiers; of those captured at the same time the highest run ID counts.
+    ``headline`` and ``reports`` are by run. Companies without a dossier keep
+    their row; the registry's own amounts don't stand in for filed ones.
+    """
+    latest = dossiers.groupBy(F.col("entity_id").alias("juristic_id")).agg(
+        F.max_by("run_id", F.struct("captured_at", "run_id")).alias("run_id"))
+    found = latest.join(headline, "run_id", "left").join(reports, "run_id", "left")
+    return ranked.join(found, "juristic_id", "left").select(
+        "rank", "juristic_id", "company_name", F.col("run_id").isNotNull().alias("has_dossier"),
+        F.col("run_id").alias("dossier_run_id"), "fiscal_year",
+        *[F.col(c).cast("decimal(24,4)").alias(c) for c in ("revenue", "net_profit", "assets", "equity")], "report")
+
+
 def quote_reports(snapshots: DataFrame) -> DataFrame:
     """One report per symbol: a quote block and a latest-candle block."""
     report = F.concat_ws(

@@ -15,6 +15,7 @@ from ..operators import market as M
 from ..operators import reports as RP
 from ..functions.text import utrim
 from ..operators import responses as R
+from ..operators import screen as S
 from ..operators.research import call_model
 from ..operators.risks import flag_company_risks as flag_risks
 from ..session import scratch_path, written
@@ -33,13 +34,33 @@ class OpenedDossiers(Dossiers):
 
 
 class AllDossiers(OpenedDossiers):
-    """Every dossier run, those with sealed responses included, routed once for all jobs on them."""
+    """Every dossier run, those with sealed responses included, routed once for all jobs on them.
+
+    ``companies`` (``juristic_id``) leaves out the runs of other companies before anything is opened.
+    """
+
+    def __init__(self, spark: SparkSession, data_dir: str, companies: DataFrame | None = None):
+        super().__init__(spark, data_dir)
+        self.companies = companies
+
+    def _with_sealed(self, name: str) -> DataFrame:
+        return self.table(name).unionByName(self.table(f"sealed_{name}"))
+
+    @cached_property
+    def captures(self) -> DataFrame:
+        """Company and latest capture of each run."""
+        runs = responses_of_kind(self._with_sealed("responses"), "dossier", self.run_kinds).groupBy("run_id").agg(
+            F.first(utrim(F.col("entity_id")), ignorenulls=True).alias("entity_id"), F.max("captured_at").alias("captured_at"))
+        if self.companies is None:
+            return runs
+        return runs.join(self.companies, F.col("entity_id") == F.col("juristic_id"), "left_semi")
 
     @cached_property
     def dossier_responses(self) -> DataFrame:
-        both = lambda name: self.table(name).unionByName(self.table(f"sealed_{name}"))
-        responses = responses_of_kind(both("responses"), "dossier", self.run_kinds)
-        return E.open_bodies(responses, E.rank_keys(both("tokens")))
+        responses = responses_of_kind(self._with_sealed("responses"), "dossier", self.run_kinds)
+        if self.companies is not None:
+            responses = responses.join(self.captures.select("run_id"), "run_id", "left_semi")
+        return E.open_bodies(responses, E.rank_keys(self._with_sealed("tokens")))
 
     @cached_property
     def routed(self) -> DataFrame:
@@ -55,6 +76,18 @@ def flag_company_risks(spark: SparkSession, data_dir: str) -> DataFrame:
     return flag_risks(dossiers, d.statements, d.filings)
 
 
+def report_screened_companies(spark: SparkSession, data_dir: str, spec: S.ScreenSpec | None = None) -> DataFrame:
+    """The companies of a screen with the figures and report of their latest good dossier."""
+    landed = Landed(spark, data_dir)
+    ranked = written(S.screen_companies(landed.table("registry"), landed.table("code_labels"), spec or S.default_screen())
+                     .select("rank", "juristic_id", "company_name"), "screened_companies")
+    d = AllDossiers(spark, data_dir, ranked.select("juristic_id"))
+    good = D.capture_status(d.bundles, d.dossier_responses).filter("status = 'ok' and decoded")
+    reports = _company_reports(d).select(F.col("key").alias("run_id"), "report")
+    return RP.screened_company_reports(ranked, d.captures.join(good.select("run_id"), "run_id"),
+                                       D.headline_financials(d.profiles, d.statements, d.bundles), reports)
+
+
 def _company_reports(d: Dossiers) -> DataFrame:
     return RP.company_reports(d.compact, D.headline_financials(d.profiles, d.statements, d.bundles))
 

@@ -5,7 +5,7 @@ import json
 from decimal import Decimal
 
 from ledgerlens.operators import dossier as D
-from ledgerlens.operators.reports import company_reports
+from ledgerlens.operators.reports import company_reports, screened_company_reports
 from ledgerlens.operators.responses import route_responses
 from ledgerlens.operators.risks import flag_company_risks
 
@@ -36,6 +36,19 @@ def test_reports_show_all_ratios_of_the_latest_statement(spark):
                                      "- Net margin (%): 10.00", "- Return on assets (%): N/A", "- Return on equity (%): -3.00"]
 
 
+def test_screened_companies_show_their_latest_dossier(spark):
+    later = AT + dt.timedelta(days=1)
+    ranked = spark.createDataFrame([(1, "A", "a"), (2, "B", "b"), (3, None, "c"), (4, "D", "d")], "rank long, juristic_id string, company_name string")
+    dossiers = spark.createDataFrame([("r9", "A", AT), ("r1", "A", later), ("r2", "A", later), ("r3", "X", AT), ("r4", None, AT), ("r5", "D", None)],
+                                     "run_id string, entity_id string, captured_at timestamp")
+    headline = spark.createDataFrame([("r1", "2566", 1, 1, 1, 1), ("r2", "2567", 5, None, 7, 8), ("r9", "2568", 9, 9, 9, 9)],
+                                     "run_id string, fiscal_year string, revenue int, net_profit int, assets int, equity int")
+    reports = spark.createDataFrame([("r1", "old"), ("r2", "new"), ("r5", "bare")], "run_id string, report string")
+    got = {r["rank"]: tuple(r)[3:] for r in screened_company_reports(ranked, dossiers, headline, reports).collect()}
+    none = (False,) + (None,) * 7
+    assert got == {1: (True, "r2", "2567", 5, None, 7, 8, "new"), 2: none, 3: none, 4: (True, "r5", None, None, None, None, None, "bare")}
+
+
 def test_risks_of_the_latest_dossier(spark):
     dossiers = spark.createDataFrame([("r1", "A", AT), ("r2", "A", AT), ("r3", "B", AT), ("r4", None, AT)], "run_id string, entity_id string, captured_at timestamp")
     statements = [("r2", 0, 0, 2566, 5, 9.0, 1.0, 2.0), ("r2", 0, 1, 2567, 1, 1.0, 1.0, 2.0), ("r2", 1, 0, 2567, 6, 8.0, 1.5, 0.9),
