@@ -64,14 +64,21 @@ def small(tokens: Column) -> Column:
     return F.transform(tokens, lambda t: F.lower(t))
 
 
+def _joined_hashes(codes: Column, width: int) -> Column:
+    """At each place the hash of ``width`` codes in a row, made of those of two windows half as wide."""
+    if width == 1:
+        return codes
+    half = (width + 1) // 2
+    return _bound(_joined_hashes(codes, half), lambda h: F.zip_with(
+        h, F.slice(h, width - half + 1, F.size(h)), lambda first, last: F.xxhash64(first, last)))
+
+
 def window_hashes(tokens: Column, width: int) -> Column:
     """The hash of the template of every ``width`` tokens in a row."""
-    starts = lambda t: F.when(F.size(t) >= width, F.sequence(F.lit(1), F.size(t) - (width - 1))).otherwise(
-        F.array().cast("array<int>"))
-    # Each token is hashed once, not once per window.
     codes = lambda raw: F.transform(template(raw), lambda t: F.xxhash64(t))
-    return _bound(tokens, lambda raw: _bound(codes(raw), lambda c: F.transform(
-        starts(c), lambda i: F.xxhash64(F.slice(c, i, width)))))
+    hashes = _bound(tokens, lambda raw: _joined_hashes(codes(raw), width))
+    # The last places have no whole window.
+    return _bound(hashes, lambda h: F.slice(h, 1, F.greatest(F.size(h) - (width - 1), F.lit(0))))
 
 
 def benchmark_windows(benchmark: DataFrame, item: str, text: str, width: int) -> DataFrame:
