@@ -75,3 +75,24 @@ def test_repeated_response_counts_once(spark):
     df = responses(spark, [body])
     doubled = df.unionByName(df)
     assert L.normalize_companies(doubled).count() == 1
+
+
+def test_each_page_comes_from_one_source(spark):
+    schema = "run_id string, source_rank int, data_from_page int, seq long, pos int, juristic_id string"
+    api = spark.createDataFrame([("r", L.RANK_REPLAY, 1, 1, 0, "A"), ("r", L.RANK_REPLAY, 2, 2, 0, "B"), ("r", L.RANK_PASSIVE, 3, 3, 0, "C")], schema)
+    ui = spark.createDataFrame([("r", L.RANK_UI_TABLE, 2, 9, 0, "B"), ("r", L.RANK_UI_TABLE, 2, 9, 1, "D"), ("r", L.RANK_UI_LINK, 3, 10, 0, "C")], schema)
+    chosen = lambda **how: sorted((r["page"], r["source"], r["juristic_id"]) for r in L.choose_page_source(api, ui, **how).collect())
+    assert chosen() == [(1, "api", "A"), (2, "api", "B"), (3, "ui", "C")]
+    assert chosen(force_ui=True) == [(1, "api", "A"), (2, "ui", "B"), (2, "ui", "D"), (3, "ui", "C")]
+    assert chosen(allow_ui=False) == [(1, "api", "A"), (2, "api", "B")]
+
+
+def test_export_order_follows_the_sort_of_the_run(spark):
+    rows = [(run, key, province, 1, seq, 0) for run in ("by-province", "as-seen")
+            for seq, (key, province) in enumerate([("3", "ข"), ("2", "ก"), ("1", "ข"), ("4", None)])]
+    companies = spark.createDataFrame(rows, "run_id string, key string, province string, source_rank int, seq long, pos int")
+    runs = spark.createDataFrame([("by-province", " จังหวัด "), ("as-seen", None)], "run_id string, sort_label string")
+    ranked = L.order_for_export(companies.withColumn("juristic_id", companies["key"]), runs).collect()
+    order = lambda run: [r["key"] for r in sorted((r for r in ranked if r["run_id"] == run), key=lambda r: r["export_rank"])]
+    assert order("by-province") == ["4", "2", "1", "3"] and order("as-seen") == ["3", "2", "1", "4"]
+    assert sorted(r["export_rank"] for r in ranked) == [1, 1, 2, 2, 3, 3, 4, 4]
