@@ -45,13 +45,21 @@ def packed_frame(companies: DataFrame, keep=()) -> DataFrame:
     return companies.select(*cols, *keep)
 
 
-def write_packed_csv(companies: DataFrame, path: str, single_file: bool = False,
-                     mode: str = "overwrite", partition_by=(), keep_others: bool = False) -> str:
+def gathered(df: DataFrame, partition_by) -> DataFrame:
+    """Rows of one folder side by side, so that a folder gets one file, or a few if it is large.
+
+    Otherwise every task would write a file into every folder."""
+    return df.hint("rebalance", *partition_by) if partition_by else df
+
+
+def write_packed_csv(companies: DataFrame, path: str, single_file: bool = False, mode: str = "overwrite",
+                     partition_by=(), keep_others: bool = False, keep_order: bool = False) -> str:
     """Write the packed CSV: a U+FEFF byte-order mark before the header, UTF-8,
     CRLF lines, doubled quotes, nulls as empty fields. ``partition_by`` writes
     one folder per value (such as one per run); with ``keep_others``, only the
-    folders that the rows belong to are replaced. Returns the path."""
-    df = packed_frame(companies, keep=list(partition_by))
+    folders that the rows belong to are replaced. ``keep_order`` is for rows
+    already sorted by folder. Returns the path."""
+    df = packed_frame(companies if keep_order else gathered(companies, partition_by), keep=list(partition_by))
     if single_file:
         df = df.coalesce(1)
     writer = df.write.mode(mode).options(**CSV_OPTIONS)
@@ -73,7 +81,7 @@ def read_packed_csv(spark: SparkSession, path: str) -> DataFrame:
 def write_json_documents(df: DataFrame, path: str, mode: str = "overwrite", partition_by=()) -> str:
     """JSON lines, one object per row, every column present (nulls written as null),
     non-ASCII text as UTF-8 characters, decimals as exact numbers."""
-    writer = df.write.mode(mode).option("ignoreNullFields", "false").option("encoding", "UTF-8")
+    writer = gathered(df, partition_by).write.mode(mode).option("ignoreNullFields", "false").option("encoding", "UTF-8")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.json(path)

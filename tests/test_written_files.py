@@ -29,3 +29,13 @@ def test_reports_are_stored_once_per_key(spark, scratch):
     with pytest.raises(sinks.DuplicateReportKeyError):
         sinks.write_reports(reports.union(reports), f"{scratch}/again")
     assert not Path(f"{scratch}/again").exists()
+
+
+def test_each_folder_gets_one_file_from_many_tasks(spark, scratch):
+    rows = spark.range(400, numPartitions=20).selectExpr("concat('r', id % 3) AS run_id", "cast(id AS string) AS juristic_id")
+    sinks.write_packed_csv(rows, f"{scratch}/by_run_csv", partition_by=["run_id"])
+    sinks.write_json_documents(rows, f"{scratch}/by_run_json", partition_by=["run_id"])
+    for kind in ("csv", "json"):
+        files = spark.read.text(f"{scratch}/by_run_{kind}").inputFiles()
+        assert len(files) == 3 and len({f.rpartition("/")[0] for f in files}) == 3
+    assert sinks.read_packed_csv(spark, f"{scratch}/by_run_csv").count() == 400
