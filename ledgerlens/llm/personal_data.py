@@ -52,6 +52,9 @@ LOOSE = (
     (3, re.compile(r"(?<![0-9])(?:\+|00)?[ (]{0,2}[0-9]{2,4}\)?(?:[ ./-]{1,2}[0-9]{2,5}){1,4}(?![0-9])")),
 )
 
+# Every loose e-mail address holds this: a sign or "at", then a name and a dot in some form.
+MAIL_SIGN = re.compile(r"(?:@|at\b) ?[\])]? ?[\w-]{1,64} ?[\[(]? ?(?:\.|dot\b)")
+
 CONTEXT = tuple(re.compile(p, re.I) for p in (
     r"mail|contact|write", r"\bip\b|host|server|address", r"card|visa|master|credit|pay", r"tel|phone|call|mobile|fax|cell"))
 
@@ -93,7 +96,7 @@ def strict_spans(text: str) -> list[Span]:
 
 def propose(text: str, kinds: frozenset[int] = frozenset(range(len(KINDS)))) -> list[Span]:
     """Everything that looks like personal data; spans of different kinds may overlap."""
-    if 0 in kinds and "@" not in text and " dot " not in text:
+    if 0 in kinds and not MAIL_SIGN.search(text):
         kinds = kinds - {0}
     return [(m.start(), kind, m.end()) for kind, pattern in LOOSE if kind in kinds for m in pattern.finditer(text)]
 
@@ -179,7 +182,7 @@ class SpanJudge:
 
 
 def may_hold_data(text: str) -> bool:
-    return bool(re.search(r"[0-9@]", text)) or " dot " in text
+    return bool(re.search(r"[0-9@]", text) or MAIL_SIGN.search(text))
 
 
 def fit_judge(docs: DataFrame, text: str = "text") -> SpanJudge:

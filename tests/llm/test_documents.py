@@ -173,6 +173,14 @@ def test_loose_personal_data_is_learnt_from_certain():
     assert {(k, text[a:b].strip()) for a, k, b in found} == {(3, "44 20 7946 0958"), (0, "ann.x5 at mail5 dot example dot com")}
 
 
+def test_spelled_out_addresses_without_sign_or_digit_are_proposed():
+    # Made-up addresses.
+    for address in ("ann [at] mail [dot] example", "ann (at) mail.example", "ann at mail.example"):
+        text = f"Write to {address}"
+        assert personal_data.may_hold_data(text)
+        assert [text[a:b].strip().endswith(address) for a, k, b in personal_data.propose(text) if k == 0] == [True]
+
+
 def test_personal_data_of_odd_texts(spark, docs, texts):
     judge = personal_data.fit_judge(docs)
     rows = personal_data.find_personal_data(docs, judge, ["doc_id"], redacted="clean").collect()
