@@ -4,8 +4,9 @@ All pages of a host are merged into one tree of places (tags and classes from
 the root). A place's importance is the entropy, over the host's pages, of what it
 holds: of its text and of its markup. A menu or notice that all pages repeat has
 an importance near 0; the article differs from page to page. Of an unimportant
-place only what many pages repeat is removed, so a page keeps text of its own, and
-nothing is removed from a marked article. Branches that say what they are (navigation, adverts, forms, comments) are
+place only what many pages repeat is removed, so a page keeps text of its own. In a
+marked article that is a notice or advert among its paragraphs; where it would be more
+than a small part, the article itself was published several times and stays whole. Branches that say what they are (navigation, adverts, forms, comments) are
 removed whatever their importance, and where a page marks its article, only that
 counts.
 
@@ -29,6 +30,9 @@ from ledgerlens.session import ship_package
 LEAST_PAGES = 8
 LEAST_IMPORTANCE = 0.3
 
+# Largest part of a marked article that may be repeats.
+MOST_REPEATED = 0.25
+
 # The pages of one host are spread over this many parts when they meet its tree.
 HOST_PARTS = 64
 
@@ -73,19 +77,27 @@ def code(*parts: str) -> int:
     return int.from_bytes(blake2b("\n".join(parts).encode(errors="replace"), digest_size=8).digest(), "little", signed=True)
 
 
-def unmarked_places(blocks: list[Block]) -> dict[str, list[Block]]:
-    """Blocks by place, without those of a marked article."""
-    places: dict[str, list[Block]] = {}
+def places(blocks: list[Block]) -> dict[str, list[Block]]:
+    """Blocks by place."""
+    found: dict[str, list[Block]] = {}
     for b in blocks:
-        if not any(e.tag in ("article", "main") for e in b.elements):
-            places.setdefault(b.path, []).append(b)
-    return places
+        found.setdefault(b.path, []).append(b)
+    return found
 
 
 def content_code(place: str, found: list[Block]) -> int:
     return code(place, *[b.text for b in found])
 
 
+def without_repeats(blocks: list[Block], repeated: set[int]) -> list[Block]:
+    """Blocks less the places whose content is ``repeated``."""
+    dropped = {path for path, found in places(blocks).items() if content_code(path, found) in repeated} if repeated else set()
+    own = [b for b in blocks if b.path not in dropped]
+    size = lambda some: sum(len(b.text) for b in some)
+    marked = any(e.tag in ("article", "main") for b in blocks[:1] for e in b.elements)
+    return blocks if marked and size(own) < (1 - MOST_REPEATED) * size(blocks) else own
+
+
 def repeated_contents(pages: DataFrame) -> DataFrame:
     """Per ``host``, the codes of ``contents`` that many of its pages repeat in unimportant places.
 
@@ -100,7 +112,7 @@ def repeated_contents(pages: DataFrame) -> DataFrame:
                 blocks = candidate_blocks(read_page(html))
                 whole = code(*[b.text for b in blocks])
                 rows += [(host, code(path), whole, content_code(path, found), code(*[b.shape for b in found]))
-                         for path, found in unmarked_places(blocks).items()]
+                         for path, found in places(blocks).items()]
             yield pa.RecordBatch.from_arrays(
                 [pa.array(c, t) for c, t in zip(zip(*rows) if rows else [[]] * 5, [pa.string()] + [pa.int64()] * 4)],
                 names=["host", "place", "page", "content", "style"])
@@ -145,10 +157,8 @@ def extract_main_text(pages: DataFrame, url: str = "url", html: str = "html", ke
         for batch in batches:
             texts = []
             for page, contents in zip(batch.column("html").to_pylist(), batch.column("contents").to_pylist()):
-                blocks, repeated = candidate_blocks(read_page(page)), set(contents or ())
-                dropped = {path for path, found in unmarked_places(blocks).items()
-                           if content_code(path, found) in repeated} if repeated else ()
-                texts.append("\n".join(b.text for b in blocks if b.path not in dropped))
+                blocks = without_repeats(candidate_blocks(read_page(page)), set(contents or ()))
+                texts.append("\n".join(b.text for b in blocks))
             yield pa.RecordBatch.from_arrays(
                 [batch.column("row"), pa.array(texts, pa.string()), pa.array([len(t) for t in texts], pa.int64())],
                 names=["row", "text", "n_chars"])

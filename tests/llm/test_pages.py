@@ -31,6 +31,13 @@ def test_pages_keep_text_that_others_do_not_repeat(spark):
     assert texts[105] == "Title 105\nShared" and texts[195] == "Title 195\nOwn 195"
 
 
+def test_notices_within_marked_articles_are_removed(spark):
+    page = "<article><h1>Title {0}</h1><p>A long enough story of its own, the {0}th, is told here.</p><div>Get our app</div></article>"
+    pages = [(n, "http://c.example/", page.format(n)) for n in range(12)]
+    found = main_text.extract_main_text(spark.createDataFrame(pages, "page_id int, url string, html string"))
+    assert {r["page_id"]: r["text"] for r in found.collect()}[7] == "Title 7\nA long enough story of its own, the 7th, is told here."
+
+
 def test_text_after_an_open_head_and_under_telling_classes():
     for start in ("<body class='has-sidebar'><article class='comments-open'>", "<p>", "<span>", ""):
         page = read_page(f"<html><head><title>T</title><style>p{{}}</style>\n{start}Text <b>here</b>")
