@@ -1,5 +1,8 @@
 """Total-page hints on made-up bodies and pages."""
 
+from pyspark.sql import functions as F
+
+from ledgerlens.operators.listing import explode_list_records
 from ledgerlens.operators.pages import total_page_hints
 
 
@@ -25,3 +28,15 @@ def test_first_positive_hint_in_search_order(spark):
         (7, "ui", 8, "pager", False),
         (8, "ui", None, None, False),
     ]
+
+
+def test_bodies_of_one_file_are_read_in_several_tasks(spark):
+    bodies = spark.range(200, numPartitions=1).selectExpr(
+        "'r' AS run_id", "id AS seq", "200 AS status", "1 AS page", "'replay' AS channel", "'u' AS url",
+        "timestamp'2026-01-01' AS captured_at", """'[{"jpNo":"1"}]' AS body""")
+    before = spark.conf.get("spark.sql.adaptive.coalescePartitions.enabled")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        assert explode_list_records(bodies).select(F.spark_partition_id()).distinct().count() > 1
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", before)
