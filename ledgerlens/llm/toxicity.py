@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
 from ledgerlens.llm.key_filter import likely_in
-from ledgerlens.llm.shingles import PUNCTUATION, column_words, in_runs, mix
+from ledgerlens.llm.shingles import PUNCTUATION, column_words, in_runs
 from ledgerlens.session import ship_package
 
 # One labelled document in CURVE_SHARE sets the curve, up to CURVE_DOCS per class:
@@ -54,37 +54,37 @@ def text_words(column: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
 
 
 def word_counts(texts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """From ``text`` and ``toxic``: each word's count by class, and about how many different words precede it.
+    """From ``text`` and ``toxic``: each word's count by class, and how many different words precede it.
 
-    A word marks each word before it as one of 64 bits. The share of bits that
-    stay free tells how many there were: nearly exactly for the rare words, which
-    need it. A task sends one row per word at most.
+    The start of a text counts as a word before its first one. Pairs of words are
+    counted in short runs of texts, so a common pair is few rows, then over all tasks
+    and then by word. The driver gets one row per word.
     """
     ship_package(texts.sparkSession)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts, bits = np.zeros((2, WORD_SLOTS), np.int64), np.zeros(WORD_SLOTS, np.uint64)
         for batch in batches:
             toxic = batch.column("toxic").to_numpy(zero_copy_only=False).astype(np.int64)
             at = 0
             for words, bounds in text_words(batch.column("text")):
                 label = np.repeat(toxic[at:at + len(bounds) - 1], np.diff(bounds))
                 at += len(bounds) - 1
-                before = np.concatenate([[-1], words[:-1]])[:len(words)]
-                before[bounds[:-1][bounds[:-1] < len(words)]] = -1
-                np.add.at(counts, (label, words), 1)
-                np.bitwise_or.at(bits, words, np.uint64(1) << (mix(before.astype(np.uint64)) & np.uint64(63)))
-        used = np.flatnonzero(bits)
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(used), pa.array(counts[0, used]), pa.array(counts[1, used]), pa.array(bits[used].view(np.int64))],
-            names=["word", "ordinary", "toxic", "before"])
-
-    rows = (texts.select("text", "toxic").mapInArrow(run, "word long, ordinary long, toxic long, before long")
-            .groupBy("word").agg(F.sum("ordinary"), F.sum("toxic"), F.bit_count(F.bit_or("before")))).toArrow()
-    slot, ordinary, toxic, marked = (rows.column(i).to_numpy() for i in range(4))
+                before = np.concatenate([[WORD_SLOTS], words[:-1]])[:len(words)]
+                before[bounds[:-1][bounds[:-1] < len(words)]] = WORD_SLOTS
+                # The label is the lowest bit, so a pair's two classes lie side by side.
+                found, count = np.unique((before * WORD_SLOTS + words) * 2 + label, return_counts=True)
+                is_toxic = found % 2
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(found // 2), pa.array(count * (1 - is_toxic)), pa.array(count * is_toxic)],
+                    names=["pair", "ordinary", "toxic"])
+
+    pairs = (texts.select("text", "toxic").mapInArrow(run, "pair long, ordinary long, toxic long")
+             .groupBy("pair").agg(F.sum("ordinary").alias("ordinary"), F.sum("toxic").alias("toxic")))
+    rows = pairs.groupBy((F.col("pair") % WORD_SLOTS).alias("word")).agg(
+        F.sum("ordinary"), F.sum("toxic"), F.count(F.lit(1))).toArrow()
+    slot, ordinary, toxic, different = (rows.column(i).to_numpy() for i in range(4))
     counts, preceding = np.zeros((WORD_SLOTS, 2)), np.zeros(WORD_SLOTS)
-    counts[slot] = np.stack([ordinary, toxic], 1)
-    preceding[slot] = -64 * np.log(np.maximum(64 - marked, 0.5) / 64)
+    counts[slot], preceding[slot] = np.stack([ordinary, toxic], 1), different
     return counts, preceding
 
 

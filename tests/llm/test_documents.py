@@ -8,6 +8,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -237,6 +238,17 @@ def test_words_of_all_labelled_documents_count(spark):
     assert seen == [3800]
 
 
+def test_preceding_words_are_counted_exactly(spark):
+    # Made-up texts: "last" follows 300 different words, each in two texts of different classes.
+    rows = [(f"w{i % 300} last w{i % 300} last", i // 300) for i in range(600)] + [("last", 1), ("", 0)]
+    texts = spark.createDataFrame(rows, "text string, toxic int").repartition(4)
+    counts, preceding = toxicity.word_counts(texts)
+    (words, _), = toxicity.text_words(pa.array(["last w7"]))
+    assert counts[words].tolist() == [[600, 601], [2, 2]]
+    # The start of a text counts as a word before: "w7" follows it and "last".
+    assert preceding[words].tolist() == [301, 2]
+
+
 def test_toxicity_without_labels(spark, docs, texts):
     model = toxicity.fit_toxicity(docs, spark.createDataFrame([], "doc_id long, toxic int"))
     assert {r["score"] < 0.5 for r in toxicity.score_toxicity(docs, model, ["doc_id"]).collect()} == {True}
