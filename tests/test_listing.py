@@ -30,6 +30,12 @@ def test_record_array_choice(spark):
     assert got == [(1, 0), (1, 2), (2, 0)]
 
 
+def test_only_objects_are_records(spark):
+    bodies = [[{}, None, [1], "{x", {"jpNo": "1"}, 2.5, True], [None, {"jpNo": "2"}], {"rows": [{}], "data": [{"jpNo": "3"}]}]
+    got = sorted((r.seq, r.pos, r.record) for r in L.explode_list_payloads(responses(spark, bodies)).collect())
+    assert got == [(1, 0, "{}"), (1, 4, '{"jpNo":"1"}'), (3, 0, "{}")]
+
+
 def test_normalize_fallbacks(spark):
     bodies = [{"contents": [
         {"jpName": "   ", "name": "ignored", "jpNo": 105500000001, "capAmt": "1,234"},
