@@ -37,8 +37,12 @@ def order_ranges(df: DataFrame, key: Column, ranges: int) -> Column:
     ordered = sample.agg(F.array_sort(F.collect_list("k")).alias("all"))
     bounds = ordered.select(F.to_json(F.filter("all", lambda _, i: (i % SAMPLE_PER_RANGE == 0) & (i > 0))).alias("b"))
     kind = ordered.schema["all"].dataType.simpleString()
-    # Any row is comparable with the bounds, also one whose parts are null.
-    return F.size(F.filter(F.from_json(F.lit(bounds.first()["b"]), kind), lambda b: b <= key))
+    found = F.from_json(F.lit(bounds.first()["b"]), kind)
+    # How many bounds are at or below the key, in halving steps: the time for a row
+    # hardly grows with the ranges. Any row is comparable with the bounds, also one
+    # whose parts are null.
+    steps = F.array(*[F.lit(1 << i) for i in reversed(range(ranges.bit_length()))])
+    return F.aggregate(steps, F.lit(0), lambda n, step: F.when(F.get(found, n + step - 1) <= key, n + step).otherwise(n))
 
 
 def number_rows(df: DataFrame, order: list, partition_by: list | tuple = (), col: str = "rank",

@@ -53,11 +53,10 @@ def gathered(df: DataFrame, partition_by) -> DataFrame:
 
 
 def write_packed_csv(companies: DataFrame, path: str, single_file: bool = False, mode: str = "overwrite",
-                     partition_by=(), keep_others: bool = False, keep_order: bool = False) -> str:
+                     partition_by=(), keep_order: bool = False) -> str:
     """Write the packed CSV: a U+FEFF byte-order mark before the header, UTF-8,
     CRLF lines, doubled quotes, nulls as empty fields. ``partition_by`` writes
-    one folder per value (such as one per run); with ``keep_others``, only the
-    folders that the rows belong to are replaced. ``keep_order`` is for rows
+    one folder per value (such as one per run). ``keep_order`` is for rows
     already sorted by folder. Returns the path."""
     df = packed_frame(companies if keep_order else gathered(companies, partition_by), keep=list(partition_by))
     if single_file:
@@ -65,8 +64,6 @@ def write_packed_csv(companies: DataFrame, path: str, single_file: bool = False,
     writer = df.write.mode(mode).options(**CSV_OPTIONS)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    if keep_others:
-        writer = writer.option("partitionOverwriteMode", "dynamic")
     writer.csv(path)
     return path
 

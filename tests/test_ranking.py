@@ -5,7 +5,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerlens.functions.ranking import falling, nulls_last, number_rows
+from ledgerlens.functions.ranking import falling, nulls_last, number_rows, order_ranges
 
 
 @pytest.mark.parametrize("ranges", [1, 3, 8])
@@ -29,3 +29,13 @@ def test_falling_order_and_no_rows(spark):
     ids = [r["id"] for r in got.orderBy("rank").collect()]
     assert ids == [i for v in range(49, -1, -1) for i in (v, v + 50)] + [-1]
     assert number_rows(df.limit(0), ["v", "id"]).count() == 0
+
+
+def test_rows_fall_into_many_even_ranges(spark):
+    df = spark.range(5000).withColumn("k", F.struct(F.when(F.col("id") % 7 > 0, F.col("id")).alias("v"), "id"))
+    at = df.select("k", order_ranges(df, F.col("k"), 100).alias("at"))
+    sizes = [r["count"] for r in at.groupBy("at").count().orderBy("at").collect()]
+    assert len(sizes) == 100 and max(sizes) < 200
+    assert [r["at"] for r in at.orderBy("k").collect()] == [i for i, n in enumerate(sizes) for _ in range(n)]
+    # A row is compared with a few bounds, not with each.
+    assert "filter(" not in at._jdf.queryExecution().optimizedPlan().toString()
