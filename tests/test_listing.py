@@ -36,6 +36,15 @@ def test_only_objects_are_records(spark):
     assert got == [(1, 0, "{}"), (1, 4, '{"jpNo":"1"}'), (3, 0, "{}")]
 
 
+def test_texts_with_escapes_and_any_white_space(spark):
+    # Made-up names: quotes, backslashes, a line break and every kind of white space around them.
+    names = ['a "b" \\ c', "d\ne", "\\", *(f"{chr(c)}x{chr(c)} y{chr(c)}" for c in range(1, 0x3001) if chr(c).isspace())]
+    body = {"items": [{"jpNo": str(i), "jpName": n, "capAmt": f"\u3000{i},000\t"} for i, n in enumerate(names)]}
+    got = {int(r.juristic_id): (r.company_name, r.registered_capital_baht)
+           for r in L.normalize_companies(responses(spark, [body])).collect()}
+    assert got == {i: (n.strip(), Decimal(i * 1000)) for i, n in enumerate(names)}
+
+
 def test_normalize_fallbacks(spark):
     bodies = [{"contents": [
         {"jpName": "   ", "name": "ignored", "jpNo": 105500000001, "capAmt": "1,234"},
