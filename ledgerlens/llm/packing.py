@@ -16,6 +16,7 @@ import zlib
 from bisect import bisect_left, bisect_right, insort
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -32,8 +33,9 @@ STEP_TOKENS = 1 << 16
 # Documents are packed in blocks of about this many tokens.
 BLOCK_TOKENS = 1 << 20
 
-# Distinct words kept with their ids; beyond this the memory starts afresh.
-KNOWN_WORDS = 1_500_000
+# Distinct words kept with their ids, some 100 MB per worker. Beyond this only words
+# that came again are kept: most words of a large corpus occur once.
+KNOWN_WORDS = 500_000
 
 
 class WordEncoder:
@@ -55,6 +57,7 @@ class WordEncoder:
         self.ends = np.zeros(max(vocabulary.values()) + 1, bool)
         self.ends[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
         self.known: dict[str, bytes] = {}
+        self.repeated: set[str] = set()
 
     def _encode(self, texts: list[str]) -> list[np.ndarray]:
         return [np.array(e.ids, "<u4") for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
@@ -78,12 +81,20 @@ class WordEncoder:
         self.known.update(zip(rest, (x.tobytes() for x in self._encode(rest))))
         self.known.update((w, self.known[w[:-1]] + self.known[w[-1]]) for w in closed)
 
+    def _forget(self) -> None:
+        """Keep words that came again since the last time, the first ones up to half of what fits."""
+        again = ((w, ids) for w, ids in self.known.items() if w in self.repeated)
+        self.known = dict(islice(again, KNOWN_WORDS // 2))
+        self.repeated = set()
+
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         if len(self.known) > KNOWN_WORDS:
-            self.known = {}
+            self._forget()
         odd = [bool(self.ODD_SPACE.search(t)) for t in texts]
         split = [[] if strange else t.split() for t, strange in zip(texts, odd)]
-        unknown = set().union(*split).difference(self.known)
+        words = set().union(*split)
+        unknown = words.difference(self.known)
+        self.repeated |= words - unknown
         if unknown:
             self._learn(unknown)
         return [self._encode([t])[0] if strange else np.frombuffer(b"".join(map(self.known.__getitem__, words)), "<u4")

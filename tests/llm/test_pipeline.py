@@ -2,11 +2,13 @@
 
 import random
 
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
 import corpus_pipeline
 from ledgerlens.llm import packing
+from ledgerlens.session import ship_package
 
 DOCS = "doc_id long, text string, lang string, source string, n_chars int"
 ASKED = "If Anna has 5 apples and gives 2 apples to Bob, how many apples does Anna have left after 3 days?"
@@ -62,3 +64,28 @@ def test_empty_corpus(spark, corpus, tmp_path):
     for name in ("documents", "labels", "benchmark"):
         spark.read.parquet(f"{corpus[0]}/{name}.parquet").limit(0).write.parquet(f"{tmp_path}/{name}.parquet")
     assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0
+
+
+def test_word_memory_is_bounded_and_keeps_what_comes_again(monkeypatch):
+    monkeypatch.setattr(packing, "KNOWN_WORDS", 200)
+    encoder = packing.WordEncoder(packing.word_tokenizer())
+    once = iter(range(10**6))
+    for _ in range(20):
+        text = " ".join(["again", "and", *(f"w{next(once)}" for _ in range(50))])
+        assert encoder.encode([text])[0].tolist() == encoder.tokenizer.encode(text, add_special_tokens=False).ids
+        assert len(encoder.known) <= 200 + 52
+    encoder.encode([" ".join(["again", "and", *(f"w{next(once)}" for _ in range(200))])])
+    encoder.encode(["new"])
+    assert set(encoder.known) == {"again", "and", "new"}
+
+
+def test_python_functions_get_long_texts_in_small_batches(spark):
+    ship_package(spark)
+
+    def sizes(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([pa.array([batch.nbytes])], names=["size"])
+
+    texts = spark.range(0, 3_000, 1, 1).selectExpr("repeat('long text ', 400) AS text")
+    found = [r["size"] for r in texts.mapInArrow(sizes, "size long").collect()]
+    assert sum(found) > 3_000 * 4_000 and max(found) < 5 << 20
